@@ -48,3 +48,10 @@ def parse_time(expr: str) -> str:
 def utc(expr: str) -> str:
     """A stored TIMESTAMPTZ as a plain UTC timestamp."""
     return f"timezone('UTC', {expr})"
+
+
+def iso_time(expr: str) -> str:
+    """``yyyy-MM-ddTHH:mm:ss[.f]Z`` as a UTC timestamp, else NULL."""
+    return (f"(CASE WHEN regexp_full_match({expr}, "
+            f"'\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?Z') "
+            f"THEN try_strptime({expr}, ['%Y-%m-%dT%H:%M:%SZ', '%Y-%m-%dT%H:%M:%S.%fZ']) END)")
