@@ -189,3 +189,31 @@ FROM ({counts}) QUALIFY rank <= 5
 
 
 TOP_WORDS_BY_TOPIC_SQL = _top_words_by_topic_sql()
+
+
+# ----------------------------------------------------------------- approximate panels
+
+def approx_summary_metrics(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
+    """Exact row count with sketch estimates of distinct topics, sources, items
+    and messages (exact below 100)."""
+    from murmur.operators import approx
+
+    return approx.approx_summary(report_rows(spark, base_dir, **filters),
+                                 {"topics": "topic", "sources": "source", "items": "item_id",
+                                  "messages": "message_id"})
+
+
+def approx_items_per_topic(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
+    """Per topic: exact comment count and an estimate of distinct items."""
+    from murmur.operators import approx
+
+    return approx.approx_distinct_per_group(report_rows(spark, base_dir, **filters), "topic",
+                                            "item_id")
+
+
+def approx_top_words(spark: SparkSession, base_dir: str, share: float = 0.01,
+                     **filters) -> DataFrame:
+    """Words holding at least ``share`` of all word occurrences."""
+    from murmur.operators import approx
+
+    return approx.heavy_hitters(report_rows(spark, base_dir, **filters), share)

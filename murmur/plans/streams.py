@@ -91,3 +91,14 @@ def stream_report(spark: SparkSession, base_dir: str, delay: str = "1 hour") ->
     store = read_table_stream(spark, base_dir, "comment_store")
     _run(store_jobs.start_report(store, root, ckpt, delay, available_now=True))
     return store_jobs.read_report(spark, root)
+
+
+def stream_model_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score the log with a model fitted once on the training split."""
+    from murmur.plans.model import train_and_save
+
+    root, ckpt = _root(spark, "stream_model_scoring")
+    model_path = train_and_save(spark, base_dir, posixpath.join(root, "model"))
+    log = read_table_stream(spark, base_dir, "msg_log")
+    _run(log_jobs.start_model_scoring(log, model_path, root, ckpt, available_now=True))
+    return log_jobs.read_model_scores(spark, root)

@@ -246,3 +246,34 @@ def read_word_counts(spark: SparkSession, root: str) -> DataFrame:
     if inc is None:
         return spark.createDataFrame([], "topic string, word string, count bigint")
     return inc.groupBy("topic", "word").agg(F.sum("count").cast("bigint").alias("count"))
+
+
+# ----------------------------------------------------------------- model scoring
+
+def start_model_scoring(log: DataFrame, model_path: str, root: str, checkpoint: str,
+                        available_now: bool = False) -> StreamingQuery:
+    """Score each distinct accepted record with the saved model as it arrives.
+
+    The model is loaded once, before the stream starts; every script is kept.
+    """
+    from murmur.operators import model as model_ops
+
+    fitted = model_ops.load(model_path)
+    table = KeyedTable(posixpath.join(root, "scores"), KEY, "log_date")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = msg.parse_records(_distinct_in_batch(batch)).where(F.col("reason").isNull())
+        rows = parsed.select("log_partition", "log_offset",
+                             F.col("_env.comment").alias("comment"),
+                             dates.utc_date("log_time").alias("log_date"))
+        fresh = table.new_rows(rows, batch_id)
+        table.write(model_ops.predict(fitted, fresh)
+                    .select("log_partition", "log_offset", "comment", "prediction", "log_date"),
+                    batch_id)
+
+    return _start(log, handle, checkpoint, available_now)
+
+
+def read_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    t = KeyedTable(posixpath.join(root, "scores"), KEY, "log_date").read(spark)
+    return t.select("log_partition", "log_offset", "comment", "prediction")
