@@ -53,14 +53,26 @@ def load_lexicon_map(lexicon: DataFrame, limit: int = MAP_LIMIT) -> LexiconMap |
     return LexiconMap(tuple(sorted((r["word"], int(r["score"])) for r in rows)))
 
 
-def token_scores(tokens: Column, lex: LexiconMap) -> tuple[Column, Column]:
-    """(matched, score_sum) for an array of tokens; null tokens give nulls."""
+def matched_scores(tokens: Column, lex: LexiconMap) -> Column:
+    """The lexicon scores of the tokens found in it, in token order (null for
+    null tokens). Materialise it once and derive counts and sums from it."""
     m = lex.lookup()
-    scores = F.filter(F.transform(tokens, lambda w: m[w]), lambda s: s.isNotNull())
-    matched = F.size(scores)
+    return F.filter(F.transform(tokens, lambda w: m[w]), lambda s: s.isNotNull())
+
+
+def scores_summary(scores: Column) -> tuple[Column, Column]:
+    """(matched, score_sum) of a materialised :func:`matched_scores` column."""
     total = F.aggregate(scores, F.lit(0).cast("bigint"), lambda acc, s: acc + s.cast("bigint"))
-    return (F.when(tokens.isNotNull(), matched).cast("int"),
-            F.when(tokens.isNotNull(), total))
+    return F.when(scores.isNotNull(), F.size(scores)).cast("int"), total
+
+
+def token_scores(tokens: Column, lex: LexiconMap) -> tuple[Column, Column]:
+    """(matched, score_sum) for an array of tokens; null tokens give nulls.
+
+    For use inside other expressions (array lambdas); on a DataFrame prefer
+    materialising :func:`matched_scores` once.
+    """
+    return scores_summary(matched_scores(tokens, lex))
 
 
 def polarity(matched: Column, score_sum: Column) -> Column:

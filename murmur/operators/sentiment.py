@@ -44,9 +44,11 @@ def score_text(df: DataFrame, lexicon: DataFrame, comment: str = "comment",
         if lex_map is None and method == "map":
             raise ValueError(f"lexicon holds more than {lx.MAP_LIMIT} words; use method='join'")
     if lex_map is not None:
-        with_tokens = df.withColumn("_tokens", tokens)
-        matched, total = lx.token_scores(F.col("_tokens"), lex_map)
-        scored = with_tokens.withColumn("matched", matched).withColumn("score_sum", total)
+        with_scores = (df.withColumn("_tokens", tokens)
+                       .withColumn("_scores", lx.matched_scores(F.col("_tokens"), lex_map)))
+        matched, total = lx.scores_summary(F.col("_scores"))
+        scored = (with_scores.withColumn("matched", matched).withColumn("score_sum", total)
+                  .drop("_scores"))
     else:
         if key is None:
             raise ValueError("the join strategy needs a unique row key")

@@ -16,8 +16,13 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for."""
-    (df.write.mode("overwrite")
+    """Replace only the partitions of ``path`` that ``df`` has rows for.
+
+    A rebalance on the partition columns lets adaptive execution split a hot
+    partition value over several tasks and merge small ones, so each value
+    gets a few well-sized files instead of one file per task.
+    """
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
        .parquet(path))

@@ -74,3 +74,12 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(stream_glob(table_path(base_dir, name)))
+
+
+def read_folder_stream(spark: SparkSession, path: str, name: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a landing folder of Parquet files holding rows of table ``name``."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.parquet(path)

@@ -67,6 +67,7 @@ class KeyedTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         (rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+         .hint("rebalance", self.prune)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.prune, BATCH).parquet(self.path))
 
@@ -121,5 +122,5 @@ def upsert(updates: DataFrame, path: str, keys: Sequence[str], partition: str,
     staging = posixpath.join(posixpath.dirname(path.rstrip("/")),
                              "_staging_" + posixpath.basename(path.rstrip("/")))
     merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
+    (spark.read.parquet(staging).hint("rebalance", partition).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
