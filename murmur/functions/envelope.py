@@ -33,9 +33,6 @@ LEGACY_SCHEMA = T.StructType([
     T.StructField("comment", T.StringType()),
 ])
 
-# JSON white space around a top-level value.
-_JSON_WS = r"[ \t\n\r]*"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -48,8 +45,11 @@ def value_text(value: Column | str) -> Column:
 
 
 def is_json_object_text(text: Column | str) -> Column:
-    """True when the text looks like one JSON object (braces at both ends)."""
-    return _col(text).rlike("^" + _JSON_WS + r"\{[\s\S]*\}" + _JSON_WS + "$")
+    """True when the text, without outer JSON white space, starts with '{' and
+    ends with '}' (a top-level array, string or number is not an object)."""
+    ws = F.lit(" \t\n\r")
+    return (F.startswith(F.ltrim(_col(text), ws), F.lit("{"))
+            & F.endswith(F.rtrim(_col(text), ws), F.lit("}")))
 
 
 def decode_envelope(text: Column | str) -> Column:

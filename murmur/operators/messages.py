@@ -23,24 +23,40 @@ DECODED_COLUMNS = ["log_partition", "log_offset", "log_time", "source", "date",
 
 
 def distinct_records(log: DataFrame) -> DataFrame:
-    """One row per record key; exact copies collapse (shuffle on the key)."""
-    return log.dropDuplicates(KEY)
+    """One row per record; redelivered copies collapse.
+
+    Copies are byte-equal rows, so dropping equal rows drops them. That is a
+    hash aggregation on the whole row (combined map-side, no sort), whereas
+    de-duplicating on the key alone would aggregate the other columns with
+    ``first`` and fall back to a sort-based aggregation for strings.
+    """
+    return log.distinct()
+
+
+def computed_once(df: DataFrame, **columns) -> DataFrame:
+    """Add ``columns``, each evaluated once per row, however it is filtered later.
+
+    Catalyst pushes a filter through projections by substituting the projected
+    expressions into it, so a filter on a parsed field would run the parse
+    again inside the filter. Columns produced by a generator cannot be
+    substituted: the filter stays above it and reads the computed values.
+    """
+    packed = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))
 
 
 def parse_records(log: DataFrame) -> DataFrame:
     """Attach the decoded envelope, its date text, event time and reject reason.
 
-    Adds ``_env`` (struct), ``date``, ``event_time`` and ``reason`` (null when
-    the record is accepted). Does not de-duplicate.
+    Adds ``_env`` (struct), ``_ok``, ``date``, ``event_time`` and ``reason``
+    (null when the record is accepted). Does not de-duplicate.
     """
     text = envelope.value_text("value")
-    parsed = (log.withColumn("_text", text)
-                 .withColumn("_env", envelope.decode_envelope("_text")))
+    parsed = computed_once(log, _text=text, _env=envelope.decode_envelope(text))
     ok = envelope.envelope_ok("_text", "_env")
-    parsed = (parsed.withColumn("_ok", ok)
-                    .withColumn("date", F.when(F.col("_ok"),
-                                               envelope.envelope_date("_text", "_env"))))
-    parsed = parsed.withColumn("event_time", dates.parse_event_time("date"))
+    parsed = parsed.withColumn("_ok", ok).withColumn(
+        "date", F.when(F.col("_ok"), envelope.envelope_date("_text", "_env")))
+    parsed = computed_once(parsed, event_time=dates.parse_event_time("date"))
     reason = (F.when(~F.col("_ok"), F.lit("bad_json"))
                .when(F.col("_env.comment").isNull(), F.lit("no_comment"))
                .when(F.col("event_time").isNull(), F.lit("bad_date")))
@@ -55,28 +71,34 @@ def _fields(parsed: DataFrame) -> list:
             F.col("_env.message_id").alias("message_id")]
 
 
+# Copies of a record are byte-equal, so parsing before or after removing them
+# gives the same rows. Parsing first keeps the text work in the scan's tasks,
+# and the key shuffle comes last.
+
+def _dedup(df: DataFrame, dedup: bool) -> DataFrame:
+    return distinct_records(df) if dedup else df
+
+
 def decode_messages(log: DataFrame, dedup: bool = True) -> DataFrame:
     """Records that hold one JSON object, as message columns (valid or not as comments)."""
-    recs = distinct_records(log) if dedup else log
-    p = parse_records(recs).where(F.col("_ok"))
+    p = parse_records(log).where(F.col("_ok"))
     source, item_id, comment, topic, message_id = _fields(p)
-    return p.select("log_partition", "log_offset", "log_time", source, "date", item_id,
-                    comment, topic, message_id)
+    return _dedup(p.select("log_partition", "log_offset", "log_time", source, "date", item_id,
+                           comment, topic, message_id), dedup)
 
 
 def reject_messages(log: DataFrame, dedup: bool = True) -> DataFrame:
     """Records that cannot become comments, with the first failing check as reason."""
-    recs = distinct_records(log) if dedup else log
-    return (parse_records(recs).where(F.col("reason").isNotNull())
-            .select("log_partition", "log_offset", "value", "reason"))
+    return _dedup(parse_records(log).where(F.col("reason").isNotNull())
+                  .select("log_partition", "log_offset", "value", "reason"), dedup)
 
 
 def accepted_messages(log: DataFrame, dedup: bool = True) -> DataFrame:
     """Accepted records with ``event_time`` (UTC) and ``event_date``."""
-    recs = distinct_records(log) if dedup else log
-    p = parse_records(recs).where(F.col("reason").isNull())
-    return p.select("log_partition", "log_offset", "log_time", *_fields(p), "date",
-                    "event_time", dates.utc_date("event_time").alias("event_date"))
+    p = parse_records(log).where(F.col("reason").isNull())
+    return _dedup(p.select("log_partition", "log_offset", "log_time", *_fields(p), "date",
+                           "event_time", dates.utc_date("event_time").alias("event_date")),
+                  dedup)
 
 
 def split_records(log: DataFrame, dedup: bool = True) -> DataFrame:
@@ -84,8 +106,7 @@ def split_records(log: DataFrame, dedup: bool = True) -> DataFrame:
 
     Cache or checkpoint the result before writing two outputs from it.
     """
-    recs = distinct_records(log) if dedup else log
-    p = parse_records(recs)
-    return p.select("log_partition", "log_offset", "log_time", "value", "reason",
-                    *_fields(p), "date", "event_time",
-                    dates.utc_date("event_time").alias("event_date"))
+    p = parse_records(log)
+    return _dedup(p.select("log_partition", "log_offset", "log_time", "value", "reason",
+                           *_fields(p), "date", "event_time",
+                           dates.utc_date("event_time").alias("event_date")), dedup)

@@ -39,9 +39,14 @@ def reject_messages(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
 
 def enriched_messages(log: DataFrame, lexicon: DataFrame, dedup: bool = True) -> DataFrame:
-    """Accepted records, cleaned, scored and labelled (rows of the comment table)."""
-    accepted = msg.accepted_messages(log, dedup=dedup)
-    return enrich(accepted, lexicon).select(*ENRICHED_COLUMNS)
+    """Accepted records, cleaned, scored and labelled (rows of the comment table).
+
+    Text work runs in the scan's tasks; redelivered copies (byte-equal, so
+    scored alike) are removed by one key shuffle at the end.
+    """
+    accepted = msg.accepted_messages(log, dedup=False)
+    rows = enrich(accepted, lexicon).select(*ENRICHED_COLUMNS)
+    return msg.distinct_records(rows) if dedup else rows
 
 
 def enrich_records(parsed: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -58,11 +63,14 @@ def write_comment_table(log: DataFrame, lexicon: DataFrame, table: str, rejects:
     The records are parsed once and persisted for the two writes. A rerun
     over the same log rewrites the same partitions with the same rows.
     """
-    parsed = msg.split_records(log, dedup=dedup).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = msg.split_records(log, dedup=False).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        sinks.overwrite_partitions(enrich_records(parsed, lexicon), table, ["event_date"])
+        enriched = enrich_records(parsed, lexicon)
+        sinks.overwrite_partitions(msg.distinct_records(enriched) if dedup else enriched,
+                                   table, ["event_date"])
         rejected = (parsed.where(F.col("reason").isNotNull())
                     .select("log_partition", "log_offset", "value", "reason"))
+        rejected = msg.distinct_records(rejected) if dedup else rejected
         sinks.overwrite_partitions(rejected.withColumn("reason_part", F.col("reason")),
                                    rejects, ["reason_part"])
     finally:

@@ -51,9 +51,24 @@ def table_path(base_dir: str, name: str) -> str:
     return posixpath.join(base_dir.rstrip("/"), f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy work at least one task per core.
+
+    A scan yields one task per file split; a table landed as a few unsplittable
+    files would run its text processing on a few cores. Only then are the rows
+    spread round-robin over the cluster's default parallelism; a large table
+    with many splits is returned unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read ``<base_dir>/<name>.parquet`` (a file or a folder of files) with its schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    """Read ``<base_dir>/<name>.parquet`` (a file or a folder of files) with its
+    schema, spread over the cluster's cores when it has too few splits."""
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name)))
 
 
 def stream_glob(path: str) -> str:

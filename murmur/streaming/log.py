@@ -52,7 +52,7 @@ def _start(df: DataFrame, handler, checkpoint: str, available_now: bool,
 
 
 def _distinct_in_batch(batch: DataFrame) -> DataFrame:
-    return batch.dropDuplicates(KEY)
+    return msg.distinct_records(batch)
 
 
 # ----------------------------------------------------------------- enrich
