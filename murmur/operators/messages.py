@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from murmur.functions import dates, envelope
+from murmur.operators.columns import computed_once
 
 KEY = ["log_partition", "log_offset"]
 
@@ -33,18 +34,6 @@ def distinct_records(log: DataFrame) -> DataFrame:
     return log.distinct()
 
 
-def computed_once(df: DataFrame, **columns) -> DataFrame:
-    """Add ``columns``, each evaluated once per row, however it is filtered later.
-
-    Catalyst pushes a filter through projections by substituting the projected
-    expressions into it, so a filter on a parsed field would run the parse
-    again inside the filter. Columns produced by a generator cannot be
-    substituted: the filter stays above it and reads the computed values.
-    """
-    packed = F.struct(*[c.alias(name) for name, c in columns.items()])
-    return df.select("*", F.inline(F.array(packed)))
-
-
 def parse_records(log: DataFrame) -> DataFrame:
     """Attach the decoded envelope, its date text, event time and reject reason.
 

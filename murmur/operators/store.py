@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from murmur.functions import dates, envelope
+from murmur.operators.columns import computed_once
 
 STORE_COLUMNS = ["doc_id", "source", "date", "video_id", "message_id", "comment", "topic",
                  "sentiment", "batch_id", "written_at"]
@@ -15,8 +16,11 @@ SCAN_COLUMNS = ["doc_id", "source", "event_time", "event_date", "item_id", "mess
 
 
 def with_event_time(store: DataFrame) -> DataFrame:
-    """Add ``event_time`` parsed from the stored date text (null when unreadable)."""
-    return store.withColumn("event_time", dates.parse_event_time("date"))
+    """Add ``event_time`` parsed from the stored date text (null when unreadable).
+
+    Parsed once per row: filters on it are not rewritten into a second parse.
+    """
+    return computed_once(store, event_time=dates.parse_event_time("date"))
 
 
 def store_scan(store: DataFrame) -> DataFrame:
