@@ -229,3 +229,47 @@ def search_comments(df: DataFrame, term: str, literal: bool = False) -> DataFram
     match = (text.contains_literal("comment", term) if literal
              else text.contains_regex("comment", term))
     return df.where(F.col("comment").isNotNull() & match).select(*SEARCH_COLUMNS)
+
+
+# ---------------------------------------------------------------- store health and items
+
+def store_write_lag(store_with_time: DataFrame, late_after_s: int = 86_400) -> DataFrame:
+    """How long comments took from event time to the store, per source and event date.
+
+    Input: stored rows with ``event_time`` and ``written_at``. Quantiles are
+    ``percentile_approx`` sketches (bounded memory per group, so a hot source
+    or day never gathers its rows in one place); counts are exact.
+    """
+    lag = (F.unix_micros("written_at") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
+    rows = (store_with_time.where(F.col("event_time").isNotNull())
+            .select("source", dates.utc_date("event_time").alias("event_date"),
+                    lag.alias("lag_s")))
+    return rows.groupBy("source", "event_date").agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.percentile_approx("lag_s", 0.5, 10_000).alias("median_lag_s"),
+        F.percentile_approx("lag_s", 0.95, 10_000).alias("p95_lag_s"),
+        F.count_if(F.col("lag_s") >= late_after_s).alias("late"),
+        F.count_if(F.col("lag_s") < 0).alias("written_before_event"))
+
+
+def sentiment_by_item(df: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` most commented items of each topic with their label counts.
+
+    Counts are one aggregation per (topic, item) with map-side combining, so a
+    hot video holding a tenth of the comments is summed in every task before
+    the shuffle; the ranking keeps ``n`` rows per topic before its shuffle.
+    """
+    rows = df.where(F.col("topic").isNotNull() & F.col("item_id").isNotNull())
+    counts = rows.groupBy("topic", "item_id").agg(
+        F.count(F.lit(1)).alias("comments"), *_label_counts())
+    w = Window.partitionBy("topic").orderBy(F.desc("comments"), F.asc("item_id"))
+    share = F.col("positive").cast("double") / F.col("comments").cast("double") * F.lit(100.0)
+    return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= int(n))
+            .select("topic", "rank", "item_id", "comments", "positive", "neutral", "negative",
+                    share.alias("positive_percentage")))
+
+
+def label_agreement(scored: DataFrame) -> DataFrame:
+    """Rows per (source, stored label, lexicon label): where the two scorers agree."""
+    return (scored.groupBy("source", "stored_sentiment", F.col("sentiment").alias("new_sentiment"))
+            .agg(F.count(F.lit(1)).alias("count")))

@@ -217,3 +217,33 @@ def approx_top_words(spark: SparkSession, base_dir: str, share: float = 0.01,
     from murmur.operators import approx
 
     return approx.heavy_hitters(report_rows(spark, base_dir, **filters), share)
+
+
+# ----------------------------------------------------------------- store health and items
+
+def store_write_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per source and event date: comments, median and 95th-percentile seconds from
+    event time to store write, late writes (a day or more) and writes dated
+    before their event."""
+    from murmur.operators.store import with_event_time
+    from murmur.sources.tables import read_table
+
+    return ops.store_write_lag(with_event_time(read_table(spark, base_dir, "comment_store")))
+
+
+def sentiment_by_item(spark: SparkSession, base_dir: str, n: int = 10, **filters) -> DataFrame:
+    """The most commented items of each topic with their label counts and share."""
+    return ops.sentiment_by_item(report_rows(spark, base_dir, **filters), n)
+
+
+SENTIMENT_BY_ITEM_SQL = f"""
+SELECT topic, CAST(row_number() OVER (PARTITION BY topic ORDER BY comments DESC, item_id)
+                   AS INTEGER) AS rank, item_id, comments, positive, neutral, negative,
+       CAST(positive AS DOUBLE) / CAST(comments AS DOUBLE) * 100.0 AS positive_percentage
+FROM (SELECT topic, item_id, CAST(count(*) AS BIGINT) AS comments,
+             CAST(count(*) FILTER (WHERE sentiment = 'POSITIVE') AS BIGINT) AS positive,
+             CAST(count(*) FILTER (WHERE sentiment = 'NEUTRAL') AS BIGINT) AS neutral,
+             CAST(count(*) FILTER (WHERE sentiment = 'NEGATIVE') AS BIGINT) AS negative
+      FROM {_SCAN} WHERE topic IS NOT NULL AND item_id IS NOT NULL GROUP BY topic, item_id)
+QUALIFY rank <= 10
+"""

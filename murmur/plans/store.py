@@ -95,6 +95,15 @@ def rescore_store(spark: SparkSession, base_dir: str, out_dir: str | None = None
         (~F.col("stored_sentiment").eqNullSafe(F.col("sentiment"))).alias("changed"))
 
 
+def label_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per source, stored label and current lexicon label."""
+    from murmur.operators.report import label_agreement as agreement
+
+    store = _store(spark, base_dir).withColumnRenamed("sentiment", "stored_sentiment")
+    return agreement(sentiment.score_text(store, read_table(spark, base_dir, "lexicon"),
+                                          key="doc_id"))
+
+
 # ----------------------------------------------------------------- reference SQL
 
 STORE_SCAN_SQL = f"""
@@ -158,3 +167,9 @@ SELECT doc_id, stored_sentiment, sentiment AS new_sentiment,
        stored_sentiment IS DISTINCT FROM sentiment AS changed
 FROM ({_SCORED_SQL})
 """
+
+LABEL_AGREEMENT_SQL = f"""
+SELECT c.source, r.stored_sentiment, r.sentiment AS new_sentiment, CAST(count(*) AS BIGINT) AS count
+FROM ({_SCORED_SQL}) r JOIN comment_store c USING (doc_id)
+GROUP BY c.source, r.stored_sentiment, r.sentiment
+"""
