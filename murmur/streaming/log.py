@@ -25,6 +25,7 @@ from murmur.functions import dates, envelope, text
 from murmur.operators import messages as msg
 from murmur.operators import report
 from murmur.plans.messages import ENRICHED_COLUMNS, enrich_records
+from murmur.sources.tables import spread
 from murmur.streaming.tables import BatchLog, KeyedTable, upsert
 
 KEY = ["log_partition", "log_offset"]
@@ -51,8 +52,9 @@ def _start(df: DataFrame, handler, checkpoint: str, available_now: bool,
     return writer.start()
 
 
-def _distinct_in_batch(batch: DataFrame) -> DataFrame:
-    return msg.distinct_records(batch)
+def _spread(batch: DataFrame) -> DataFrame:
+    """A micro-batch read from few files, spread over the cores for text work."""
+    return spread(batch)
 
 
 # ----------------------------------------------------------------- enrich
@@ -73,7 +75,7 @@ def start_enrich(log: DataFrame, lexicon: DataFrame, root: str, checkpoint: str,
     comments, rejects = enrich_tables(root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = msg.split_records(_distinct_in_batch(batch), dedup=False)
+        parsed = msg.split_records(_spread(batch), dedup=True)
         parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             comments.append_new(enrich_records(parsed, lexicon), batch_id)
@@ -108,7 +110,7 @@ def start_distinct_records(log: DataFrame, root: str, checkpoint: str,
     table = KeyedTable(posixpath.join(root, "records"), KEY, "log_date")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = msg.decode_messages(_distinct_in_batch(batch), dedup=False)
+        rows = msg.decode_messages(_spread(batch), dedup=True)
         table.append_new(rows.withColumn("log_date", dates.utc_date("log_time")), batch_id)
 
     return _start(log, handle, checkpoint, available_now)
@@ -123,8 +125,10 @@ def read_distinct_records(spark: SparkSession, root: str) -> DataFrame:
 
 def preview(log: DataFrame) -> DataFrame:
     """Every landed row under the older notebook schema, comment trimmed and
-    lower-cased; values that are not JSON give nulls."""
-    data = F.from_json(F.col("value").cast("string"), envelope.LEGACY_SCHEMA)
+    lower-cased; values that are not a JSON object in UTF-8 give nulls."""
+    text = envelope.value_text("value")
+    data = F.when(envelope.is_json_object_text(text),
+                  F.from_json(text, envelope.LEGACY_SCHEMA))
     return log.select("log_partition", "log_offset",
                       data.getField("source").alias("source"),
                       data.getField("commentDate").alias("comment_date"),
@@ -226,11 +230,11 @@ def start_word_counts(log: DataFrame, root: str, checkpoint: str,
     increments = BatchLog(posixpath.join(root, "increments"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = msg.parse_records(_distinct_in_batch(batch)).where(F.col("reason").isNull())
-        rows = parsed.select("log_partition", "log_offset",
-                             F.col("_env.topic").alias("topic"),
-                             F.col("_env.comment").alias("comment"),
-                             dates.utc_date("event_time").alias("event_date"))
+        parsed = msg.parse_records(_spread(batch)).where(F.col("reason").isNull())
+        rows = msg.distinct_records(parsed.select(
+            "log_partition", "log_offset", F.col("_env.topic").alias("topic"),
+            F.col("_env.comment").alias("comment"),
+            dates.utc_date("event_time").alias("event_date")))
         fresh = seen.new_rows(rows, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             seen.write(fresh.select(*KEY, "event_date"), batch_id)
@@ -262,10 +266,10 @@ def start_model_scoring(log: DataFrame, model_path: str, root: str, checkpoint:
     table = KeyedTable(posixpath.join(root, "scores"), KEY, "log_date")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = msg.parse_records(_distinct_in_batch(batch)).where(F.col("reason").isNull())
-        rows = parsed.select("log_partition", "log_offset",
-                             F.col("_env.comment").alias("comment"),
-                             dates.utc_date("log_time").alias("log_date"))
+        parsed = msg.parse_records(_spread(batch)).where(F.col("reason").isNull())
+        rows = msg.distinct_records(parsed.select(
+            "log_partition", "log_offset", F.col("_env.comment").alias("comment"),
+            dates.utc_date("log_time").alias("log_date")))
         fresh = table.new_rows(rows, batch_id)
         table.write(model_ops.predict(fitted, fresh)
                     .select("log_partition", "log_offset", "comment", "prediction", "log_date"),

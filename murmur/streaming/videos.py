@@ -19,6 +19,7 @@ from murmur.functions import dates
 from murmur.operators import feeds
 from murmur.operators.joins import broadcast_if_small
 from murmur.sources import sinks
+from murmur.sources.tables import spread
 from murmur.streaming.tables import BatchLog, KeyedTable
 
 
@@ -45,7 +46,7 @@ def start_comment_dedup(polls: DataFrame, subs: DataFrame, root: str, checkpoint
         .select("subscription_id", F.col("match_key").alias("video_id")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = (feeds.video_comments(batch).where(F.col("comment_id").isNotNull())
+        rows = (feeds.video_comments(spread(batch)).where(F.col("comment_id").isNotNull())
                 .join(video_subs, "video_id"))
         first = feeds.first_sightings(
             rows, ["fetched_at", "poll_id", "position"], ["subscription_id", "comment_id"],
@@ -90,7 +91,7 @@ def start_fresh_comments(polls: DataFrame, subs: DataFrame, root: str, checkpoin
         .select("subscription_id", "video_id", F.col("keyword").alias("topic")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        top = feeds.latest_comments(batch, n).where(F.col("comment_id").isNotNull())
+        top = feeds.latest_comments(spread(batch), n).where(F.col("comment_id").isNotNull())
         first = feeds.first_sightings(top, ["fetched_at", "poll_id"], ["video_id", "comment_id"],
                                       ["text", "published_time"])
         first = first.withColumn("published_date", dates.utc_date("published_time"))
