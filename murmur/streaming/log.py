@@ -26,7 +26,7 @@ from murmur.operators import messages as msg
 from murmur.operators import report
 from murmur.plans.messages import ENRICHED_COLUMNS, enrich_records
 from murmur.sources.tables import spread
-from murmur.streaming.tables import BatchLog, KeyedTable, upsert
+from murmur.streaming.tables import bind_checkpoint, BatchLog, KeyedTable, upsert
 
 KEY = ["log_partition", "log_offset"]
 
@@ -72,6 +72,7 @@ def start_enrich(log: DataFrame, lexicon: DataFrame, root: str, checkpoint: str,
     Accepted records go to ``<root>/comments`` partitioned by event date;
     rejected ones to ``<root>/rejects`` with their reason.
     """
+    bind_checkpoint(log.sparkSession, root, checkpoint)
     comments, rejects = enrich_tables(root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -107,6 +108,7 @@ def _enriched_schema(spark: SparkSession):
 def start_distinct_records(log: DataFrame, root: str, checkpoint: str,
                            available_now: bool = False) -> StreamingQuery:
     """Pass each decoded record on once, dropping redelivered copies."""
+    bind_checkpoint(log.sparkSession, root, checkpoint)
     table = KeyedTable(posixpath.join(root, "records"), KEY, "log_date")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -189,6 +191,7 @@ SHARE_COLUMNS = ["window_start", "source", "positive", "neutral", "negative", "t
 def start_positive_share(log: DataFrame, lexicon: DataFrame, root: str, checkpoint: str,
                          delay: str = "10 minutes", available_now: bool = False) -> StreamingQuery:
     """Keep hourly positive shares per source current in ``<root>/shares``."""
+    bind_checkpoint(log.sparkSession, root, checkpoint)
     path = posixpath.join(root, "shares")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -226,6 +229,7 @@ def start_word_counts(log: DataFrame, root: str, checkpoint: str,
     Each micro-batch stores its new record keys and its word-count increments
     (one partition per batch); the running counts are the sum of increments.
     """
+    bind_checkpoint(log.sparkSession, root, checkpoint)
     seen = KeyedTable(posixpath.join(root, "records"), KEY, "event_date")
     increments = BatchLog(posixpath.join(root, "increments"))
 
@@ -260,6 +264,7 @@ def start_model_scoring(log: DataFrame, model_path: str, root: str, checkpoint:
 
     The model is loaded once, before the stream starts; every script is kept.
     """
+    bind_checkpoint(log.sparkSession, root, checkpoint)
     from murmur.operators import model as model_ops
 
     fitted = model_ops.load(model_path)

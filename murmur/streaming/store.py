@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from murmur.functions import dates
 from murmur.operators import store as store_ops
-from murmur.streaming.tables import upsert
+from murmur.streaming.tables import bind_checkpoint, upsert
 
 REPORT_KEY = ["window_start", "source", "topic", "sentiment"]
 REPORT_COLUMNS = ["window_start", "window_end", "source", "topic", "sentiment", "count"]
@@ -27,6 +27,7 @@ def hourly_counts(store_stream: DataFrame, delay: str = "1 hour") -> DataFrame:
 def start_report(store_stream: DataFrame, root: str, checkpoint: str, delay: str = "1 hour",
                  available_now: bool = False) -> StreamingQuery:
     """Upsert hourly counts into ``<root>/counts`` as the store grows."""
+    bind_checkpoint(store_stream.sparkSession, root, checkpoint)
     path = posixpath.join(root, "counts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:

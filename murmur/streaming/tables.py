@@ -124,3 +124,24 @@ def upsert(updates: DataFrame, path: str, keys: Sequence[str], partition: str,
     merged.write.mode("overwrite").parquet(staging)
     (spark.read.parquet(staging).hint("rebalance", partition).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
+
+
+def bind_checkpoint(spark: SparkSession, root: str, checkpoint: str) -> None:
+    """Tie the tables under ``root`` to one checkpoint.
+
+    Batch ids restart from zero with a new checkpoint, so a second checkpoint
+    writing the same tables would overwrite earlier batches' partitions. The
+    first start records its checkpoint in ``<root>/_checkpoint``; a start with
+    another checkpoint is refused.
+    """
+    marker = posixpath.join(root, "_checkpoint")
+    try:
+        owner = [r[0] for r in spark.read.text(marker).collect()]
+    except AnalysisException:
+        owner = []
+    if owner and owner[0] != checkpoint:
+        raise RuntimeError(f"{root} is written by the stream checkpointed at {owner[0]}; "
+                           f"refusing to write it from {checkpoint}")
+    if not owner:
+        spark.createDataFrame([(checkpoint,)], "value string").coalesce(1) \
+            .write.mode("overwrite").text(marker)

@@ -20,7 +20,7 @@ from murmur.operators import feeds
 from murmur.operators.joins import broadcast_if_small
 from murmur.sources import sinks
 from murmur.sources.tables import spread
-from murmur.streaming.tables import BatchLog, KeyedTable
+from murmur.streaming.tables import bind_checkpoint, BatchLog, KeyedTable
 
 
 def _start(df: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -39,6 +39,7 @@ def start_comment_dedup(polls: DataFrame, subs: DataFrame, root: str, checkpoint
                         available_now: bool = False) -> StreamingQuery:
     """Emit each polled comment once per subscription whose video it is, at its
     earliest poll, however far apart the polls that list it."""
+    bind_checkpoint(polls.sparkSession, root, checkpoint)
     table = KeyedTable(posixpath.join(root, "comments"), ["subscription_id", "comment_id"],
                        "published_date")
     video_subs = broadcast_if_small(
@@ -82,6 +83,7 @@ def start_fresh_comments(polls: DataFrame, subs: DataFrame, root: str, checkpoin
     Every first sighting is remembered, fresh or not, so a stale comment is
     dropped silently and never emitted by a later poll.
     """
+    bind_checkpoint(polls.sparkSession, root, checkpoint)
     seen = KeyedTable(posixpath.join(root, "seen"), ["video_id", "comment_id"], "published_date")
     messages = BatchLog(posixpath.join(root, "messages"))
     published = posixpath.join(root, "published")
