@@ -60,9 +60,13 @@ def _spread(batch: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------- enrich
 
 def enrich_tables(root: str) -> tuple[KeyedTable, KeyedTable]:
-    """The comment table (partitioned by event date) and the reject table."""
+    """The comment table (partitioned by event date) and the reject table.
+
+    Rejected records are rare, so their table is partitioned by log month:
+    copies share it, and a batch checks one or two small partitions.
+    """
     return (KeyedTable(posixpath.join(root, "comments"), KEY, "event_date"),
-            KeyedTable(posixpath.join(root, "rejects"), KEY, "log_date"))
+            KeyedTable(posixpath.join(root, "rejects"), KEY, "log_month"))
 
 
 def start_enrich(log: DataFrame, lexicon: DataFrame, root: str, checkpoint: str,
@@ -82,7 +86,7 @@ def start_enrich(log: DataFrame, lexicon: DataFrame, root: str, checkpoint: str,
             comments.append_new(enrich_records(parsed, lexicon), batch_id)
             bad = (parsed.where(F.col("reason").isNotNull())
                    .select("log_partition", "log_offset", "value", "reason",
-                           dates.utc_date("log_time").alias("log_date")))
+                           F.trunc(dates.utc_date("log_time"), "month").alias("log_month")))
             rejects.append_new(bad, batch_id)
         finally:
             parsed.unpersist()
