@@ -4,10 +4,11 @@ Spark replays a micro-batch with the same id after a failure, so every write
 here is keyed by the batch id and replaces exactly what that batch wrote:
 
 * :class:`KeyedTable` stores each key once, ever. A batch's rows are checked
-  against the keys of *earlier* batches (an anti-join), then written to the
-  partitions ``(<prune column>, batch_id)`` with dynamic overwrite. The prune
-  column is a value that copies of a record share (its event date, say), so
-  the check reads only the key columns of the few partitions a batch touches.
+  against the keys of *earlier* batches, then written to the partitions
+  ``(<prune column>, batch_id)`` with dynamic overwrite. The prune column is a
+  value that copies of a record share (its event date, say), so the check
+  reads only the key columns of the few partitions a batch touches, probing
+  them with the batch's broadcast keys.
 * :func:`upsert` replaces rows by key inside the date partitions an update
   touches; applying the same update twice gives the same table.
 * :class:`BatchLog` keeps one partition per batch (for additive increments);
@@ -23,7 +24,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from murmur.operators.joins import broadcast_if_small
+
 BATCH = "batch_id"
+# Largest micro-batch (rows) whose keys are broadcast to find repeats.
+BATCH_KEY_LIMIT = 5_000_000
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -57,13 +62,22 @@ class KeyedTable:
                 .select(*self.keys))
 
     def new_rows(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Rows whose key no earlier batch stored (``rows`` hold one row per key)."""
+        """Rows whose key no earlier batch stored (``rows`` hold one row per key).
+
+        The stored keys of the touched partitions can be many (a day of the
+        log) while a micro-batch is bounded by its trigger. So the batch's keys
+        are broadcast (after a size check) and the stored keys stream past
+        them in a semi-join; only keys seen before come back, and the final
+        anti-join is against that small set. Nothing large is shuffled.
+        """
         spark = rows.sparkSession
         values = [r[0] for r in rows.select(self.prune).distinct().collect()]
         earlier = self.earlier_keys(spark, values, batch_id)
         if earlier is None:
             return rows
-        return rows.join(earlier, self.keys, "left_anti")
+        probe = broadcast_if_small(rows.select(*self.keys), BATCH_KEY_LIMIT)
+        seen = earlier.join(probe, self.keys, "left_semi")
+        return rows.join(seen, self.keys, "left_anti")
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         (rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
