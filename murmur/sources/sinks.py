@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet at ``path``."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as Parquet at ``path``; by default a table already there is
+    an error, so nothing the caller holds is replaced by accident."""
     df.write.mode(mode).parquet(path)
 
 

@@ -132,9 +132,9 @@ def read_distinct_records(spark: SparkSession, root: str) -> DataFrame:
 def preview(log: DataFrame) -> DataFrame:
     """Every landed row under the older notebook schema, comment trimmed and
     lower-cased; values that are not a JSON object in UTF-8 give nulls."""
-    text = envelope.value_text("value")
-    data = F.when(envelope.is_json_object_text(text),
-                  F.from_json(text, envelope.LEGACY_SCHEMA))
+    value = envelope.value_text("value")
+    data = F.when(envelope.is_json_object_text(value),
+                  F.from_json(value, envelope.LEGACY_SCHEMA))
     return log.select("log_partition", "log_offset",
                       data.getField("source").alias("source"),
                       data.getField("commentDate").alias("comment_date"),

@@ -29,6 +29,15 @@ from murmur.operators.joins import broadcast_if_small
 BATCH = "batch_id"
 # Largest micro-batch (rows) whose keys are broadcast to find repeats.
 BATCH_KEY_LIMIT = 5_000_000
+# Most partition values a batch may touch and still be pruned by value.
+PRUNE_VALUE_LIMIT = 10_000
+
+
+def _touched(rows: DataFrame, col: str) -> list | None:
+    """The distinct values of ``col`` in ``rows`` (at most PRUNE_VALUE_LIMIT,
+    else None: read every partition)."""
+    values = [r[0] for r in rows.select(col).distinct().limit(PRUNE_VALUE_LIMIT + 1).collect()]
+    return None if len(values) > PRUNE_VALUE_LIMIT else values
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -38,7 +47,9 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _in_values(col: str, values: list) -> F.Column:
+def _in_values(col: str, values: list | None) -> F.Column:
+    if values is None:
+        return F.lit(True)
     present = [v for v in values if v is not None]
     cond = F.col(col).isin(*present) if present else F.lit(False)
     if len(present) < len(values):
@@ -71,8 +82,7 @@ class KeyedTable:
         anti-join is against that small set. Nothing large is shuffled.
         """
         spark = rows.sparkSession
-        values = [r[0] for r in rows.select(self.prune).distinct().collect()]
-        earlier = self.earlier_keys(spark, values, batch_id)
+        earlier = self.earlier_keys(spark, _touched(rows, self.prune), batch_id)
         if earlier is None:
             return rows
         probe = broadcast_if_small(rows.select(*self.keys), BATCH_KEY_LIMIT)
@@ -122,8 +132,8 @@ def upsert(updates: DataFrame, path: str, keys: Sequence[str], partition: str,
     """
     spark = updates.sparkSession
     keys = list(keys)
-    values = [r[0] for r in updates.select(partition).distinct().collect()]
-    if not values:
+    values = _touched(updates, partition)
+    if values == []:
         return
     current = _read_or_none(spark, path)
     merged = updates
