@@ -1,10 +1,13 @@
-"""The sentiment dashboard: every panel from one filtered scan, refreshed on a
-fixed period.
+"""The sentiment dashboard: every panel, refreshed on a fixed period.
 
-One refresh scans the store once: the filtered rows are persisted, each panel
-is a small aggregation over them, and the panels are written together as one
-snapshot (partitioned by panel) so a front end reads a consistent set. The
-persisted rows are released when the refresh ends.
+:func:`refresh` scans the store once: the filtered rows are persisted, each
+panel is a small aggregation over them, and the panels are written together as
+one snapshot (partitioned by panel) so a front end reads a consistent set.
+
+On a large store, :func:`refresh_with_counts` builds the metric panels from
+the hourly counts table that the streaming report keeps current (one row per
+hour, source, topic and label) and scans raw text only for the word and
+search panels.
 """
 
 from __future__ import annotations
@@ -63,6 +66,54 @@ def panels(rows: DataFrame, grain: str = "hour", term: str = DEFAULT_PATTERN,
     return out
 
 
+# ----------------------------------------------------------------- panels from hourly counts
+
+COUNT_COLUMNS = ["window_start", "source", "topic", "sentiment", "count"]
+
+
+def hourly_counts(rows: DataFrame) -> DataFrame:
+    """Batch form of the streaming hourly counts: rows per (hour, source, topic,
+    sentiment). Use it to back-fill the counts table the stream keeps current."""
+    return (rows.groupBy(F.window("event_time", "1 hour").start.alias("window_start"),
+                         "source", "topic", "sentiment")
+            .agg(F.count(F.lit(1)).alias("count")))
+
+
+def count_panels(counts: DataFrame, grain: str = "hour") -> list[DataFrame]:
+    """The metric panels from hourly counts instead of raw rows.
+
+    The counts table holds one row per (hour, source, topic, label), so on a
+    large store these panels read megabytes, not the store. ``grain`` is
+    ``hour`` or ``day``. Distinct topics and sources are exact.
+    """
+    if grain not in ("hour", "day"):
+        raise ValueError("panels from hourly counts need grain 'hour' or 'day'")
+    n = F.sum("count")
+
+    def by_label(lab: str):
+        return F.sum(F.when(F.col("sentiment") == lab, F.col("count")).otherwise(0))
+
+    summary = counts.agg(n.alias("comments"), F.countDistinct("topic").alias("topics"),
+                         F.countDistinct("source").alias("sources"))
+    labelled = counts.where(F.col("source").isNotNull() & F.col("sentiment").isNotNull())
+    share = (labelled.groupBy(F.date_trunc(grain, "window_start").alias("period"), "source")
+             .agg(by_label("POSITIVE").alias("positive"), n.alias("total")))
+    topics = (counts.where(F.col("topic").isNotNull() & F.col("sentiment").isNotNull())
+              .groupBy("topic").agg(by_label("POSITIVE").alias("positive"), n.alias("total")))
+    pct = F.col("positive").cast("double") / F.col("total").cast("double") * F.lit(100.0)
+    return [
+        _panel("summary", summary, item=F.lit("comments"), value="comments"),
+        _panel("summary", summary, item=F.lit("topics"), value="topics"),
+        _panel("summary", summary, item=F.lit("sources"), value="sources"),
+        _panel("sentiment_distribution", counts.groupBy("sentiment").agg(n.alias("c")),
+               item="sentiment", value="c"),
+        _panel("source_distribution", counts.groupBy("source").agg(n.alias("c")),
+               item="source", value="c"),
+        _panel("positive_share", share, grp="source", period="period", value=pct),
+        _panel("sentiment_by_topic", topics, grp="topic", value=pct),
+    ]
+
+
 def refresh(spark: SparkSession, base_dir: str, out_dir: str, grain: str = "hour",
             term: str = DEFAULT_PATTERN, **filters) -> DataFrame:
     """One refresh: scan and filter once, build every panel, write the snapshot."""
@@ -78,6 +129,20 @@ def refresh(spark: SparkSession, base_dir: str, out_dir: str, grain: str = "hour
     return spark.read.parquet(out_dir).select("panel", "grp", "item", "period", "rank", "value")
 
 
+def refresh_with_counts(spark: SparkSession, counts_path: str, base_dir: str, out_dir: str,
+                        grain: str = "hour", term: str = DEFAULT_PATTERN) -> DataFrame:
+    """One refresh with metric panels from the hourly counts at ``counts_path``
+    and text panels (top words, search) from the store."""
+    counts = spark.read.parquet(counts_path).select(*COUNT_COLUMNS)
+    rows = report_rows(spark, base_dir)
+    parts = count_panels(counts, grain) + panels(rows, grain, term)[7:]
+    snapshot = parts[0]
+    for p in parts[1:]:
+        snapshot = snapshot.unionByName(p)
+    sinks.overwrite_partitions(snapshot, out_dir, ["panel"])
+    return spark.read.parquet(out_dir).select("panel", "grp", "item", "period", "rank", "value")
+
+
 def dashboard_report(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                      **filters) -> DataFrame:
     """The whole report, refreshed once; returns the written snapshot."""

@@ -59,8 +59,12 @@ def spread(df: DataFrame) -> DataFrame:
     spread round-robin over the cluster's default parallelism; a large table
     with many splits is returned unchanged, with no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan's layout
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
