@@ -25,10 +25,6 @@ from murmur.plans.report import DEFAULT_PATTERN, report_rows
 from murmur.session import run_dir
 from murmur.sources import sinks
 
-PANEL_SCHEMA = ("panel string, grp string, item string, period timestamp, rank int, "
-                "value double")
-
-
 def _panel(name: str, df: DataFrame, grp=None, item=None, period=None, rank=None,
            value=None) -> DataFrame:
     def col(c, t):

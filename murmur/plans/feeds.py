@@ -28,19 +28,23 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 # ----------------------------------------------------------------- videos
 
 def video_comments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per top-level comment of each landed comment-API poll, publish time parsed."""
     return ops.video_comments(_t(spark, base_dir, "video_polls"))
 
 
 def latest_comments(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` newest dated comments of each poll, as the API would list them by time."""
     return ops.latest_comments(_t(spark, base_dir, "video_polls"), n)
 
 
 def unseen_comments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each polled comment once, at its first poll, unless the store already holds it."""
     return ops.unseen_comments(_t(spark, base_dir, "video_polls"),
                                _t(spark, base_dir, "comment_store"))
 
 
 def filter_recent(spark: SparkSession, base_dir: str, limit: str = "5 minutes") -> DataFrame:
+    """Polled comments published at most ``limit`` before the poll; later times pass."""
     comments = ops.video_comments(_t(spark, base_dir, "video_polls"))
     return ops.filter_recent(comments, limit).drop("published_at")
 
@@ -48,20 +52,24 @@ def filter_recent(spark: SparkSession, base_dir: str, limit: str = "5 minutes")
 # ----------------------------------------------------------------- tweets
 
 def tweet_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed tweet search results as id, username, content and time; ids stay exact."""
     return ops.tweet_records(_t(spark, base_dir, "tweets"))
 
 
 def cap_per_request(spark: SparkSession, base_dir: str, limit: int = 20) -> DataFrame:
+    """The first ``limit`` results of each tweet search, in the provider's order."""
     return ops.cap_per_request(_t(spark, base_dir, "tweets"), limit)
 
 
 # ----------------------------------------------------------------- subscriptions
 
 def subscription_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per enabled feed of each complete subscription, with its match key."""
     return ops.subscription_feeds(_t(spark, base_dir, "subscriptions"))
 
 
 def route_subscriptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The landed items of each subscription's enabled feeds."""
     cards = page_ops.search_cards(page_ops.parse_pages(_t(spark, base_dir, "web_pages")))
     return ops.route_subscriptions(_t(spark, base_dir, "subscriptions"),
                                    _t(spark, base_dir, "video_polls"),
@@ -75,16 +83,19 @@ def _publish(rows: DataFrame, out_dir: str) -> None:
 
 
 def video_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Video comments as envelope messages for subscribed videos."""
     return ops.video_feed_messages(_t(spark, base_dir, "video_polls"),
                                    _t(spark, base_dir, "subscriptions"))
 
 
 def tweet_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tweets as envelope messages per subscription with tweets on."""
     return ops.tweet_feed_messages(_t(spark, base_dir, "tweets"),
                                    _t(spark, base_dir, "subscriptions"))
 
 
 def news_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Found articles with a valid date as envelope messages per news subscription."""
     parsed = page_ops.parse_pages(_t(spark, base_dir, "web_pages"))
     return ops.news_feed_messages(page_ops.search_cards(parsed),
                                   page_ops.extract_articles(parsed),
@@ -160,10 +171,12 @@ def feeds_to_store(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 # ----------------------------------------------------------------- social posts
 
 def post_feed_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first ten comments of each landed social post, flattened, keyed by post id."""
     return ops.post_comments(_t(spark, base_dir, "social_posts"))
 
 
 def post_comment_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per post, the number of comments and of each lexicon label."""
     lex = lx.load_lexicon_map(_t(spark, base_dir, "lexicon"))
     if lex is None:
         raise ValueError("lexicon too large for in-row labelling of posts")

@@ -78,6 +78,7 @@ def write_comment_table(log: DataFrame, lexicon: DataFrame, table: str, rejects:
 
 
 def read_comment_table(spark: SparkSession, table: str) -> DataFrame:
+    """The enriched comment table written at ``table``."""
     return spark.read.parquet(table).select(*ENRICHED_COLUMNS)
 
 

@@ -20,61 +20,75 @@ def report_rows(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
 
 def filter_facets(spark: SparkSession, base_dir: str, topics=None, sources=None,
                   sentiments=None) -> DataFrame:
+    """Scanned store rows whose topic, source and sentiment are selected."""
     return ops.filter_facets(scanned(spark, base_dir), topics, sources, sentiments)
 
 
 def filter_date_range(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
+    """Scanned store rows inside a date range; date bounds cover whole days."""
     return ops.filter_date_range(scanned(spark, base_dir), start, end)
 
 
 def facet_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The distinct sources, sentiments and topics, offered as filter choices."""
     return ops.facet_values(scanned(spark, base_dir))
 
 
 def date_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Earliest and latest event time in the store, the default date range."""
     return ops.date_bounds(scanned(spark, base_dir))
 
 
 def summary_metrics(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
+    """Comment count and exact numbers of distinct topics and sources."""
     return ops.summary_metrics(report_rows(spark, base_dir, **filters))
 
 
 def sentiment_distribution(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
+    """Filtered comments per stored sentiment label."""
     return ops.sentiment_distribution(report_rows(spark, base_dir, **filters))
 
 
 def source_distribution(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
+    """Filtered comments per source."""
     return ops.source_distribution(report_rows(spark, base_dir, **filters))
 
 
 def sentiment_pivot(spark: SparkSession, base_dir: str, grain: str = "second",
                     **filters) -> DataFrame:
+    """Label counts per period and source, one column per label."""
     return ops.sentiment_pivot(report_rows(spark, base_dir, **filters), grain)
 
 
 def positive_share(spark: SparkSession, base_dir: str, grain: str = "second",
                    **filters) -> DataFrame:
+    """Positive share per period and source; neutral comments count in the total."""
     return ops.positive_share(report_rows(spark, base_dir, **filters), grain)
 
 
 def sentiment_series(spark: SparkSession, base_dir: str, grain: str = "second",
                      **filters) -> DataFrame:
+    """The positive share in long form for a line chart."""
     return ops.sentiment_series(report_rows(spark, base_dir, **filters), grain)
 
 
 def sentiment_by_topic(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
+    """Label counts and positive share per topic."""
     return ops.sentiment_by_topic(report_rows(spark, base_dir, **filters))
 
 
 def word_frequencies(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
+    """Occurrences of every word of the filtered comments' raw text."""
     return ops.word_frequencies(report_rows(spark, base_dir, **filters))
 
 
 def top_words(spark: SparkSession, base_dir: str, n: int = 10, **filters) -> DataFrame:
+    """The ``n`` most frequent raw-text words of the filtered comments."""
     return ops.top_words(report_rows(spark, base_dir, **filters), n)
 
 
 def top_words_by_topic(spark: SparkSession, base_dir: str, n: int = 5, **filters) -> DataFrame:
+    """The ``n`` most frequent cleaned words of each topic."""
     return ops.top_words_by_topic(report_rows(spark, base_dir, **filters), n)
 
 
@@ -85,11 +99,13 @@ DEFAULT_TEXT = "love it"
 
 def search_comments(spark: SparkSession, base_dir: str, term: str = DEFAULT_PATTERN,
                     **filters) -> DataFrame:
+    """Filtered comments whose raw text matches a case-insensitive Java regex."""
     return ops.search_comments(report_rows(spark, base_dir, **filters), term)
 
 
 def search_comments_literal(spark: SparkSession, base_dir: str, term: str = DEFAULT_TEXT,
                             **filters) -> DataFrame:
+    """Filtered comments containing a piece of text, case ignored."""
     return ops.search_comments(report_rows(spark, base_dir, **filters), term, literal=True)
 
 

@@ -35,10 +35,12 @@ def store_scan(spark: SparkSession, base_dir: str, reject_dir: str | None = None
 
 
 def normalize_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored date texts as a UTC timestamp and one canonical text."""
     return ops.normalize_dates(_store(spark, base_dir))
 
 
 def dedup_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The store without copies left by retried micro-batches."""
     return ops.dedup_store(_store(spark, base_dir))
 
 
@@ -63,11 +65,13 @@ def store_merge(spark: SparkSession, base_dir: str, table_dir: str | None = None
 
 
 def normalize_comments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored comments trimmed of outer Unicode white space and lower-cased."""
     return sentiment.normalize_comments(_store(spark, base_dir)).select(
         "doc_id", "normalized_comment")
 
 
 def clean_comments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored comments reduced to the lower-case ASCII words the scorer reads."""
     return sentiment.clean_comments(_store(spark, base_dir)).select("doc_id", "cleaned_comment")
 
 
@@ -77,10 +81,12 @@ def _scored(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score_polarity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lexicon polarity of each stored comment: mean score of its known words."""
     return _scored(spark, base_dir).select("doc_id", "cleaned_comment", "matched", "polarity")
 
 
 def label_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """POSITIVE, NEUTRAL or NEGATIVE per stored comment, on the exact sum."""
     return _scored(spark, base_dir).select("doc_id", "polarity", "sentiment")
 
 

@@ -32,6 +32,7 @@ def _root(spark: SparkSession, job: str) -> tuple[str, str]:
 
 def stream_enrich(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None
                   ) -> DataFrame:
+    """The log as a stream, decoded, validated, scored and appended."""
     root, ckpt = _root(spark, "stream_enrich")
     log = read_table_stream(spark, base_dir, "msg_log", max_files_per_trigger)
     _run(log_jobs.start_enrich(log, read_table(spark, base_dir, "lexicon"), root, ckpt,
@@ -40,6 +41,7 @@ def stream_enrich(spark: SparkSession, base_dir: str, max_files_per_trigger: int
 
 
 def stream_distinct_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log as a stream, each decoded record passed on once."""
     root, ckpt = _root(spark, "stream_distinct_records")
     log = read_table_stream(spark, base_dir, "msg_log")
     _run(log_jobs.start_distinct_records(log, root, ckpt, available_now=True))
@@ -47,6 +49,7 @@ def stream_distinct_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every landed log row under the older schema, as it arrives."""
     root, ckpt = _root(spark, "stream_preview")
     path = posixpath.join(root, "preview")
     log = read_table_stream(spark, base_dir, "msg_log")
@@ -56,6 +59,7 @@ def stream_preview(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_positive_share(spark: SparkSession, base_dir: str, delay: str = "10 minutes"
                           ) -> DataFrame:
+    """Hourly positive share per source kept current from the log."""
     root, ckpt = _root(spark, "stream_positive_share")
     log = read_table_stream(spark, base_dir, "msg_log")
     _run(log_jobs.start_positive_share(log, read_table(spark, base_dir, "lexicon"), root, ckpt,
@@ -64,6 +68,7 @@ def stream_positive_share(spark: SparkSession, base_dir: str, delay: str = "10 m
 
 
 def stream_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running counts of cleaned words per topic over the log stream."""
     root, ckpt = _root(spark, "stream_word_counts")
     log = read_table_stream(spark, base_dir, "msg_log")
     _run(log_jobs.start_word_counts(log, root, ckpt, available_now=True))
@@ -71,6 +76,7 @@ def stream_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each polled comment once per subscription, from the stream of polls."""
     root, ckpt = _root(spark, "stream_dedup")
     polls = read_table_stream(spark, base_dir, "video_polls")
     _run(video_jobs.start_comment_dedup(polls, read_table(spark, base_dir, "subscriptions"),
@@ -79,6 +85,7 @@ def stream_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_fresh_comments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The video feed as a stream, equal to the batch video feed."""
     root, ckpt = _root(spark, "stream_fresh_comments")
     polls = read_table_stream(spark, base_dir, "video_polls")
     _run(video_jobs.start_fresh_comments(polls, read_table(spark, base_dir, "subscriptions"),
@@ -87,6 +94,7 @@ def stream_fresh_comments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_report(spark: SparkSession, base_dir: str, delay: str = "1 hour") -> DataFrame:
+    """Hourly counts per source, topic and label kept current as the store grows."""
     root, ckpt = _root(spark, "stream_report")
     store = read_table_stream(spark, base_dir, "comment_store")
     _run(store_jobs.start_report(store, root, ckpt, delay, available_now=True))

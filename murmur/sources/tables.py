@@ -55,16 +55,17 @@ def spread(df: DataFrame) -> DataFrame:
     """Give CPU-heavy work at least one task per core.
 
     A scan yields one task per file split; a table landed as a few unsplittable
-    files would run its text processing on a few cores. Only then are the rows
-    spread round-robin over the cluster's default parallelism; a large table
-    with many splits is returned unchanged, with no shuffle.
+    files would run its text processing on a few cores. Only when the splits
+    would keep at most half of the cores busy are the rows spread round-robin
+    over the cluster's default parallelism; a large table with many splits is
+    returned unchanged, with no shuffle.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
     except Exception:  # sessions without RDD access (Spark Connect) keep the scan's layout
         return df
-    if splits < cores:
+    if splits * 2 <= cores:
         return df.repartition(cores)
     return df
 
