@@ -1,0 +1,36 @@
+"""Mergeable frequent-item summaries (Misra-Gries), built inside Spark tasks.
+
+Self-contained (pandas only): Spark ships this module to the Python workers
+by value and runs :func:`frequent_items` in ``mapInPandas``. Each task keeps
+at most ``k`` counters. After adding a batch's exact counts, every counter is
+lowered by the (k+1)-th largest count and the ones at or below zero are
+dropped; a counter then under-counts its item by at most n/(k+1), n being the
+items the task saw. Summaries of different tasks add up with the same bound
+over all items (Agarwal et al., "Mergeable summaries", PODS 2012).
+"""
+
+from __future__ import annotations
+
+SUMMARY_SCHEMA = "item string, count bigint, seen bigint"
+
+
+def frequent_items(batches, k: int, column: str):
+    """``mapInPandas`` body: one task's summary rows ``(item, count, 0)`` plus
+    one row ``(None, 0, n)`` carrying the number of items it saw."""
+    import pandas as pd
+
+    summary = pd.Series(dtype="int64")
+    seen = 0
+    for pdf in batches:
+        items = pdf[column].dropna()
+        seen += len(items)
+        if items.empty:
+            continue
+        summary = summary.add(items.value_counts(), fill_value=0).astype("int64")
+        if len(summary) > k:
+            cut = summary.nlargest(k + 1).iloc[-1]
+            summary = summary[summary > cut] - cut
+    yield pd.DataFrame({"item": pd.Series(summary.index, dtype=object),
+                        "count": summary.to_numpy(dtype="int64"),
+                        "seen": 0})
+    yield pd.DataFrame({"item": [None], "count": [0], "seen": [seen]})

@@ -15,7 +15,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from murmur.operators.report import word_frequencies
 from murmur.session import checkpointed
 
 RSD = 0.02
@@ -67,14 +66,34 @@ def approx_distinct_per_group(df: DataFrame, group: str, column: str,
 
 
 def heavy_hitters(df: DataFrame, share: float = 0.01, comment: str = "comment") -> DataFrame:
-    """Words whose count is at least ``share`` of all word occurrences.
+    """Words holding at least ``share`` of all word occurrences, in one pass.
 
-    Counting is one hash aggregation with map-side combining (memory per task
-    is bounded by the aggregation's spill), checkpointed once; the total and
-    the threshold are read from the checkpointed counts, which hold one row
-    per distinct word, not per occurrence.
+    Each task summarises its words with at most ``k = ceil(20 / share)``
+    Misra-Gries counters; the summaries (k rows per task, not one row per
+    word) are summed by word. A summed counter under-counts its word by at
+    most N/(k+1) <= share*N/20, N being all occurrences, so returning the
+    counters at or above share*N - N/(k+1) keeps every word whose true count
+    reaches share*N, never one below share*N/2, and each estimate is within 10%.
+    The small summary table is checkpointed once, then N and the threshold
+    are read from it.
     """
-    counts = checkpointed(word_frequencies(df, comment))
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    return (counts.where(F.col("count") >= F.lit(share * total))
-            .select("word", F.col("count").cast("double").alias("count_estimate")))
+    import functools
+    import math
+
+    from pyspark import cloudpickle
+
+    from murmur.functions import sketches
+    from murmur.functions.text import report_words
+
+    cloudpickle.register_pickle_by_value(sketches)
+    k = int(math.ceil(20.0 / share))
+    words = df.select(F.explode(report_words(comment)).alias("word"))
+    parts = words.mapInPandas(functools.partial(sketches.frequent_items, k=k, column="word"),
+                              sketches.SUMMARY_SCHEMA)
+    summed = checkpointed(parts.groupBy("item").agg(F.sum("count").alias("count"),
+                                                    F.sum("seen").alias("seen")))
+    total = summed.agg(F.sum("seen")).first()[0] or 0
+    floor = share * total - total / (k + 1)
+    return (summed.where(F.col("item").isNotNull() & (F.col("count") > 0)
+                         & (F.col("count") >= F.lit(floor)))
+            .select(F.col("item").alias("word"), F.col("count").cast("double").alias("count_estimate")))

@@ -88,3 +88,27 @@ def test_model_handles_empty_and_any_script(spark):
     got = {r["text_id"]: r["prediction"] for r in model.predict(fitted, probe).collect()}
     assert got[1] == "POSITIVE" and got[4] == "NEGATIVE"
     assert got[2] == got[3] == "POSITIVE"
+
+
+def test_heavy_hitters_on_skewed_partitions(spark):
+    # Made-up word stream: one word dominates a single partition, another is
+    # spread thinly over all partitions, many rare words fill the rest.
+    rows = []
+    for p in range(8):
+        for i in range(400):
+            words = [f"rare{p}_{i}", f"tail{i % 97}"]
+            if i % 10 == 0:
+                words.append("thin")
+            if p == 3:
+                words += ["hot"] * 3
+            rows.append((p, " ".join(words)))
+    df = spark.createDataFrame(rows, "p int, comment string").repartition(8, "p")
+    got = {r["word"]: r["count_estimate"] for r in approx.heavy_hitters(df, 0.01).collect()}
+    counts = {r["word"]: r["count"] for r in word_frequencies(df).collect()}
+    total = sum(counts.values())
+    for w, c in counts.items():
+        if c >= 0.01 * total:
+            assert w in got and abs(got[w] - c) <= 0.1 * c, (w, c, got.get(w))
+        if c < 0.005 * total:
+            assert w not in got
+    assert "hot" in got and "thin" in got
