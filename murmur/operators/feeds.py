@@ -241,10 +241,10 @@ def envelope_rows(df: DataFrame) -> DataFrame:
 
 
 def with_json_value(df: DataFrame) -> DataFrame:
-    """Adds ``value``: the UTF-8 JSON envelope with every field, nulls kept."""
-    fields = {c: c for c in (["subscription_id"] if "subscription_id" in df.columns else [])}
-    fields.update({c: c for c in MESSAGE_COLUMNS})
-    return df.withColumn("value", envelope.encode_fields(**fields))
+    """Adds ``value``: the UTF-8 JSON envelope with every field (and the
+    subscription id when present), nulls written as JSON null."""
+    names = (["subscription_id"] if "subscription_id" in df.columns else []) + MESSAGE_COLUMNS
+    return df.withColumn("value", envelope.encode_fields(**{c: c for c in names}))
 
 
 # ----------------------------------------------------------------- social posts
