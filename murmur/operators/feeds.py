@@ -254,14 +254,34 @@ def post_id(url: Column) -> Column:
     return F.substring_index(F.substring_index(url, "/", -1), "?", 1)
 
 
+def flatten_struct(c: Column, dtype, prefix: str = "", sep: str = "_") -> list[Column]:
+    """One column per leaf of a struct, named by its path joined with ``sep``.
+
+    Built by walking the schema, so any comment shape flattens; arrays and
+    maps stay as they are.
+    """
+    from pyspark.sql import types as T
+
+    cols = []
+    for field in dtype.fields:
+        name = prefix + sep + field.name if prefix else field.name
+        child = c.getField(field.name)
+        if isinstance(field.dataType, T.StructType):
+            cols += flatten_struct(child, field.dataType, name, sep)
+        else:
+            cols.append(child.alias(name))
+    return cols
+
+
 def post_comments(posts: DataFrame, limit: int = 10) -> DataFrame:
-    """The first ``limit`` comments of each post, flattened with '_' names."""
-    return posts.select("post_url", "fetched_at", post_id(F.col("post_url")).alias("post_id"),
-                        F.posexplode(F.slice("comments_full", 1, int(limit))).alias("pos", "c")
-                        ).select(
-        "post_url", "fetched_at", (F.col("pos") + 1).cast("int").alias("position"), "post_id",
-        F.col("c.id").alias("id"), F.col("c.text").alias("text"),
-        F.col("c.author.id").alias("author_id"), F.col("c.author.name").alias("author_name"))
+    """The first ``limit`` comments of each post, fields flattened with '_'
+    (a null author gives null author fields)."""
+    element = posts.schema["comments_full"].dataType.elementType
+    exploded = posts.select("post_url", "fetched_at", post_id(F.col("post_url")).alias("post_id"),
+                            F.posexplode(F.slice("comments_full", 1, int(limit))).alias("pos", "c"))
+    return exploded.select("post_url", "fetched_at",
+                           (F.col("pos") + 1).cast("int").alias("position"), "post_id",
+                           *flatten_struct(F.col("c"), element))
 
 
 def post_label_counts(posts: DataFrame, lex: lx.LexiconMap, limit: int = 10) -> DataFrame:
