@@ -15,6 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from murmur.operators.joins import broadcast_if_small
 from murmur.session import checkpointed
 
 RSD = 0.02
@@ -49,13 +50,14 @@ def approx_distinct_per_group(df: DataFrame, group: str, column: str,
     non-null ``column`` values, exact for small groups.
 
     Plan: one sketch aggregation per group; the groups estimated below
-    ``EXACT_BELOW`` select (semi-join) their rows for an exact distinct count;
-    the two results are joined on the group key.
+    ``EXACT_BELOW`` select their rows through a broadcast semi-join (the list
+    is bounded and checked, so a hot group never becomes a hot shuffle key)
+    for an exact distinct count; the two results are joined on the group key.
     """
     rows = df.where(F.col(group).isNotNull())
     est = rows.groupBy(group).agg(F.count(F.lit(1)).alias("comments"),
                                   F.approx_count_distinct(column, RSD).alias("_est"))
-    small = est.where(F.col("_est") < EXACT_BELOW).select(group)
+    small = broadcast_if_small(est.where(F.col("_est") < EXACT_BELOW).select(group))
     exact = (rows.join(small, group, "left_semi").where(F.col(column).isNotNull())
              .select(group, column).distinct()
              .groupBy(group).agg(F.count(F.lit(1)).alias("_exact")))

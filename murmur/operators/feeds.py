@@ -82,8 +82,11 @@ def unseen_comments(polls: DataFrame, store: DataFrame) -> DataFrame:
     rows = video_comments(polls).where(F.col("comment_id").isNotNull())
     first = first_sightings(rows, ["fetched_at", "poll_id", "position"],
                             ["video_id", "comment_id"], ["text", "published_time"])
+    # Repeated store rows of one message collapse map-side before the shuffle,
+    # so a message stored many times is not a hot key of the anti-join.
     seen = (store.where(F.col("source") == "youtube")
-            .select(F.col("message_id").alias("comment_id")).where(F.col("comment_id").isNotNull()))
+            .select(F.col("message_id").alias("comment_id")).where(F.col("comment_id").isNotNull())
+            .distinct())
     return (first.join(seen, "comment_id", "left_anti")
             .select("video_id", "comment_id", "poll_id", "fetched_at", "text", "published_time"))
 
