@@ -273,3 +273,24 @@ def label_agreement(scored: DataFrame) -> DataFrame:
     """Rows per (source, stored label, lexicon label): where the two scorers agree."""
     return (scored.groupBy("source", "stored_sentiment", F.col("sentiment").alias("new_sentiment"))
             .agg(F.count(F.lit(1)).alias("count")))
+
+
+def topic_trend(df: DataFrame) -> DataFrame:
+    """Per topic and event day: comments, positive share, and their change from
+    the topic's previous day with comments (null on its first day).
+
+    Days are aggregated first (map-side combined), so the per-topic window
+    holds one row per day, however hot the topic.
+    """
+    rows = df.where(F.col("topic").isNotNull())
+    daily = rows.groupBy("topic", F.col("event_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.count_if(F.col("sentiment") == F.lit("POSITIVE")).alias("positive"))
+    share = F.col("positive").cast("double") / F.col("comments").cast("double") * F.lit(100.0)
+    w = Window.partitionBy("topic").orderBy("day")
+    with_share = daily.withColumn("positive_percentage", share)
+    return with_share.select(
+        "topic", "day", "comments", "positive_percentage",
+        (F.col("comments") - F.lag("comments").over(w)).alias("comments_change"),
+        (F.col("positive_percentage") - F.lag("positive_percentage").over(w))
+        .alias("positive_percentage_change"))

@@ -263,3 +263,21 @@ FROM (SELECT topic, item_id, CAST(count(*) AS BIGINT) AS comments,
       FROM {_SCAN} WHERE topic IS NOT NULL AND item_id IS NOT NULL GROUP BY topic, item_id)
 QUALIFY rank <= 10
 """
+
+
+def topic_trend(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
+    """Per topic and day: volume, positive share and their day-over-day change."""
+    return ops.topic_trend(report_rows(spark, base_dir, **filters))
+
+
+TOPIC_TREND_SQL = f"""
+WITH d AS (SELECT topic, event_date AS day, CAST(count(*) AS BIGINT) AS comments,
+                  CAST(count(*) FILTER (WHERE sentiment = 'POSITIVE') AS DOUBLE)
+                    / CAST(count(*) AS DOUBLE) * 100.0 AS positive_percentage
+           FROM {_SCAN} WHERE topic IS NOT NULL GROUP BY topic, event_date)
+SELECT topic, day, comments, positive_percentage,
+       comments - lag(comments) OVER (PARTITION BY topic ORDER BY day) AS comments_change,
+       positive_percentage - lag(positive_percentage) OVER (PARTITION BY topic ORDER BY day)
+         AS positive_percentage_change
+FROM d
+"""

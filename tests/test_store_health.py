@@ -17,6 +17,10 @@ def test_item_panel_matches_sql(spark, sf_dir, con):
     assert_same(report.sentiment_by_item(spark, sf_dir), con, report.SENTIMENT_BY_ITEM_SQL)
 
 
+def test_topic_trend_matches_sql(spark, sf_dir, con):
+    assert_same(report.topic_trend(spark, sf_dir), con, report.TOPIC_TREND_SQL)
+
+
 def test_label_agreement_matches_sql(spark, sf_dir, con):
     assert_same(store.label_agreement(spark, sf_dir), con, store.LABEL_AGREEMENT_SQL)
 
