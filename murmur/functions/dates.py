@@ -58,9 +58,48 @@ def parse_long_form(c: Column | str) -> Column:
                                      F.lit("d MMMM yyyy - HH:mm Z")))
 
 
-def parse_event_time(c: Column | str) -> Column:
-    """Any accepted date text as a UTC timestamp; null when none matches."""
-    return F.coalesce(parse_canonical(c), parse_iso_z(c), parse_long_form(c))
+def _zoned(parts: list[Column], zone: str) -> Column:
+    year, month, day, hour, minute, second = parts
+    return F.try_make_timestamp(year.cast("int"), month.cast("int"), day.cast("int"),
+                                hour.cast("int"), minute.cast("int"),
+                                second.cast("decimal(8,6)"), F.lit(zone))
+
+
+# Seconds restricted to 00-59 so that a zoned parse is as strict as the UTC one.
+_CANONICAL_FIELDS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)$"
+
+
+def _month_number() -> Column:
+    return F.create_map(*[x for i, m in enumerate(MONTHS, 1) for x in (F.lit(m), F.lit(i))])
+
+
+def parse_canonical_in(c: Column | str, zone: str) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` read as wall-clock time in ``zone``, else null."""
+    s = _col(c)
+    parts = [F.regexp_extract(s, _CANONICAL_FIELDS, i) for i in range(1, 7)]
+    return F.when(s.rlike(_CANONICAL_FIELDS), _zoned(parts, zone))
+
+
+def parse_long_form_in(c: Column | str, zone: str) -> Column:
+    """``Monday 4 March 2024 - 09:05`` read as wall-clock time in ``zone``, else null."""
+    s = _col(c)
+    rest = F.regexp_extract(s, LONG_SHAPE, 2)
+    fields = r"^(\d{1,2}) (\w+) (\d{4}) - (\d{2}):(\d{2})$"
+    day, month, year, hour, minute = [F.regexp_extract(rest, fields, i) for i in range(1, 6)]
+    parts = [year, _month_number()[month], day, hour, minute, F.lit(0)]
+    return F.when(s.rlike(LONG_SHAPE), _zoned(parts, zone))
+
+
+def parse_event_time(c: Column | str, zone: str = "UTC") -> Column:
+    """Any accepted date text as a timestamp; null when none matches.
+
+    Texts without a zone (canonical and long form) are read in ``zone``, UTC by
+    default; ISO texts carry their own ``Z``. The result does not depend on the
+    session time zone.
+    """
+    if zone == "UTC":
+        return F.coalesce(parse_canonical(c), parse_iso_z(c), parse_long_form(c))
+    return F.coalesce(parse_canonical_in(c, zone), parse_iso_z(c), parse_long_form_in(c, zone))
 
 
 def format_utc(c: Column | str) -> Column:

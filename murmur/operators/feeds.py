@@ -217,12 +217,13 @@ def tweet_feed_messages(tweets: DataFrame, subs: DataFrame, limit: int = 20) ->
         F.col("raw_content").alias("comment"), "topic", tid.alias("message_id"))
 
 
-def news_feed_messages(cards: DataFrame, articles: DataFrame, subs: DataFrame) -> DataFrame:
+def news_feed_messages(cards: DataFrame, articles: DataFrame, subs: DataFrame,
+                       zone: str = "UTC") -> DataFrame:
     """Found articles with a valid date as messages, titled text, for
-    subscriptions with news on."""
+    subscriptions with news on; article times are read in ``zone``."""
     from murmur.operators.pages import drop_invalid_dates
 
-    dated = drop_invalid_dates(articles).select(
+    dated = drop_invalid_dates(articles, zone).select(
         F.col("page_url").alias("link"), F.col("fetched_at").alias("article_fetched_at"),
         "event_time", "title")
     linked = (cards.where(F.col("link").isNotNull())

@@ -74,9 +74,10 @@ def resolve_links(cards: DataFrame, articles: DataFrame) -> DataFrame:
         "card_title", "link", "title", "date_text")
 
 
-def drop_invalid_dates(articles: DataFrame) -> DataFrame:
-    """Articles whose date text parses (long form usually), with the parsed time."""
-    return (articles.withColumn("event_time", dates.parse_event_time("date_text"))
+def drop_invalid_dates(articles: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Articles whose date text parses (long form usually), with the parsed time;
+    ``zone`` is the site's clock for dates written without one."""
+    return (articles.withColumn("event_time", dates.parse_event_time("date_text", zone))
             .where(F.col("event_time").isNotNull())
             .select("page_url", "fetched_at", "event_time", "title"))
 

@@ -122,3 +122,18 @@ def test_parsing_ignores_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got[0] == "2024-03-04 09:05:00"
     assert got[1] == dt.date(2024, 3, 4)
+
+
+def test_zoned_parsing(spark):
+    df = spark.createDataFrame([("2024-03-04 09:05:00",), ("Monday 4 March 2024 - 09:05",),
+                                ("2024-03-04T09:05:00Z",), ("2024-02-31 10:00:00",),
+                                ("2024-03-04 09:05:60",), ("Monday 31 February 2024 - 09:05",)],
+                               "s string")
+    got = [r[0] for r in df.select(dates.format_utc(dates.parse_event_time("s", "Africa/Casablanca")))
+           .collect()]
+    # Casablanca is UTC+1 in March 2024; the ISO text keeps its own zone.
+    assert got == ["2024-03-04 08:05:00", "2024-03-04 08:05:00", "2024-03-04 09:05:00",
+                   None, None, None]
+    same = [r[0] for r in df.select(dates.parse_event_time("s", "Etc/UTC")).collect()]
+    utc = [r[0] for r in df.select(dates.parse_event_time("s")).collect()]
+    assert same == utc
