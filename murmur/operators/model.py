@@ -26,7 +26,7 @@ TOKEN_PATTERN = r"[\p{L}\p{N}_]+"
 class ModelParams:
     vocab_size: int = 1 << 18
     min_df: float = 1.0
-    max_iter: int = 30
+    max_iter: int = 20
     reg_param: float = 0.01
 
 

@@ -36,8 +36,16 @@ PRUNE_VALUE_LIMIT = 10_000
 def _touched(rows: DataFrame, col: str) -> list | None:
     """The distinct values of ``col`` in ``rows`` (at most PRUNE_VALUE_LIMIT,
     else None: read every partition)."""
-    values = [r[0] for r in rows.select(col).distinct().limit(PRUNE_VALUE_LIMIT + 1).collect()]
-    return None if len(values) > PRUNE_VALUE_LIMIT else values
+    return _profile(rows, col)[0]
+
+
+def _profile(rows: DataFrame, col: str) -> tuple[list | None, int | None]:
+    """(distinct values of ``col``, row count) from one grouped count; both None
+    when there are more than PRUNE_VALUE_LIMIT values (the count is then unknown)."""
+    groups = rows.groupBy(col).count().limit(PRUNE_VALUE_LIMIT + 1).collect()
+    if len(groups) > PRUNE_VALUE_LIMIT:
+        return None, None
+    return [g[0] for g in groups], sum(g[1] for g in groups)
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -82,10 +90,15 @@ class KeyedTable:
         anti-join is against that small set. Nothing large is shuffled.
         """
         spark = rows.sparkSession
-        earlier = self.earlier_keys(spark, _touched(rows, self.prune), batch_id)
+        values, count = _profile(rows, self.prune)
+        earlier = self.earlier_keys(spark, values, batch_id)
         if earlier is None:
             return rows
-        probe = broadcast_if_small(rows.select(*self.keys), BATCH_KEY_LIMIT)
+        keys = rows.select(*self.keys)
+        if count is not None and count <= BATCH_KEY_LIMIT:
+            probe = F.broadcast(keys)
+        else:
+            probe = broadcast_if_small(keys, BATCH_KEY_LIMIT)
         seen = earlier.join(probe, self.keys, "left_semi")
         return rows.join(seen, self.keys, "left_anti")
 
