@@ -55,6 +55,26 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _read_partitions(spark: SparkSession, path: str, col: str,
+                     values: list | None) -> DataFrame | None:
+    """The partitions ``col=value`` of the table at ``path`` (all when ``values``
+    is None), or None when none exists.
+
+    Only the named partition folders are listed, so the cost of a read follows
+    the partitions a batch touches, not the age of the table.
+    """
+    if values is None:
+        return _read_or_none(spark, path)
+    if not values:
+        return None
+    names = sorted({"__HIVE_DEFAULT_PARTITION__" if v is None else str(v) for v in values})
+    pattern = posixpath.join(path, f"{col}={{{','.join(names)}}}")
+    try:
+        return spark.read.option("basePath", path).parquet(pattern)
+    except AnalysisException:
+        return None
+
+
 def _in_values(col: str, values: list | None) -> F.Column:
     if values is None:
         return F.lit(True)
@@ -73,8 +93,8 @@ class KeyedTable:
         self.keys = list(keys)
         self.prune = prune
 
-    def earlier_keys(self, spark: SparkSession, prune_values: list, batch_id: int):
-        table = _read_or_none(spark, self.path)
+    def earlier_keys(self, spark: SparkSession, prune_values: list | None, batch_id: int):
+        table = _read_partitions(spark, self.path, self.prune, prune_values)
         if table is None:
             return None
         return (table.where(_in_values(self.prune, prune_values) & (F.col(BATCH) < batch_id))
@@ -148,7 +168,7 @@ def upsert(updates: DataFrame, path: str, keys: Sequence[str], partition: str,
     values = _touched(updates, partition)
     if values == []:
         return
-    current = _read_or_none(spark, path)
+    current = _read_partitions(spark, path, partition, values)
     merged = updates
     if current is not None:
         old = current.where(_in_values(partition, values)).alias("old")
