@@ -154,6 +154,11 @@ class BatchLog:
     def read(self, spark: SparkSession) -> DataFrame | None:
         return _read_or_none(spark, self.path)
 
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """What one batch wrote (None when it wrote no rows), listing only its
+        own folder."""
+        return _read_or_none(spark, posixpath.join(self.path, f"{BATCH}={batch_id}"))
+
 
 def upsert(updates: DataFrame, path: str, keys: Sequence[str], partition: str,
            batch_id: int) -> None:

@@ -109,10 +109,11 @@ def start_fresh_comments(polls: DataFrame, subs: DataFrame, root: str, checkpoin
             messages.write(out, batch_id)
             # Each batch's messages also go out as JSON lines, one folder per
             # batch so that a replay rewrites the same folder.
-            written = messages.read(batch.sparkSession).where(F.col("batch_id") == batch_id)
-            sinks.write_json_lines(feeds.with_json_value(written.drop("batch_id")),
-                                   posixpath.join(published, f"batch={batch_id}"),
-                                   mode="overwrite")
+            written = messages.read_batch(batch.sparkSession, batch_id)
+            if written is not None:
+                sinks.write_json_lines(feeds.with_json_value(written),
+                                       posixpath.join(published, f"batch={batch_id}"),
+                                       mode="overwrite")
         finally:
             new.unpersist()
 

@@ -42,3 +42,11 @@ def test_upsert_and_batch_log(spark):
     log.write(spark.createDataFrame([("a", 2)], "w string, n bigint"), 1)
     log.write(spark.createDataFrame([("a", 2)], "w string, n bigint"), 1)
     assert sum(r["n"] for r in log.read(spark).collect()) == 3
+
+
+def test_batch_log_empty_batch(spark):
+    log = BatchLog(os.path.join(tempfile.mkdtemp(prefix="murmur-log-"), "m"))
+    log.write(spark.createDataFrame([], "w string"), 0)
+    assert log.read_batch(spark, 0) is None
+    log.write(spark.createDataFrame([("a",)], "w string"), 1)
+    assert log.read_batch(spark, 1).count() == 1
