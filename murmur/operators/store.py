@@ -103,3 +103,22 @@ def merge_by_key(current: DataFrame | None, incoming: DataFrame, keys: list[str]
 def store_merge_rows(store: DataFrame) -> DataFrame:
     """The merge input: stored rows that carry a message id."""
     return store.where(F.col("message_id").isNotNull())
+
+
+MERGE_BUCKETS = 64
+
+
+def merge_into(incoming: DataFrame, path: str, batch_id: int = 0) -> None:
+    """Upsert ``incoming`` store rows into the merged table at ``path``.
+
+    Rows reduce to the last one per (topic, message_id) in (written_at,
+    doc_id) order, then replace the stored row of their key. The table is
+    partitioned by a hash bucket of the key, so a batch rewrites only the
+    buckets it touches; applying the same rows again leaves it unchanged.
+    """
+    from murmur.sources.sinks import upsert
+
+    latest = last_per_key(store_merge_rows(incoming), MERGE_KEY, ["written_at", "doc_id"],
+                          MERGE_VALUES)
+    bucket = F.pmod(F.xxhash64(*MERGE_KEY), F.lit(MERGE_BUCKETS))
+    upsert(latest.withColumn("key_bucket", bucket), path, MERGE_KEY, "key_bucket", batch_id)

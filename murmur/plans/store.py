@@ -6,6 +6,8 @@ Each job takes ``(spark, base_dir)`` and reads ``comment_store`` (and
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,13 +56,12 @@ def publish_messages(spark: SparkSession, base_dir: str, out_dir: str | None = N
 def store_merge(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
     """Upsert stored comments into a table keyed by (topic, message_id).
 
-    The table starts empty; rows apply in ``written_at`` then ``doc_id``
-    order, so the last applied row of a key is the one kept.
+    Rows apply in ``written_at`` then ``doc_id`` order, so the last applied
+    row of a key is the one kept. With ``table_dir`` naming an existing merged
+    table, the store's rows are merged into it.
     """
-    path = table_dir or run_dir(spark, "merged_comments")
-    merged = ops.merge_by_key(None, ops.store_merge_rows(_store(spark, base_dir)),
-                              ops.MERGE_KEY, ["written_at", "doc_id"], ops.MERGE_VALUES)
-    sinks.write_table(merged, path)
+    path = table_dir or posixpath.join(run_dir(spark, "merged_comments"), "table")
+    ops.merge_into(_store(spark, base_dir), path)
     return spark.read.parquet(path).select(*ops.MERGE_KEY, *ops.MERGE_VALUES)
 
 

@@ -7,7 +7,12 @@ produces and leaves every other partition untouched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import posixpath
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -44,3 +49,89 @@ def publish_to_kafka(df: DataFrame, servers: str, topic: str, value: str = "valu
         cols.append(df[key].cast("binary").alias("key"))
     (df.select(*cols).write.format("kafka")
        .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
+
+
+# ----------------------------------------------------------------- keyed partitions
+
+# Most partition values a batch may touch and still be pruned by value.
+PRUNE_VALUE_LIMIT = 10_000
+
+
+def touched_partitions(rows: DataFrame, col: str) -> list | None:
+    """The distinct values of ``col`` in ``rows`` (at most PRUNE_VALUE_LIMIT,
+    else None: read every partition)."""
+    return profile_partitions(rows, col)[0]
+
+
+def profile_partitions(rows: DataFrame, col: str) -> tuple[list | None, int | None]:
+    """(distinct values of ``col``, row count) from one grouped count; both None
+    when there are more than PRUNE_VALUE_LIMIT values (the count is then unknown)."""
+    groups = rows.groupBy(col).count().limit(PRUNE_VALUE_LIMIT + 1).collect()
+    if len(groups) > PRUNE_VALUE_LIMIT:
+        return None, None
+    return [g[0] for g in groups], sum(g[1] for g in groups)
+
+
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.option("basePath", path).parquet(path)
+    except AnalysisException:
+        return None
+
+
+def read_partitions(spark: SparkSession, path: str, col: str,
+                     values: list | None) -> DataFrame | None:
+    """The partitions ``col=value`` of the table at ``path`` (all when ``values``
+    is None), or None when none exists.
+
+    Only the named partition folders are listed, so the cost of a read follows
+    the partitions a batch touches, not the age of the table.
+    """
+    if values is None:
+        return read_or_none(spark, path)
+    if not values:
+        return None
+    names = sorted({"__HIVE_DEFAULT_PARTITION__" if v is None else str(v) for v in values})
+    pattern = posixpath.join(path, f"{col}={{{','.join(names)}}}")
+    try:
+        return spark.read.option("basePath", path).parquet(pattern)
+    except AnalysisException:
+        return None
+
+
+def in_values(col: str, values: list | None) -> F.Column:
+    if values is None:
+        return F.lit(True)
+    present = [v for v in values if v is not None]
+    cond = F.col(col).isin(*present) if present else F.lit(False)
+    if len(present) < len(values):
+        cond = cond | F.col(col).isNull()
+    return cond
+
+
+def upsert(updates: DataFrame, path: str, keys: Sequence[str], partition: str,
+           batch_id: int) -> None:
+    """Replace rows of ``path`` by key with ``updates`` (keys compared null-safely).
+
+    Only the ``partition`` values present in ``updates`` are read and
+    rewritten. The merged partitions are staged first, because Spark cannot
+    overwrite a path that the same job reads.
+    """
+    spark = updates.sparkSession
+    keys = list(keys)
+    values = touched_partitions(updates, partition)
+    if values == []:
+        return
+    current = read_partitions(spark, path, partition, values)
+    merged = updates
+    if current is not None:
+        old = current.where(in_values(partition, values)).alias("old")
+        new_keys = updates.select(*[F.col(k).alias("_u_" + k) for k in keys])
+        cond = [F.col("old." + k).eqNullSafe(new_keys["_u_" + k]) for k in keys]
+        kept = old.join(new_keys, cond, "left_anti").select(*updates.columns)
+        merged = kept.unionByName(updates)
+    staging = posixpath.join(posixpath.dirname(path.rstrip("/")),
+                             "_staging_" + posixpath.basename(path.rstrip("/")))
+    merged.write.mode("overwrite").parquet(staging)
+    (spark.read.parquet(staging).hint("rebalance", partition).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))

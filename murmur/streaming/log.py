@@ -26,7 +26,8 @@ from murmur.operators import messages as msg
 from murmur.operators import report
 from murmur.plans.messages import ENRICHED_COLUMNS, enrich_records
 from murmur.sources.tables import spread
-from murmur.streaming.tables import bind_checkpoint, BatchLog, KeyedTable, upsert
+from murmur.sources.sinks import upsert
+from murmur.streaming.tables import BatchLog, KeyedTable, bind_checkpoint
 
 KEY = ["log_partition", "log_offset"]
 

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from murmur.functions import dates
 from murmur.operators import store as store_ops
-from murmur.streaming.tables import bind_checkpoint, upsert
+from murmur.sources.sinks import upsert
+from murmur.streaming.tables import bind_checkpoint
 
 REPORT_KEY = ["window_start", "source", "topic", "sentiment"]
 REPORT_COLUMNS = ["window_start", "window_end", "source", "topic", "sentiment", "count"]

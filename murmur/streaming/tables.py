@@ -9,7 +9,7 @@ here is keyed by the batch id and replaces exactly what that batch wrote:
   value that copies of a record share (its event date, say), so the check
   reads only the key columns of the few partitions a batch touches, probing
   them with the batch's broadcast keys.
-* :func:`upsert` replaces rows by key inside the date partitions an update
+* :func:`murmur.sources.sinks.upsert` replaces rows by key inside the partitions an update
   touches; applying the same update twice gives the same table.
 * :class:`BatchLog` keeps one partition per batch (for additive increments);
   readers combine the partitions.
@@ -25,64 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.operators.joins import broadcast_if_small
+from murmur.sources.sinks import in_values, profile_partitions, read_or_none, read_partitions
 
 BATCH = "batch_id"
 # Largest micro-batch (rows) whose keys are broadcast to find repeats.
 BATCH_KEY_LIMIT = 5_000_000
-# Most partition values a batch may touch and still be pruned by value.
-PRUNE_VALUE_LIMIT = 10_000
-
-
-def _touched(rows: DataFrame, col: str) -> list | None:
-    """The distinct values of ``col`` in ``rows`` (at most PRUNE_VALUE_LIMIT,
-    else None: read every partition)."""
-    return _profile(rows, col)[0]
-
-
-def _profile(rows: DataFrame, col: str) -> tuple[list | None, int | None]:
-    """(distinct values of ``col``, row count) from one grouped count; both None
-    when there are more than PRUNE_VALUE_LIMIT values (the count is then unknown)."""
-    groups = rows.groupBy(col).count().limit(PRUNE_VALUE_LIMIT + 1).collect()
-    if len(groups) > PRUNE_VALUE_LIMIT:
-        return None, None
-    return [g[0] for g in groups], sum(g[1] for g in groups)
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.option("basePath", path).parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _read_partitions(spark: SparkSession, path: str, col: str,
-                     values: list | None) -> DataFrame | None:
-    """The partitions ``col=value`` of the table at ``path`` (all when ``values``
-    is None), or None when none exists.
-
-    Only the named partition folders are listed, so the cost of a read follows
-    the partitions a batch touches, not the age of the table.
-    """
-    if values is None:
-        return _read_or_none(spark, path)
-    if not values:
-        return None
-    names = sorted({"__HIVE_DEFAULT_PARTITION__" if v is None else str(v) for v in values})
-    pattern = posixpath.join(path, f"{col}={{{','.join(names)}}}")
-    try:
-        return spark.read.option("basePath", path).parquet(pattern)
-    except AnalysisException:
-        return None
-
-
-def _in_values(col: str, values: list | None) -> F.Column:
-    if values is None:
-        return F.lit(True)
-    present = [v for v in values if v is not None]
-    cond = F.col(col).isin(*present) if present else F.lit(False)
-    if len(present) < len(values):
-        cond = cond | F.col(col).isNull()
-    return cond
 
 
 class KeyedTable:
@@ -94,10 +41,10 @@ class KeyedTable:
         self.prune = prune
 
     def earlier_keys(self, spark: SparkSession, prune_values: list | None, batch_id: int):
-        table = _read_partitions(spark, self.path, self.prune, prune_values)
+        table = read_partitions(spark, self.path, self.prune, prune_values)
         if table is None:
             return None
-        return (table.where(_in_values(self.prune, prune_values) & (F.col(BATCH) < batch_id))
+        return (table.where(in_values(self.prune, prune_values) & (F.col(BATCH) < batch_id))
                 .select(*self.keys))
 
     def new_rows(self, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -110,7 +57,7 @@ class KeyedTable:
         anti-join is against that small set. Nothing large is shuffled.
         """
         spark = rows.sparkSession
-        values, count = _profile(rows, self.prune)
+        values, count = profile_partitions(rows, self.prune)
         earlier = self.earlier_keys(spark, values, batch_id)
         if earlier is None:
             return rows
@@ -136,7 +83,7 @@ class KeyedTable:
         return fresh
 
     def read(self, spark: SparkSession) -> DataFrame | None:
-        table = _read_or_none(spark, self.path)
+        table = read_or_none(spark, self.path)
         return None if table is None else table.drop(BATCH)
 
 
@@ -152,40 +99,12 @@ class BatchLog:
          .partitionBy(BATCH).parquet(self.path))
 
     def read(self, spark: SparkSession) -> DataFrame | None:
-        return _read_or_none(spark, self.path)
+        return read_or_none(spark, self.path)
 
     def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         """What one batch wrote (None when it wrote no rows), listing only its
         own folder."""
-        return _read_or_none(spark, posixpath.join(self.path, f"{BATCH}={batch_id}"))
-
-
-def upsert(updates: DataFrame, path: str, keys: Sequence[str], partition: str,
-           batch_id: int) -> None:
-    """Replace rows of ``path`` by key with ``updates`` (keys compared null-safely).
-
-    Only the ``partition`` values present in ``updates`` are read and
-    rewritten. The merged partitions are staged first, because Spark cannot
-    overwrite a path that the same job reads.
-    """
-    spark = updates.sparkSession
-    keys = list(keys)
-    values = _touched(updates, partition)
-    if values == []:
-        return
-    current = _read_partitions(spark, path, partition, values)
-    merged = updates
-    if current is not None:
-        old = current.where(_in_values(partition, values)).alias("old")
-        new_keys = updates.select(*[F.col(k).alias("_u_" + k) for k in keys])
-        cond = [F.col("old." + k).eqNullSafe(new_keys["_u_" + k]) for k in keys]
-        kept = old.join(new_keys, cond, "left_anti").select(*updates.columns)
-        merged = kept.unionByName(updates)
-    staging = posixpath.join(posixpath.dirname(path.rstrip("/")),
-                             "_staging_" + posixpath.basename(path.rstrip("/")))
-    merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).hint("rebalance", partition).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
+        return read_or_none(spark, posixpath.join(self.path, f"{BATCH}={batch_id}"))
 
 
 def bind_checkpoint(spark: SparkSession, root: str, checkpoint: str) -> None:

@@ -44,3 +44,24 @@ REPORT_CASES = [
                          ids=[j.__name__ for j, _ in STORE_CASES + REPORT_CASES])
 def test_job_matches_sql(spark, sf_dir, con, job, query):
     assert_same(job(spark, sf_dir), con, query)
+
+
+def test_merge_in_batches_equals_one_merge(spark, sf_dir, con):
+    import os
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from murmur.operators.store import MERGE_KEY, MERGE_VALUES, merge_into
+    from murmur.sources.tables import read_table
+
+    rows = read_table(spark, sf_dir, "comment_store")
+    cut = rows.agg(F.expr("percentile_approx(unix_micros(written_at), 0.5)")).first()[0]
+    early = rows.where(F.expr(f"unix_micros(written_at) <= {cut}"))
+    late = rows.where(F.expr(f"unix_micros(written_at) > {cut}"))
+    path = os.path.join(tempfile.mkdtemp(prefix="murmur-merge-"), "t")
+    merge_into(early, path, 0)
+    merge_into(late, path, 1)
+    merge_into(late, path, 2)
+    merged = spark.read.parquet(path).select(*MERGE_KEY, *MERGE_VALUES)
+    assert_same(merged, con, store.MERGED_STORE_SQL)

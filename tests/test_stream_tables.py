@@ -5,7 +5,8 @@ import datetime as dt
 import os
 import tempfile
 
-from murmur.streaming.tables import BatchLog, KeyedTable, upsert
+from murmur.sources.sinks import upsert
+from murmur.streaming.tables import BatchLog, KeyedTable
 
 D1, D2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
 
