@@ -112,3 +112,24 @@ def test_page_operators(spark):
     counts = comments.select(pages.reactions_count(comments["reactions"])).collect()
     assert sorted(r[0] for r in counts if r[0] is not None) == [12, 12]
     parsed.unpersist()
+
+
+def test_arbitrary_markup_never_fails():
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # Made-up fragments of broken markup, shuffled together.
+    pieces = st.sampled_from(["<p>", "</p>", "<div class=\"article-content\">", "</div>", "<b>",
+                              "<script>", "</script>", "<!--", "-->", "<li class=\"comment even "
+                              "thread-even depth-1 not-reply\">", "&amp;", "&#x1F600;", "<", ">",
+                              "<a href=\"x\">", "text", "é", "</ul>", "<br/>", "<![CDATA[", "\x00"])
+
+    @settings(max_examples=200, deadline=None)
+    @given(st.lists(pieces, max_size=40))
+    def check(parts):
+        html = "".join(parts)
+        for is_search in (True, False):
+            page = parser.parse_page(html, is_search)
+            assert isinstance(page["cards"], list) and isinstance(page["comments"], list)
+
+    check()
