@@ -108,7 +108,7 @@ def store_merge_rows(store: DataFrame) -> DataFrame:
 MERGE_BUCKETS = 64
 
 
-def merge_into(incoming: DataFrame, path: str, batch_id: int = 0) -> None:
+def merge_into(incoming: DataFrame, path: str) -> None:
     """Upsert ``incoming`` store rows into the merged table at ``path``.
 
     Rows reduce to the last one per (topic, message_id) in (written_at,
@@ -121,4 +121,4 @@ def merge_into(incoming: DataFrame, path: str, batch_id: int = 0) -> None:
     latest = last_per_key(store_merge_rows(incoming), MERGE_KEY, ["written_at", "doc_id"],
                           MERGE_VALUES)
     bucket = F.pmod(F.xxhash64(*MERGE_KEY), F.lit(MERGE_BUCKETS))
-    upsert(latest.withColumn("key_bucket", bucket), path, MERGE_KEY, "key_bucket", batch_id)
+    upsert(latest.withColumn("key_bucket", bucket), path, MERGE_KEY, "key_bucket")

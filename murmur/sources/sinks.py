@@ -109,8 +109,7 @@ def in_values(col: str, values: list | None) -> F.Column:
     return cond
 
 
-def upsert(updates: DataFrame, path: str, keys: Sequence[str], partition: str,
-           batch_id: int) -> None:
+def upsert(updates: DataFrame, path: str, keys: Sequence[str], partition: str) -> None:
     """Replace rows of ``path`` by key with ``updates`` (keys compared null-safely).
 
     Only the ``partition`` values present in ``updates`` are read and
@@ -123,13 +122,15 @@ def upsert(updates: DataFrame, path: str, keys: Sequence[str], partition: str,
     if values == []:
         return
     current = read_partitions(spark, path, partition, values)
-    merged = updates
-    if current is not None:
-        old = current.where(in_values(partition, values)).alias("old")
-        new_keys = updates.select(*[F.col(k).alias("_u_" + k) for k in keys])
-        cond = [F.col("old." + k).eqNullSafe(new_keys["_u_" + k]) for k in keys]
-        kept = old.join(new_keys, cond, "left_anti").select(*updates.columns)
-        merged = kept.unionByName(updates)
+    if current is None:
+        # Nothing stored in these partitions: write the updates as they are.
+        overwrite_partitions(updates, path, [partition])
+        return
+    old = current.where(in_values(partition, values)).alias("old")
+    new_keys = updates.select(*[F.col(k).alias("_u_" + k) for k in keys])
+    cond = [F.col("old." + k).eqNullSafe(new_keys["_u_" + k]) for k in keys]
+    kept = old.join(new_keys, cond, "left_anti").select(*updates.columns)
+    merged = kept.unionByName(updates)
     staging = posixpath.join(posixpath.dirname(path.rstrip("/")),
                              "_staging_" + posixpath.basename(path.rstrip("/")))
     merged.write.mode("overwrite").parquet(staging)

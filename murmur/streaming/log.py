@@ -209,7 +209,7 @@ def start_positive_share(log: DataFrame, lexicon: DataFrame, root: str, checkpoi
             "window_date", dates.utc_date("window_start"))
         counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            upsert(counts, path, ["window_start", "source"], "window_date", batch_id)
+            upsert(counts, path, ["window_start", "source"], "window_date")
         finally:
             counts.unpersist()
 

@@ -38,7 +38,7 @@ def start_report(store_stream: DataFrame, root: str, checkpoint: str, delay: str
         counts = counts.withColumn("window_date", dates.utc_date("window_start"))
         counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            upsert(counts, path, REPORT_KEY, "window_date", batch_id)
+            upsert(counts, path, REPORT_KEY, "window_date")
         finally:
             counts.unpersist()
 

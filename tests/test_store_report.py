@@ -60,8 +60,8 @@ def test_merge_in_batches_equals_one_merge(spark, sf_dir, con):
     early = rows.where(F.expr(f"unix_micros(written_at) <= {cut}"))
     late = rows.where(F.expr(f"unix_micros(written_at) > {cut}"))
     path = os.path.join(tempfile.mkdtemp(prefix="murmur-merge-"), "t")
-    merge_into(early, path, 0)
-    merge_into(late, path, 1)
-    merge_into(late, path, 2)
+    merge_into(early, path)
+    merge_into(late, path)
+    merge_into(late, path)
     merged = spark.read.parquet(path).select(*MERGE_KEY, *MERGE_VALUES)
     assert_same(merged, con, store.MERGED_STORE_SQL)

@@ -30,11 +30,11 @@ def test_upsert_and_batch_log(spark):
     path = os.path.join(root, "counts")
     schema = "w string, s string, n bigint, d date"
     upsert(spark.createDataFrame([("h1", "x", 1, D1), ("h1", None, 2, D1)], schema), path,
-           ["w", "s"], "d", 0)
+           ["w", "s"], "d")
     upsert(spark.createDataFrame([("h1", None, 5, D1), ("h2", "x", 1, D2)], schema), path,
-           ["w", "s"], "d", 1)
+           ["w", "s"], "d")
     upsert(spark.createDataFrame([("h1", None, 5, D1), ("h2", "x", 1, D2)], schema), path,
-           ["w", "s"], "d", 1)
+           ["w", "s"], "d")
     got = sorted(((r["w"], r["s"] or "", r["n"]) for r in spark.read.parquet(path).collect()))
     assert got == [("h1", "", 5), ("h1", "x", 1), ("h2", "x", 1)]
 
