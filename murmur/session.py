@@ -21,15 +21,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     context's checkpoint folder so that later jobs reuse it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root.rstrip("/")
+    try:
+        context = spark.sparkContext
+    except Exception:  # sessions without a context (Spark Connect) need the setting
+        raise RuntimeError("spark.checkpoint.dir is not set") from None
+    root = context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set: jobs that write tables or checkpoints "
                 "need a shared folder visible to every executor")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="murmur-checkpoints-"))
-        root = spark.sparkContext.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="murmur-checkpoints-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
