@@ -125,6 +125,11 @@ def start_distinct_records(log: DataFrame, root: str, checkpoint: str,
 
 def read_distinct_records(spark: SparkSession, root: str) -> DataFrame:
     table = KeyedTable(posixpath.join(root, "records"), KEY, "log_date").read(spark)
+    if table is None:
+        return spark.createDataFrame([], "log_partition int, log_offset bigint, "
+                                     "log_time timestamp, source string, date string, "
+                                     "item_id string, comment string, topic string, "
+                                     "message_id string")
     return table.select(*msg.DECODED_COLUMNS)
 
 
@@ -269,9 +274,9 @@ def start_model_scoring(log: DataFrame, model_path: str, root: str, checkpoint:
 
     The model is loaded once, before the stream starts; every script is kept.
     """
-    bind_checkpoint(log.sparkSession, root, checkpoint)
     from murmur.operators import model as model_ops
 
+    bind_checkpoint(log.sparkSession, root, checkpoint)
     fitted = model_ops.load(model_path)
     table = KeyedTable(posixpath.join(root, "scores"), KEY, "log_date")
 
@@ -290,4 +295,7 @@ def start_model_scoring(log: DataFrame, model_path: str, root: str, checkpoint:
 
 def read_model_scores(spark: SparkSession, root: str) -> DataFrame:
     t = KeyedTable(posixpath.join(root, "scores"), KEY, "log_date").read(spark)
+    if t is None:
+        return spark.createDataFrame([], "log_partition int, log_offset bigint, comment string, "
+                                     "prediction string")
     return t.select("log_partition", "log_offset", "comment", "prediction")
