@@ -26,7 +26,7 @@ from murmur.operators import messages as msg
 from murmur.operators import report
 from murmur.plans.messages import ENRICHED_COLUMNS, enrich_records
 from murmur.sources.tables import spread
-from murmur.sources.sinks import upsert
+from murmur.sources.sinks import read_or_none, upsert
 from murmur.streaming.tables import BatchLog, KeyedTable, bind_checkpoint
 
 KEY = ["log_partition", "log_offset"]
@@ -227,7 +227,12 @@ def start_positive_share(log: DataFrame, lexicon: DataFrame, root: str, checkpoi
 
 
 def read_positive_share(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(posixpath.join(root, "shares")).select(*SHARE_COLUMNS)
+    table = read_or_none(spark, posixpath.join(root, "shares"))
+    if table is None:
+        return spark.createDataFrame([], "window_start timestamp, source string, positive bigint, "
+                                     "neutral bigint, negative bigint, total bigint, "
+                                     "positive_percentage double")
+    return table.select(*SHARE_COLUMNS)
 
 
 # ----------------------------------------------------------------- word counts

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from murmur.functions import dates
 from murmur.operators import store as store_ops
-from murmur.sources.sinks import upsert
+from murmur.sources.sinks import read_or_none, upsert
 from murmur.streaming.tables import bind_checkpoint
 
 REPORT_KEY = ["window_start", "source", "topic", "sentiment"]
@@ -50,4 +50,9 @@ def start_report(store_stream: DataFrame, root: str, checkpoint: str, delay: str
 
 
 def read_report(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(posixpath.join(root, "counts")).select(*REPORT_COLUMNS)
+    table = read_or_none(spark, posixpath.join(root, "counts"))
+    if table is None:
+        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, "
+                                     "source string, topic string, sentiment string, "
+                                     "count bigint")
+    return table.select(*REPORT_COLUMNS)
