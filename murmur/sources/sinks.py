@@ -122,15 +122,15 @@ def upsert(updates: DataFrame, path: str, keys: Sequence[str], partition: str) -
     if values == []:
         return
     current = read_partitions(spark, path, partition, values)
-    if current is None:
-        # Nothing stored in these partitions: write the updates as they are.
-        overwrite_partitions(updates, path, [partition])
-        return
-    old = current.where(in_values(partition, values)).alias("old")
-    new_keys = updates.select(*[F.col(k).alias("_u_" + k) for k in keys])
-    cond = [F.col("old." + k).eqNullSafe(new_keys["_u_" + k]) for k in keys]
-    kept = old.join(new_keys, cond, "left_anti").select(*updates.columns)
-    merged = kept.unionByName(updates)
+    merged = updates
+    if current is not None:
+        old = current.where(in_values(partition, values)).alias("old")
+        new_keys = updates.select(*[F.col(k).alias("_u_" + k) for k in keys])
+        cond = [F.col("old." + k).eqNullSafe(new_keys["_u_" + k]) for k in keys]
+        kept = old.join(new_keys, cond, "left_anti").select(*updates.columns)
+        merged = kept.unionByName(updates)
+    # Staged even when nothing is stored yet: inside a micro-batch adaptive
+    # execution is off, and the staged copy is read back as a plain table.
     staging = posixpath.join(posixpath.dirname(path.rstrip("/")),
                              "_staging_" + posixpath.basename(path.rstrip("/")))
     merged.write.mode("overwrite").parquet(staging)
