@@ -11,6 +11,9 @@ Layout:
 * ``operators``  DataFrame -> DataFrame building blocks
 * ``plans``      end-to-end jobs that read tables by path and return or write results
 * ``streaming``  Structured Streaming jobs with checkpoints and idempotent sinks
+
+``python -m murmur --list`` lists every job; ``python -m murmur JOB BASE_DIR``
+runs one.
 """
 
 __version__ = "0.1.0"
