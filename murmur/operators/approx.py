@@ -98,4 +98,5 @@ def heavy_hitters(df: DataFrame, share: float = 0.01, comment: str = "comment")
     floor = share * total - total / (k + 1)
     return (summed.where(F.col("item").isNotNull() & (F.col("count") > 0)
                          & (F.col("count") >= F.lit(floor)))
-            .select(F.col("item").alias("word"), F.col("count").cast("double").alias("count_estimate")))
+            .select(F.col("item").alias("word"),
+                    F.col("count").cast("double").alias("count_estimate")))

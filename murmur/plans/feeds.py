@@ -239,7 +239,8 @@ QUALIFY row_number() OVER (PARTITION BY search_query, fetched_at ORDER BY positi
 SUBSCRIPTION_FEEDS_SQL = """
 WITH s AS (SELECT * FROM subscriptions WHERE keyword IS NOT NULL AND keyword <> ''
            AND video_id IS NOT NULL AND video_id <> '')
-SELECT subscription_id, 'videos' AS feed, video_id AS match_key, keyword AS topic FROM s WHERE videos
+SELECT subscription_id, 'videos' AS feed, video_id AS match_key, keyword AS topic
+FROM s WHERE videos
 UNION ALL SELECT subscription_id, 'tweets', keyword, keyword FROM s WHERE tweets
 UNION ALL SELECT subscription_id, 'news', keyword, keyword FROM s WHERE news
 """
@@ -281,7 +282,8 @@ s AS (SELECT c.post_url, c.fetched_at, c.position, sum(l.score) AS score_sum
       GROUP BY c.post_url, c.fetched_at, c.position),
 lab AS (SELECT c.*, CASE WHEN c.text IS NULL THEN NULL
                          WHEN coalesce(s.score_sum, 0) > 0 THEN 'POSITIVE'
-                         WHEN coalesce(s.score_sum, 0) = 0 THEN 'NEUTRAL' ELSE 'NEGATIVE' END AS label
+                         WHEN coalesce(s.score_sum, 0) = 0 THEN 'NEUTRAL'
+                         ELSE 'NEGATIVE' END AS label
         FROM c LEFT JOIN s USING (post_url, fetched_at, position))
 SELECT post_url, fetched_at, any_value(post_id) AS post_id, CAST(count(*) AS BIGINT) AS comments,
        CAST(count(*) FILTER (WHERE label = 'POSITIVE') AS BIGINT) AS positive,

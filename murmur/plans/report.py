@@ -166,9 +166,10 @@ _WS = r"[\t-\r\x{1c}-\x{1f}\x{85}\p{Z}]"
 
 WORD_FREQUENCIES_SQL = f"""
 SELECT w AS word, CAST(count(*) AS BIGINT) AS count
-FROM (SELECT unnest(regexp_extract_all(lower(regexp_replace(regexp_replace(comment, '{_WS}', ' ', 'g'),
-                                                            '[^\\p{{L}}\\p{{N}}_ ]', '', 'g')),
-                                       '[^ ]+')) AS w FROM {_SCAN})
+FROM (SELECT unnest(regexp_extract_all(
+               lower(regexp_replace(regexp_replace(comment, '{_WS}', ' ', 'g'),
+                                    '[^\\p{{L}}\\p{{N}}_ ]', '', 'g')),
+               '[^ ]+')) AS w FROM {_SCAN})
 GROUP BY w
 """
 

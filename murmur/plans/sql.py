@@ -35,12 +35,15 @@ def parse_time(expr: str) -> str:
     """A date text in an accepted format as a UTC timestamp, else NULL."""
     weekdays = "|".join(WEEKDAYS)
     months = "|".join(MONTHS)
+    canonical = "\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}"
+    iso = "\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?Z"
+    long_form = f"({weekdays}) \\d{{1,2}} ({months}) \\d{{4}} - \\d{{2}}:\\d{{2}}"
     return (
-        f"(CASE WHEN regexp_full_match({expr}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
+        f"(CASE WHEN regexp_full_match({expr}, '{canonical}') "
         f"THEN try_strptime({expr}, '%Y-%m-%d %H:%M:%S') "
-        f"WHEN regexp_full_match({expr}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?Z') "
+        f"WHEN regexp_full_match({expr}, '{iso}') "
         f"THEN try_strptime({expr}, ['%Y-%m-%dT%H:%M:%SZ', '%Y-%m-%dT%H:%M:%S.%fZ']) "
-        f"WHEN regexp_full_match({expr}, '({weekdays}) \\d{{1,2}} ({months}) \\d{{4}} - \\d{{2}}:\\d{{2}}') "
+        f"WHEN regexp_full_match({expr}, '{long_form}') "
         f"THEN try_strptime(regexp_replace({expr}, '^[A-Za-z]+ ', ''), '%d %B %Y - %H:%M') END)"
     )
 

@@ -96,7 +96,8 @@ def rescore_store(spark: SparkSession, base_dir: str, out_dir: str | None = None
     store as a new table version and return where labels changed."""
     store = _store(spark, base_dir).withColumnRenamed("sentiment", "stored_sentiment")
     scored = sentiment.score_text(store, read_table(spark, base_dir, "lexicon"), key="doc_id")
-    sinks.write_table(scored.select(*ops.STORE_COLUMNS), out_dir or run_dir(spark, "rescored_store"))
+    sinks.write_table(scored.select(*ops.STORE_COLUMNS),
+                      out_dir or run_dir(spark, "rescored_store"))
     return scored.select(
         "doc_id", "stored_sentiment", F.col("sentiment").alias("new_sentiment"),
         (~F.col("stored_sentiment").eqNullSafe(F.col("sentiment"))).alias("changed"))
