@@ -48,6 +48,9 @@ CASES = [
     (feeds.tweet_feed_ingest, feeds.TWEET_FEED_INGEST_SQL),
     (feeds.post_feed_ingest, feeds.POST_FEED_INGEST_SQL),
     (feeds.post_comment_sentiment, feeds.POST_COMMENT_SENTIMENT_SQL),
+    (report.sentiment_by_item, report.SENTIMENT_BY_ITEM_SQL),
+    (report.topic_trend, report.TOPIC_TREND_SQL),
+    (store.label_agreement, store.LABEL_AGREEMENT_SQL),
 ]
 
 
