@@ -112,3 +112,12 @@ def test_heavy_hitters_on_skewed_partitions(spark):
         if c < 0.005 * total:
             assert w not in got
     assert "hot" in got and "thin" in got
+
+
+def test_empty_inputs(spark):
+    empty = spark.createDataFrame([], "topic string, source string, item_id string, "
+                                      "message_id string, comment string")
+    row = approx.approx_summary(empty, {"topics": "topic", "sources": "source"}).first()
+    assert (row["comments"], row["topics"], row["sources"]) == (0, 0.0, 0.0)
+    assert approx.approx_distinct_per_group(empty, "topic", "item_id").count() == 0
+    assert approx.heavy_hitters(empty, 0.01).count() == 0
