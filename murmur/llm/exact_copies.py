@@ -43,7 +43,8 @@ def mark_copies(docs: DataFrame, digit: int = 64) -> DataFrame:
         groups = split.groupBy("branch", "digit").agg(F.count("*").alias("size"), F.max(doc_id).alias("keep"))
         # Written once, so that every reader sees the same branch numbers.
         groups = written(groups.where("size > 1").withColumn("next", F.monotonically_increasing_id()), folder, f"groups-{level}")
-        found = split.join(groups, ["branch", "digit"], "left")
+        # No bound on the groups is known, so they are never broadcast.
+        found = split.join(groups.hint("merge"), ["branch", "digit"], "left")
         ended = F.char_length("digit") < digit
         alone.append(found.where("size is null"))
         shared.append(found.where(F.col("size").isNotNull() & ended).withColumn("level", F.lit(level)))
