@@ -106,7 +106,7 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share
     keyed = docs.select(F.struct("*").alias("doc"), F.xxhash64(F.col("doc_id").cast("string"), "text").alias("key"), F.col("doc_id").alias("own"))
     nth = F.row_number().over(Window.partitionBy("key", "own").orderBy(F.lit(0)))
     # A repeated row stands for all its repeats: their words were added up.
-    rows = keyed.join(taken, (F.col("key") == F.col("digest")) & F.col("own").eqNullSafe(F.col("id")))
+    rows = keyed.join(taken.hint("merge"), (F.col("key") == F.col("digest")) & F.col("own").eqNullSafe(F.col("id")))
     rows = rows.withColumn("nth", nth).where("nth = 1")
     copies = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")))
     rows = rows.select("doc", "size", "taken", F.explode(copies).alias("copy"))

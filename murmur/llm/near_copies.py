@@ -84,7 +84,7 @@ def close_pairs(values: DataFrame, bits: int, folder: str, crowded: int = CROWDE
     keyed = values.select(F.col("fingerprint").alias("a"), F.explode(masks).alias("m"))
     keyed = keyed.select("a", F.col("m.choice").alias("choice"), F.col("a").bitwiseAND(F.col("m.bits")).alias("block"))
     sizes = keyed.groupBy("choice", "block").agg(F.count("*").alias("size")).where("size > 1")
-    members = written(keyed.join(sizes, ["choice", "block"]), folder, "blocks")
+    members = written(keyed.join(sizes.hint("merge"), ["choice", "block"]), folder, "blocks")
     few = members.where(F.col("size") <= crowded)
     pairs = few.join(few.withColumnRenamed("a", "b"), ["choice", "block"]).where("a > b")
     pairs = pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= bits).select("a", "b").distinct()
@@ -118,7 +118,7 @@ def link_copies(marked: DataFrame, bits: int = 2, folder: str | None = None) ->
     folder = folder or scratch(marked, "near-copies")
     roots = components(close_pairs(marked.select("fingerprint").distinct(), bits, folder), folder)
     roots = roots.select(F.col("a").alias("fingerprint"), F.col("b").alias("component"))
-    return marked.join(roots, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    return marked.join(roots.hint("merge"), "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
 
 
 def near_copies(docs: DataFrame, bits: int = 2, shingle: int = 3) -> DataFrame:
@@ -154,7 +154,7 @@ def drop_near_copies(docs: DataFrame, bits: int = 2, shingle: int = 3) -> DataFr
     linked = link_copies(rows.select(F.col(doc_id).alias("id"), "fingerprint"), bits, folder)
     stays = linked.groupBy("component").agg(F.min(F.struct(F.isnull("id"), "id", "fingerprint")).alias("row"))
     stays = stays.select(F.col("row.id").alias("id"), F.col("row.fingerprint").alias("value"))
-    kept = rows.join(stays, (F.col("fingerprint") == F.col("value")) & F.col(doc_id).eqNullSafe(F.col("id")))
+    kept = rows.join(stays.hint("merge"), (F.col("fingerprint") == F.col("value")) & F.col(doc_id).eqNullSafe(F.col("id")))
     nth = F.row_number().over(Window.partitionBy("fingerprint", doc_id).orderBy(F.lit(0)))
     return kept.withColumn("nth", nth).where("nth = 1").select(*[F.col(n).alias(c) for c, n in zip(docs.columns, names)])
 
