@@ -3,7 +3,7 @@
 Accepted formats, all read as UTC whatever the session time zone:
 
 * canonical ``yyyy-MM-dd HH:mm:ss``
-* ISO ``yyyy-MM-ddTHH:mm:ssZ`` with optional fractional seconds (up to micros)
+* ISO ``yyyy-MM-ddTHH:mm:ssZ`` with optional fractional seconds (cut to micros)
 * long form ``<English weekday> d <English month name> yyyy - HH:mm``
 
 Impossible dates (31 February) and surrounding white space give null, never
@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 CANONICAL_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # Shapes of the three accepted date texts.
-CANONICAL_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z$"
+CANONICAL_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z\z"
 # English weekday and month names.
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 MONTHS = ("January", "February", "March", "April", "May", "June", "July", "August",
           "September", "October", "November", "December")
 LONG_SHAPE = (r"^(" + "|".join(WEEKDAYS) + r") (\d{1,2} (" + "|".join(MONTHS)
-              + r") \d{4} - \d{2}:\d{2})$")
+              + r") \d{4} - \d{2}:\d{2})\z")
 
 
 def _col(c: Column | str) -> Column:
@@ -44,8 +44,9 @@ def parse_canonical(c: Column | str) -> Column:
 def parse_iso_z(c: Column | str) -> Column:
     """``yyyy-MM-ddTHH:mm:ss[.f]Z`` as UTC, else null."""
     s = _col(c)
+    micros = F.regexp_replace(s, r"(\.\d{6})\d+", "$1")
     return F.when(s.rlike(ISO_SHAPE),
-                  F.try_to_timestamp(s, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]X")))
+                  F.try_to_timestamp(micros, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]X")))
 
 
 def parse_long_form(c: Column | str) -> Column:
@@ -66,7 +67,7 @@ def _zoned(parts: list[Column], zone: str) -> Column:
 
 
 # Seconds restricted to 00-59 so that a zoned parse is as strict as the UTC one.
-_CANONICAL_FIELDS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)$"
+_CANONICAL_FIELDS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
 
 
 def _month_number() -> Column:

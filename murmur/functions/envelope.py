@@ -13,7 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
+# Only standard JSON counts: no single quotes, no NaN.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 ENVELOPE_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()),
@@ -23,7 +24,6 @@ ENVELOPE_SCHEMA = T.StructType([
     T.StructField("comment", T.StringType()),
     T.StructField("topic", T.StringType()),
     T.StructField("message_id", T.StringType()),
-    T.StructField(CORRUPT, T.StringType()),
 ])
 
 # The older notebook schema, decoded on its own by the preview stream.
@@ -52,16 +52,19 @@ def is_json_object_text(text: Column | str) -> Column:
             & F.endswith(F.rtrim(_col(text), ws), F.lit("}")))
 
 
-def decode_envelope(text: Column | str) -> Column:
-    """Parse envelope text into a struct with a corrupt-record field."""
-    return F.from_json(_col(text), ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
+def decode_object(text: Column | str, schema: T.StructType) -> Column:
+    """The fields of a text that is exactly one valid JSON object, else null.
 
+    The text is read as the only element of an array: whatever follows the
+    object makes the array invalid or longer than one.
+    """
+    array = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), T.ArrayType(schema), STRICT)
+    return F.when(is_json_object_text(text) & (F.size(array) == 1), F.get(array, F.lit(0)))
 
-def envelope_ok(text: Column | str, env: Column | str) -> Column:
-    """True when ``text`` parsed as one JSON object into ``env``."""
-    e = _col(env)
-    return (_col(text).isNotNull() & is_json_object_text(text) & e.isNotNull()
-            & e.getField(CORRUPT).isNull())
+
+def decode_envelope(text: Column | str) -> Column:
+    """The envelope's fields, or null for anything but one valid JSON object."""
+    return decode_object(text, ENVELOPE_SCHEMA)
 
 
 def envelope_date(text: Column | str, env: Column | str) -> Column:

@@ -6,7 +6,7 @@ to the Python workers by value: :func:`parse_batches` runs inside
 fields instead of failing the task.
 
 Markup is repaired the way browsers do for the cases the pages need: void
-elements never open a scope, an unclosed ``<p>`` ends where the next block
+elements never open a scope, an unclosed ``<p>`` ends where the next ``<p>``
 starts or where its parent closes, a stray end tag is ignored, script and
 style contents are not text, and a page cut short is read as far as it goes.
 
@@ -19,11 +19,11 @@ from __future__ import annotations
 from html.parser import HTMLParser
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-RAW_TEXT = frozenset(("script", "style", "template", "noscript"))
-# Start tags that end an open paragraph.
-CLOSES_P = frozenset((
+RAW_TEXT = frozenset(("script", "style"))
+# Elements that hold paragraphs of their own: a <p> inside them leaves an outer one open.
+HOLDS_P = frozenset((
     "address article aside blockquote details dialog div dl fieldset figcaption figure "
-    "footer form h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre section table ul li"
+    "footer form h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol pre section table td th ul li"
 ).split())
 
 
@@ -88,12 +88,11 @@ class _TreeBuilder(HTMLParser):
         self.current = node.parent or self.root
 
     def handle_starttag(self, tag, attrs):
-        if tag in CLOSES_P:
+        if tag == "p":
             for n in self._open_tags():
                 if n.tag == "p":
                     self._close(n)
-                    break
-                if n.tag not in ("b", "i", "em", "strong", "span", "a", "small", "u"):
+                if n.tag == "p" or n.tag in HOLDS_P:
                     break
         if tag == "li" and self.current.tag == "li":
             self._close(self.current)
@@ -116,6 +115,13 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data):
         self.current.children.append(data)
 
+    def parse_marked_section(self, i, report=1):
+        """Skip a marked section; one of an unknown kind ends at the next '>'."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.rawdata.find(">", i) + 1 or -1
+
 
 def parse(html: str) -> Node:
     builder = _TreeBuilder()

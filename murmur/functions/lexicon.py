@@ -1,79 +1,15 @@
-"""Lexicon polarity of cleaned tokens.
+"""Lexicon polarity of cleaned comments.
 
 Scores are integer hundredths (-100..100). A comment's polarity is the mean
-score of its tokens found in the lexicon, repeats counted, or 0.0 when none is
+score of its words found in the lexicon, repeats counted, or 0.0 when none is
 found; its label is decided on the exact integer sum, never on a rounded mean.
-
-Two physical strategies compute the same numbers:
-
-* ``map``: the lexicon becomes one map literal inside the projection. No join,
-  no shuffle, stays in one stage. Used when the lexicon has at most
-  ``MAP_LIMIT`` entries; only that many rows (plus one, to detect overflow) are
-  ever read to the driver.
-* ``join``: tokens are exploded, joined to the lexicon and summed back per row
-  key. It has no size limit but adds a shuffle on the row key.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAP_LIMIT = 20_000
-
-
-@dataclass(frozen=True)
-class LexiconMap:
-    """A bounded lexicon held as a map literal."""
-
-    entries: tuple[tuple[str, int], ...]
-
-    def lookup(self) -> Column:
-        if not self.entries:
-            return F.create_map().cast("map<string,int>")
-        args = []
-        for word, score in self.entries:
-            args += [F.lit(word), F.lit(int(score))]
-        return F.create_map(*args)
-
-
-def load_lexicon_map(lexicon: DataFrame, limit: int = MAP_LIMIT) -> LexiconMap | None:
-    """The lexicon as a map literal, or None when it holds more than ``limit`` words.
-
-    Rows with a null word or score are ignored; a repeated word keeps its
-    smallest score so that the result never depends on row order.
-    """
-    rows = (lexicon.where(F.col("word").isNotNull() & F.col("score").isNotNull())
-            .groupBy("word").agg(F.min("score").alias("score"))
-            .limit(limit + 1).collect())
-    if len(rows) > limit:
-        return None
-    return LexiconMap(tuple(sorted((r["word"], int(r["score"])) for r in rows)))
-
-
-def matched_scores(tokens: Column, lex: LexiconMap) -> Column:
-    """The lexicon scores of the tokens found in it, in token order (null for
-    null tokens). Materialise it once and derive counts and sums from it."""
-    m = lex.lookup()
-    return F.filter(F.transform(tokens, lambda w: m[w]), lambda s: s.isNotNull())
-
-
-def scores_summary(scores: Column) -> tuple[Column, Column]:
-    """(matched, score_sum) of a materialised :func:`matched_scores` column."""
-    total = F.aggregate(scores, F.lit(0).cast("bigint"), lambda acc, s: acc + s.cast("bigint"))
-    return F.when(scores.isNotNull(), F.size(scores)).cast("int"), total
-
-
-def token_scores(tokens: Column, lex: LexiconMap) -> tuple[Column, Column]:
-    """(matched, score_sum) for an array of tokens; null tokens give nulls.
-
-    For use inside other expressions (array lambdas); on a DataFrame prefer
-    materialising :func:`matched_scores` once.
-    """
-    return scores_summary(matched_scores(tokens, lex))
-
 
 def polarity(matched: Column, score_sum: Column) -> Column:
     """Mean score in -1..1: sum / (matched * 100); 0.0 when nothing matched."""
@@ -89,20 +25,22 @@ def label(score_sum: Column) -> Column:
             .when(score_sum < 0, F.lit("NEGATIVE")))
 
 
-def score_by_join(df: DataFrame, key: str, tokens_col: str, lexicon: DataFrame) -> DataFrame:
-    """Add ``matched`` and ``score_sum`` through an explode-join-aggregate plan.
+def score_words(df: DataFrame, cleaned: str, lexicon: DataFrame) -> DataFrame:
+    """Add ``matched`` and ``score_sum`` of the space-separated words in ``cleaned``.
 
-    ``key`` must identify rows uniquely. The exploded tokens carry only the key,
-    so the shuffle moves (key, score) pairs, pre-aggregated per partition.
+    Each distinct cleaned comment is split, joined to the lexicon and summed
+    once, and the sums go back to all its rows: rows need no key, and neither
+    side has a size limit. Null stays null. Lexicon rows with a null word or
+    score are ignored; a repeated word counts with its smallest score.
     """
-    lex = (lexicon.where(F.col("word").isNotNull() & F.col("score").isNotNull())
-           .groupBy("word").agg(F.min("score").alias("score")))
-    tokens = df.select(key, F.explode(tokens_col).alias("word"))
-    sums = (tokens.join(lex, "word")
-            .groupBy(key)
-            .agg(F.count("*").cast("int").alias("_m"), F.sum("score").alias("_s")))
-    out = df.join(sums, key, "left")
-    present = F.col(tokens_col).isNotNull()
-    return (out.withColumn("matched", F.when(present, F.coalesce("_m", F.lit(0))).cast("int"))
-               .withColumn("score_sum", F.when(present, F.coalesce("_s", F.lit(0)).cast("bigint")))
-               .drop("_m", "_s"))
+    entries = (lexicon.where(F.col("word").isNotNull() & F.col("score").isNotNull())
+               .groupBy("word").agg(F.min("score").alias("score")))
+    texts = df.select(F.col(cleaned).alias("_text")).where("_text <> ''").distinct()
+    sums = (texts.select("_text", F.explode(F.split("_text", " ")).alias("word"))
+            .join(entries, "word").groupBy("_text")
+            .agg(F.count("*").alias("_m"), F.sum("score").alias("_s")))
+    present = F.col(cleaned).isNotNull()
+    return (df.join(sums, F.col(cleaned) == F.col("_text"), "left")
+            .withColumn("matched", F.when(present, F.coalesce("_m", F.lit(0))).cast("int"))
+            .withColumn("score_sum", F.when(present, F.coalesce("_s", F.lit(0)).cast("bigint")))
+            .drop("_text", "_m", "_s"))

@@ -1,102 +1,46 @@
 """Approximate distinct counts and heavy hitters for large reports.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``): one
-pass, a few KB of state per group, merged map-side. Small cardinalities are
-then made exact: a group whose estimate is below ``EXACT_BELOW`` is counted
-exactly in a second, cheap aggregation restricted to those groups, so counts
-under 100 are always returned exactly and large ones stay within the sketch
-error (about 2%, well inside 10%).
+Each comes from one aggregation over the rows: sketches of bounded size are
+built in every task and merged.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from murmur.operators.joins import broadcast_if_small
-from murmur.session import checkpointed
+from murmur.functions.text import report_words
 
-RSD = 0.02
-# Estimates below this are replaced by exact counts. With a 2% relative error
-# a true count under 100 never estimates above 150.
-EXACT_BELOW = 150
+
+def _distinct(column: str) -> Column:
+    """Distinct non-null values: exact up to a few thousand, a few percent off beyond."""
+    return F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(column)), F.lit(0)).cast("double")
 
 
 def approx_summary(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """One row: exact ``comments`` and, for each ``{output: column}``, an
-    estimate of the column's distinct non-null values (exact when small).
-
-    The sketch pass returns one row to the driver; only columns that turn out
-    small get an exact count, each bounded by ``EXACT_BELOW`` values per task.
-    """
-    spark = df.sparkSession
-    est = df.agg(F.count(F.lit(1)).alias("comments"),
-                 *[F.approx_count_distinct(c, RSD).alias(o) for o, c in columns.items()]).first()
-    small = {o: c for o, c in columns.items() if est[o] < EXACT_BELOW}
-    exact = {}
-    if small:
-        row = df.agg(*[F.count_distinct(c).alias(o) for o, c in small.items()]).first()
-        exact = {o: int(row[o]) for o in small}
-    values = [int(est["comments"])] + [float(exact.get(o, est[o])) for o in columns]
-    schema = "comments bigint, " + ", ".join(f"`{o}` double" for o in columns)
-    return spark.createDataFrame([tuple(values)], schema)
-
+    estimate of the column's distinct non-null values."""
+    return df.agg(F.count(F.lit(1)).alias("comments"), *[_distinct(c).alias(o) for o, c in columns.items()])
 
-def approx_distinct_per_group(df: DataFrame, group: str, column: str,
-                              out: str = "items") -> DataFrame:
-    """Per non-null ``group``: exact row count and an estimate of distinct
-    non-null ``column`` values, exact for small groups.
 
-    Plan: one sketch aggregation per group; the groups estimated below
-    ``EXACT_BELOW`` select their rows through a broadcast semi-join (the list
-    is bounded and checked, so a hot group never becomes a hot shuffle key)
-    for an exact distinct count; the two results are joined on the group key.
-    """
-    rows = df.where(F.col(group).isNotNull())
-    est = rows.groupBy(group).agg(F.count(F.lit(1)).alias("comments"),
-                                  F.approx_count_distinct(column, RSD).alias("_est"))
-    small = broadcast_if_small(est.where(F.col("_est") < EXACT_BELOW).select(group))
-    exact = (rows.join(small, group, "left_semi").where(F.col(column).isNotNull())
-             .select(group, column).distinct()
-             .groupBy(group).agg(F.count(F.lit(1)).alias("_exact")))
-    return (est.join(exact, group, "left")
-            .select(group, F.col("comments").cast("bigint"),
-                    F.when(F.col("_est") < EXACT_BELOW, F.coalesce("_exact", F.lit(0)))
-                    .otherwise(F.col("_est")).cast("double").alias(out)))
+def approx_distinct_per_group(df: DataFrame, group: str, column: str, out: str = "items") -> DataFrame:
+    """Per non-null ``group``: exact row count and an estimate of distinct non-null ``column`` values."""
+    return (df.where(F.col(group).isNotNull()).groupBy(group)
+            .agg(F.count(F.lit(1)).alias("comments"), _distinct(column).alias(out)))
 
 
 def heavy_hitters(df: DataFrame, share: float = 0.01, comment: str = "comment") -> DataFrame:
-    """Words holding at least ``share`` of all word occurrences, in one pass.
+    """Words that hold at least ``share`` of all word occurrences, with estimated counts.
 
-    Each task summarises its words with at most ``k = ceil(20 / share)``
-    Misra-Gries counters; the summaries (k rows per task, not one row per
-    word) are summed by word. A summed counter under-counts its word by at
-    most N/(k+1) <= share*N/20, N being all occurrences, so returning the
-    counters at or above share*N - N/(k+1) keeps every word whose true count
-    reaches share*N, never one below share*N/2, and each estimate is within 10%.
-    The small summary table is checkpointed once, then N and the threshold
-    are read from it.
+    The sketch tracks 200 times as many words as can hold the share, so its
+    counts are off by a small part of it. Words at three quarters of the share
+    or more are returned: none that reaches it is missed, and none below half.
     """
-    import functools
-    import math
-
-    from pyspark import cloudpickle
-
-    from murmur.functions import sketches
-    from murmur.functions.text import report_words
-
-    cloudpickle.register_pickle_by_value(sketches)
-    k = int(math.ceil(20.0 / share))
+    most = math.ceil(2 / share)
     words = df.select(F.explode(report_words(comment)).alias("word"))
-    parts = words.mapInPandas(functools.partial(sketches.frequent_items, k=k, column="word"),
-                              sketches.SUMMARY_SCHEMA)
-    summed = checkpointed(parts.groupBy("item").agg(F.sum("count").alias("count"),
-                                                    F.sum("seen").alias("seen")))
-    total = summed.agg(F.sum("seen")).first()[0] or 0
-    floor = share * total - total / (k + 1)
-    return (summed.where(F.col("item").isNotNull() & (F.col("count") > 0)
-                         & (F.col("count") >= F.lit(floor)))
-            .select(F.col("item").alias("word"),
-                    F.col("count").cast("double").alias("count_estimate")))
+    found = words.agg(F.count("*").alias("total"), F.expr(f"approx_top_k(word, {most}, {100 * most})").alias("top"))
+    return (found.select("total", F.inline("top")).where(F.col("count") >= 0.75 * share * F.col("total"))
+            .select(F.col("item").alias("word"), F.col("count").cast("double").alias("count_estimate")))

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from murmur.functions import dates, envelope, lexicon as lx, text
+from murmur.functions import dates, envelope, text
 from murmur.operators.joins import broadcast_if_small
+from murmur.operators.sentiment import score_text
 
 MESSAGE_COLUMNS = ["source", "date", "videoId", "comment", "topic", "message_id"]
 
@@ -288,24 +289,13 @@ def post_comments(posts: DataFrame, limit: int = 10) -> DataFrame:
                            *flatten_struct(F.col("c"), element))
 
 
-def post_label_counts(posts: DataFrame, lex: lx.LexiconMap, limit: int = 10) -> DataFrame:
+def post_label_counts(posts: DataFrame, lexicon: DataFrame, limit: int = 10) -> DataFrame:
     """Per post with at least one comment: comment count and labels per class.
 
-    Labels are computed inside each post's row from the comment array (no
-    shuffle); a null text has no label and counts in no class.
+    A null text has no label and counts in no class.
     """
-    kept = posts.withColumn("_c", F.slice("comments_full", 1, int(limit))).where(F.size("_c") > 0)
-
-    def label_of(c: Column) -> Column:
-        _, total = lx.token_scores(text.clean_tokens(c.getField("text")), lex)
-        return lx.label(total)
-
-    labelled = kept.withColumn("_labels", F.transform("_c", label_of))
-
-    def count(lab: str) -> Column:
-        return F.size(F.filter("_labels", lambda x: x == F.lit(lab))).cast("bigint")
-
-    return labelled.select("post_url", "fetched_at", post_id(F.col("post_url")).alias("post_id"),
-                           F.size("_c").cast("bigint").alias("comments"),
-                           count("POSITIVE").alias("positive"), count("NEUTRAL").alias("neutral"),
-                           count("NEGATIVE").alias("negative"))
+    labelled = score_text(post_comments(posts, limit), lexicon, comment="text")
+    return labelled.groupBy("post_url", "fetched_at", "post_id").agg(
+        F.count("*").alias("comments"),
+        *[F.count_if(F.col("sentiment") == name).alias(name.lower())
+          for name in ("POSITIVE", "NEUTRAL", "NEGATIVE")])

@@ -42,7 +42,7 @@ def parse_records(log: DataFrame) -> DataFrame:
     """
     text = envelope.value_text("value")
     parsed = computed_once(log, _text=text, _env=envelope.decode_envelope(text))
-    ok = envelope.envelope_ok("_text", "_env")
+    ok = F.col("_env").isNotNull()
     parsed = parsed.withColumn("_ok", ok).withColumn(
         "date", F.when(F.col("_ok"), envelope.envelope_date("_text", "_env")))
     parsed = computed_once(parsed, event_time=dates.parse_event_time("date"))

@@ -1,7 +1,7 @@
 """A multilingual sentiment classifier on Spark ML.
 
 Features come from the raw comment: Unicode word tokens (letters, digits,
-'_'; every script kept, case folded), term counts and IDF weights. A
+'_'; every script kept, case folded), hashed to term counts, and IDF weights. A
 multinomial logistic regression predicts POSITIVE, NEUTRAL or NEGATIVE. The
 fitted pipeline carries its own label names and the majority training label,
 which it predicts for a comment with no token (empty or null), so the saved
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import (CountVectorizer, IDF, IndexToString, RegexTokenizer,
+from pyspark.ml.feature import (HashingTF, IDF, IndexToString, RegexTokenizer,
                                 SQLTransformer, StringIndexer)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +24,7 @@ TOKEN_PATTERN = r"[\p{L}\p{N}_]+"
 
 @dataclass(frozen=True)
 class ModelParams:
-    vocab_size: int = 1 << 18
-    min_df: float = 1.0
+    features: int = 1 << 18
     max_iter: int = 20
     reg_param: float = 0.01
 
@@ -48,8 +47,7 @@ def fit(train: DataFrame, params: ModelParams = ModelParams(), text_col: str = "
         SQLTransformer(statement=f"SELECT *, coalesce(`{text_col}`, '') AS _text FROM __THIS__"),
         RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=TOKEN_PATTERN, gaps=False,
                        toLowercase=True),
-        CountVectorizer(inputCol="_tokens", outputCol="_tf", vocabSize=params.vocab_size,
-                        minDF=params.min_df),
+        HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=params.features),
         IDF(inputCol="_tf", outputCol="_features"),
         LogisticRegression(featuresCol="_features", labelCol="_y", predictionCol="_index",
                            rawPredictionCol="_raw", probabilityCol="_probability",

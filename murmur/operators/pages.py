@@ -23,11 +23,14 @@ def _ship_parser() -> None:
     cloudpickle.register_pickle_by_value(html_fn)
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Parse every page once. Search pages (keyword set) give ``cards``; article
-    pages (no keyword) give title, date text, tags, body and ``comments``."""
+def parse_pages(pages: DataFrame, search: bool) -> DataFrame:
+    """Parse the search pages (keyword set) or the article pages, each once.
+
+    Search pages give ``cards``; article pages give title, date text, tags,
+    body and ``comments``. The other kind is left out before parsing."""
     _ship_parser()
-    cols = pages.select("page_url", "keyword", "fetched_at", "html")
+    kind = F.col("keyword").isNotNull() if search else F.col("keyword").isNull()
+    cols = pages.where(kind).select("page_url", "keyword", "fetched_at", "html")
     return cols.mapInPandas(html_fn.parse_batches, html_fn.PARSED_SCHEMA)
 
 
@@ -87,4 +90,4 @@ def reactions_count(c) -> F.Column:
     from murmur.functions.text import strip_ws
 
     s = strip_ws(c)
-    return F.when(s.rlike(r"^[+-]?[0-9]{1,18}$"), s.cast("bigint"))
+    return F.when(s.rlike(r"^[+-]?[0-9]+\z"), s.try_cast("bigint"))

@@ -294,3 +294,10 @@ def topic_trend(df: DataFrame) -> DataFrame:
         (F.col("comments") - F.lag("comments").over(w)).alias("comments_change"),
         (F.col("positive_percentage") - F.lag("positive_percentage").over(w))
         .alias("positive_percentage_change"))
+
+
+def multi_topic_messages(store: DataFrame) -> DataFrame:
+    """Messages stored under two or more topics, with how many topics each reached."""
+    pairs = store.where(F.col("message_id").isNotNull() & F.col("topic").isNotNull())
+    return (pairs.select("message_id", "topic").distinct().groupBy("message_id")
+            .agg(F.count("*").alias("topics")).where("topics >= 2"))

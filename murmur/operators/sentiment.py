@@ -1,8 +1,7 @@
 """Cleaning, lexicon scoring and labelling of comment text.
 
-All of it is built-in Spark expressions, so it runs inside whole-stage code
-generation (the array lambdas run interpreted but stay in the JVM) and works
-the same on batch frames and streams.
+All of it is built-in Spark expressions and joins. Scoring joins to the
+lexicon, so streams score inside ``foreachBatch``.
 """
 
 from __future__ import annotations
@@ -29,38 +28,14 @@ def clean_comments(df: DataFrame, comment: str = "comment", out: str = "cleaned_
 
 
 def score_text(df: DataFrame, lexicon: DataFrame, comment: str = "comment",
-               stop_words: Iterable[str] | None = None, key: str | None = None,
-               method: str = "auto") -> DataFrame:
-    """Add ``cleaned_comment``, ``matched``, ``score_sum``, ``polarity`` and ``sentiment``.
-
-    ``method`` is ``"map"`` (lexicon as a literal, no shuffle), ``"join"``
-    (explode and join; needs a unique ``key``) or ``"auto"`` (map when the
-    lexicon is small enough, else join).
-    """
-    tokens = text.clean_tokens(comment, stop_words)
-    lex_map = None
-    if method in ("auto", "map"):
-        lex_map = lx.load_lexicon_map(lexicon)
-        if lex_map is None and method == "map":
-            raise ValueError(f"lexicon holds more than {lx.MAP_LIMIT} words; use method='join'")
-    if lex_map is not None:
-        with_scores = (df.withColumn("_tokens", tokens)
-                       .withColumn("_scores", lx.matched_scores(F.col("_tokens"), lex_map)))
-        matched, total = lx.scores_summary(F.col("_scores"))
-        scored = (with_scores.withColumn("matched", matched).withColumn("score_sum", total)
-                  .drop("_scores"))
-    else:
-        if key is None:
-            raise ValueError("the join strategy needs a unique row key")
-        scored = lx.score_by_join(df.withColumn("_tokens", tokens), key, "_tokens", lexicon)
-    return (scored
-            .withColumn("cleaned_comment", F.array_join("_tokens", " "))
+               stop_words: Iterable[str] | None = None) -> DataFrame:
+    """Add ``cleaned_comment``, ``matched``, ``score_sum``, ``polarity`` and ``sentiment``."""
+    cleaned = clean_comments(df, comment, stop_words=stop_words)
+    return (lx.score_words(cleaned, "cleaned_comment", lexicon)
             .withColumn("polarity", lx.polarity(F.col("matched"), F.col("score_sum")))
-            .withColumn("sentiment", lx.label(F.col("score_sum")))
-            .drop("_tokens"))
+            .withColumn("sentiment", lx.label(F.col("score_sum"))))
 
 
-def enrich(df: DataFrame, lexicon: DataFrame, comment: str = "comment",
-           key: str | None = None, method: str = "auto") -> DataFrame:
+def enrich(df: DataFrame, lexicon: DataFrame, comment: str = "comment") -> DataFrame:
     """:func:`score_text` without the intermediate sum columns."""
-    return score_text(df, lexicon, comment, key=key, method=method).drop("matched", "score_sum")
+    return score_text(df, lexicon, comment).drop("matched", "score_sum")

@@ -83,42 +83,29 @@ def last_per_key(rows: DataFrame, keys: list[str], order: list[str],
             .select(*keys, *[F.col("_last." + c).alias(c) for c in values]))
 
 
-def merge_by_key(current: DataFrame | None, incoming: DataFrame, keys: list[str],
-                 order: list[str], values: list[str]) -> DataFrame:
-    """Upsert: each key of ``incoming`` replaces the row of that key in ``current``.
-
-    Within ``incoming``, rows apply in ``order``, so the last one wins. Keys are
-    compared null-safely. Applying the same batch again changes nothing.
-    """
-    latest = last_per_key(incoming, keys, order, values)
-    if current is None:
-        return latest
-    cur = current.select(*keys, *values).alias("cur")
-    new_keys = latest.select(*[F.col(k).alias("_k_" + k) for k in keys])
-    cond = [F.col("cur." + k).eqNullSafe(new_keys["_k_" + k]) for k in keys]
-    kept = cur.join(new_keys, cond, "left_anti")
-    return kept.select(*keys, *values).unionByName(latest)
-
-
 def store_merge_rows(store: DataFrame) -> DataFrame:
     """The merge input: stored rows that carry a message id."""
     return store.where(F.col("message_id").isNotNull())
 
 
-MERGE_BUCKETS = 64
+def merge_into(incoming: DataFrame, path: str) -> None:
+    """Add ``incoming`` store rows to the merged table at ``path``.
 
+    Only the last row of each (topic, message_id) in ``incoming`` is written;
+    what is stored already stays as it is, and :func:`read_merged` picks the
+    last row of each key. The cost follows the incoming rows, and adding the
+    same rows again changes no result.
+    """
+    _last_rows(store_merge_rows(incoming)).write.mode("append").parquet(path)
 
-def merge_into(incoming: DataFrame, path: str) -> None:
-    """Upsert ``incoming`` store rows into the merged table at ``path``.
 
-    Rows reduce to the last one per (topic, message_id) in (written_at,
-    doc_id) order, then replace the stored row of their key. The table is
-    partitioned by a hash bucket of the key, so a batch rewrites only the
-    buckets it touches; applying the same rows again leaves it unchanged.
+def read_merged(spark: SparkSession, path: str) -> DataFrame:
+    """The merged table: one row per (topic, message_id), the last in (written_at, doc_id) order.
+
+    ``merge_into(read_merged(spark, path), new_path)`` compacts the table into a new folder.
     """
-    from murmur.sources.sinks import upsert
+    return _last_rows(spark.read.parquet(path))
+
 
-    latest = last_per_key(store_merge_rows(incoming), MERGE_KEY, ["written_at", "doc_id"],
-                          MERGE_VALUES)
-    bucket = F.pmod(F.xxhash64(*MERGE_KEY), F.lit(MERGE_BUCKETS))
-    upsert(latest.withColumn("key_bucket", bucket), path, MERGE_KEY, "key_bucket")
+def _last_rows(rows: DataFrame) -> DataFrame:
+    return last_per_key(rows, MERGE_KEY, ["written_at", "doc_id"], MERGE_VALUES)

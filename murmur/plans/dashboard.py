@@ -20,6 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from murmur.functions import dates
 from murmur.operators import report as ops
 from murmur.plans.report import DEFAULT_PATTERN, report_rows
 from murmur.session import run_dir
@@ -92,7 +93,7 @@ def count_panels(counts: DataFrame, grain: str = "hour") -> list[DataFrame]:
     summary = counts.agg(n.alias("comments"), F.countDistinct("topic").alias("topics"),
                          F.countDistinct("source").alias("sources"))
     labelled = counts.where(F.col("source").isNotNull() & F.col("sentiment").isNotNull())
-    share = (labelled.groupBy(F.date_trunc(grain, "window_start").alias("period"), "source")
+    share = (labelled.groupBy(dates.utc_trunc(grain, "window_start").alias("period"), "source")
              .agg(by_label("POSITIVE").alias("positive"), n.alias("total")))
     topics = (counts.where(F.col("topic").isNotNull() & F.col("sentiment").isNotNull())
               .groupBy("topic").agg(by_label("POSITIVE").alias("positive"), n.alias("total")))

@@ -11,7 +11,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.functions import lexicon as lx
 from murmur.operators import feeds as ops
 from murmur.operators import pages as page_ops
 from murmur.operators.sentiment import enrich
@@ -70,7 +69,7 @@ def subscription_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def route_subscriptions(spark: SparkSession, base_dir: str) -> DataFrame:
     """The landed items of each subscription's enabled feeds."""
-    cards = page_ops.search_cards(page_ops.parse_pages(_t(spark, base_dir, "web_pages")))
+    cards = page_ops.search_cards(page_ops.parse_pages(_t(spark, base_dir, "web_pages"), search=True))
     return ops.route_subscriptions(_t(spark, base_dir, "subscriptions"),
                                    _t(spark, base_dir, "video_polls"),
                                    _t(spark, base_dir, "tweets"), cards)
@@ -96,9 +95,9 @@ def tweet_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def news_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Found articles with a valid date as envelope messages per news subscription."""
-    parsed = page_ops.parse_pages(_t(spark, base_dir, "web_pages"))
-    return ops.news_feed_messages(page_ops.search_cards(parsed),
-                                  page_ops.extract_articles(parsed),
+    pages = _t(spark, base_dir, "web_pages")
+    return ops.news_feed_messages(page_ops.search_cards(page_ops.parse_pages(pages, search=True)),
+                                  page_ops.extract_articles(page_ops.parse_pages(pages, search=False)),
                                   _t(spark, base_dir, "subscriptions"))
 
 
@@ -177,10 +176,7 @@ def post_feed_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def post_comment_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per post, the number of comments and of each lexicon label."""
-    lex = lx.load_lexicon_map(_t(spark, base_dir, "lexicon"))
-    if lex is None:
-        raise ValueError("lexicon too large for in-row labelling of posts")
-    return ops.post_label_counts(_t(spark, base_dir, "social_posts"), lex)
+    return ops.post_label_counts(_t(spark, base_dir, "social_posts"), _t(spark, base_dir, "lexicon"))
 
 
 # ----------------------------------------------------------------- reference SQL

@@ -41,8 +41,7 @@ def reject_messages(spark: SparkSession, base_dir: str, out_dir: str | None = No
 def enriched_messages(log: DataFrame, lexicon: DataFrame, dedup: bool = True) -> DataFrame:
     """Accepted records, cleaned, scored and labelled (rows of the comment table).
 
-    Text work runs in the scan's tasks; redelivered copies (byte-equal, so
-    scored alike) are removed by one key shuffle at the end.
+    Redelivered copies are byte-equal, so they are scored alike and removed at the end.
     """
     accepted = msg.accepted_messages(log, dedup=False)
     rows = enrich(accepted, lexicon).select(*ENRICHED_COLUMNS)
@@ -105,8 +104,10 @@ def daily_positive_share_of(enriched: DataFrame) -> DataFrame:
 def daily_positive_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of positive comments per day and source, straight from the raw log."""
     enriched = enriched_messages(read_table(spark, base_dir, "msg_log"),
-                                 read_table(spark, base_dir, "lexicon"))
-    return daily_positive_share_of(enriched)
+                                 read_table(spark, base_dir, "lexicon"), dedup=False)
+    # Only what is counted goes through the removal of copies, not the comments.
+    rows = enriched.select("log_partition", "log_offset", "event_date", "source", "sentiment")
+    return daily_positive_share_of(msg.distinct_records(rows))
 
 
 # ----------------------------------------------------------------- reference SQL

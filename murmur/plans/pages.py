@@ -14,30 +14,29 @@ from murmur.operators.sentiment import enrich
 from murmur.sources.tables import read_table
 
 
-def parsed_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every landed page parsed once: cards, or article fields and comments."""
-    return ops.parse_pages(read_table(spark, base_dir, "web_pages"))
+def parsed_pages(spark: SparkSession, base_dir: str, search: bool) -> DataFrame:
+    """The landed search pages, or the article pages, each parsed once."""
+    return ops.parse_pages(read_table(spark, base_dir, "web_pages"), search)
 
 
 def search_cards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Result cards (title, date text, link) of each landed search page."""
-    return ops.search_cards(parsed_pages(spark, base_dir))
+    return ops.search_cards(parsed_pages(spark, base_dir, search=True))
 
 
 def extract_articles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Title, date text, tags and body of each landed article page."""
-    return ops.extract_articles(parsed_pages(spark, base_dir))
+    return ops.extract_articles(parsed_pages(spark, base_dir, search=False))
 
 
 def article_comments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reader comments of article pages with a date, a text and a reaction count."""
-    return ops.article_comments(parsed_pages(spark, base_dir))
+    return ops.article_comments(parsed_pages(spark, base_dir, search=False))
 
 
 def resolve_links(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each search card paired with the fetched article page its link names."""
-    parsed = parsed_pages(spark, base_dir)
-    return ops.resolve_links(ops.search_cards(parsed), ops.extract_articles(parsed))
+    return ops.resolve_links(search_cards(spark, base_dir), extract_articles(spark, base_dir))
 
 
 def drop_invalid_dates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from murmur.operators import report as ops
 from murmur.plans.store import STORE_SCAN_SQL, scanned
+from murmur.sources.tables import read_table
 
 
 def report_rows(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
@@ -238,12 +239,16 @@ def approx_top_words(spark: SparkSession, base_dir: str, share: float = 0.01,
 
 # ----------------------------------------------------------------- store health and items
 
+def multi_topic_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages stored under more than one topic: how often subscriptions overlap."""
+    return ops.multi_topic_messages(read_table(spark, base_dir, "comment_store"))
+
+
 def store_write_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per source and event date: comments, median and 95th-percentile seconds from
     event time to store write, late writes (a day or more) and writes dated
     before their event."""
     from murmur.operators.store import with_event_time
-    from murmur.sources.tables import read_table
 
     return ops.store_write_lag(with_event_time(read_table(spark, base_dir, "comment_store")))
 
@@ -282,3 +287,9 @@ SELECT topic, day, comments, positive_percentage,
          AS positive_percentage_change
 FROM d
 """
+
+MULTI_TOPIC_MESSAGES_SQL = """
+SELECT message_id, CAST(count(DISTINCT topic) AS BIGINT) AS topics
+FROM comment_store WHERE message_id IS NOT NULL
+GROUP BY message_id HAVING count(DISTINCT topic) >= 2
+"""

@@ -62,7 +62,7 @@ def store_merge(spark: SparkSession, base_dir: str, table_dir: str | None = None
     """
     path = table_dir or posixpath.join(run_dir(spark, "merged_comments"), "table")
     ops.merge_into(_store(spark, base_dir), path)
-    return spark.read.parquet(path).select(*ops.MERGE_KEY, *ops.MERGE_VALUES)
+    return ops.read_merged(spark, path).select(*ops.MERGE_KEY, *ops.MERGE_VALUES)
 
 
 def normalize_comments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -77,8 +77,7 @@ def clean_comments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sentiment.score_text(_store(spark, base_dir), read_table(spark, base_dir, "lexicon"),
-                                key="doc_id")
+    return sentiment.score_text(_store(spark, base_dir), read_table(spark, base_dir, "lexicon"))
 
 
 def score_polarity(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,12 +94,12 @@ def rescore_store(spark: SparkSession, base_dir: str, out_dir: str | None = None
     """Relabel every stored comment with the current lexicon, write the relabelled
     store as a new table version and return where labels changed."""
     store = _store(spark, base_dir).withColumnRenamed("sentiment", "stored_sentiment")
-    scored = sentiment.score_text(store, read_table(spark, base_dir, "lexicon"), key="doc_id")
-    sinks.write_table(scored.select(*ops.STORE_COLUMNS),
-                      out_dir or run_dir(spark, "rescored_store"))
-    return scored.select(
-        "doc_id", "stored_sentiment", F.col("sentiment").alias("new_sentiment"),
-        (~F.col("stored_sentiment").eqNullSafe(F.col("sentiment"))).alias("changed"))
+    scored = sentiment.score_text(store, read_table(spark, base_dir, "lexicon"))
+    path = out_dir or run_dir(spark, "rescored_store")
+    sinks.write_table(scored.select(*ops.STORE_COLUMNS, "stored_sentiment"), path)
+    return spark.read.parquet(path).withColumnRenamed("sentiment", "new_label").select(
+        "doc_id", "stored_sentiment", F.col("new_label").alias("new_sentiment"),
+        (~F.col("stored_sentiment").eqNullSafe(F.col("new_label"))).alias("changed"))
 
 
 def label_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -108,8 +107,7 @@ def label_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     from murmur.operators.report import label_agreement as agreement
 
     store = _store(spark, base_dir).withColumnRenamed("sentiment", "stored_sentiment")
-    return agreement(sentiment.score_text(store, read_table(spark, base_dir, "lexicon"),
-                                          key="doc_id"))
+    return agreement(sentiment.score_text(store, read_table(spark, base_dir, "lexicon")))
 
 
 # ----------------------------------------------------------------- reference SQL

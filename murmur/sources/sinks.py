@@ -107,32 +107,3 @@ def in_values(col: str, values: list | None) -> F.Column:
     if len(present) < len(values):
         cond = cond | F.col(col).isNull()
     return cond
-
-
-def upsert(updates: DataFrame, path: str, keys: Sequence[str], partition: str) -> None:
-    """Replace rows of ``path`` by key with ``updates`` (keys compared null-safely).
-
-    Only the ``partition`` values present in ``updates`` are read and
-    rewritten. The merged partitions are staged first, because Spark cannot
-    overwrite a path that the same job reads.
-    """
-    spark = updates.sparkSession
-    keys = list(keys)
-    values = touched_partitions(updates, partition)
-    if values == []:
-        return
-    current = read_partitions(spark, path, partition, values)
-    merged = updates
-    if current is not None:
-        old = current.where(in_values(partition, values)).alias("old")
-        new_keys = updates.select(*[F.col(k).alias("_u_" + k) for k in keys])
-        cond = [F.col("old." + k).eqNullSafe(new_keys["_u_" + k]) for k in keys]
-        kept = old.join(new_keys, cond, "left_anti").select(*updates.columns)
-        merged = kept.unionByName(updates)
-    # Staged even when nothing is stored yet: inside a micro-batch adaptive
-    # execution is off, and the staged copy is read back as a plain table.
-    staging = posixpath.join(posixpath.dirname(path.rstrip("/")),
-                             "_staging_" + posixpath.basename(path.rstrip("/")))
-    merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).hint("rebalance", partition).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))

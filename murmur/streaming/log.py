@@ -24,10 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 from murmur.functions import dates, envelope, text
 from murmur.operators import messages as msg
 from murmur.operators import report
+from murmur.operators.sentiment import enrich
 from murmur.plans.messages import ENRICHED_COLUMNS, enrich_records
-from murmur.sources.tables import spread
-from murmur.sources.sinks import read_or_none, upsert
-from murmur.streaming.tables import BatchLog, KeyedTable, bind_checkpoint
+from murmur.streaming.tables import BatchLog, KeyedTable, bind_checkpoint, summed_by
 
 KEY = ["log_partition", "log_offset"]
 
@@ -53,11 +52,6 @@ def _start(df: DataFrame, handler, checkpoint: str, available_now: bool,
     return writer.start()
 
 
-def _spread(batch: DataFrame) -> DataFrame:
-    """A micro-batch read from few files, spread over the cores for text work."""
-    return spread(batch)
-
-
 # ----------------------------------------------------------------- enrich
 
 def enrich_tables(root: str) -> tuple[KeyedTable, KeyedTable]:
@@ -81,7 +75,7 @@ def start_enrich(log: DataFrame, lexicon: DataFrame, root: str, checkpoint: str,
     comments, rejects = enrich_tables(root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = msg.split_records(_spread(batch), dedup=True)
+        parsed = msg.split_records(batch, dedup=True)
         parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             comments.append_new(enrich_records(parsed, lexicon), batch_id)
@@ -117,7 +111,7 @@ def start_distinct_records(log: DataFrame, root: str, checkpoint: str,
     table = KeyedTable(posixpath.join(root, "records"), KEY, "log_date")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = msg.decode_messages(_spread(batch), dedup=True)
+        rows = msg.decode_messages(batch, dedup=True)
         table.append_new(rows.withColumn("log_date", dates.utc_date("log_time")), batch_id)
 
     return _start(log, handle, checkpoint, available_now)
@@ -139,8 +133,7 @@ def preview(log: DataFrame) -> DataFrame:
     """Every landed row under the older notebook schema, comment trimmed and
     lower-cased; values that are not a JSON object in UTF-8 give nulls."""
     value = envelope.value_text("value")
-    data = F.when(envelope.is_json_object_text(value),
-                  F.from_json(value, envelope.LEGACY_SCHEMA))
+    data = envelope.decode_object(value, envelope.LEGACY_SCHEMA)
     return log.select("log_partition", "log_offset",
                       data.getField("source").alias("source"),
                       data.getField("commentDate").alias("comment_date"),
@@ -168,75 +161,52 @@ def start_preview(log: DataFrame, checkpoint: str, sink: str = "console",
 
 # ----------------------------------------------------------------- positive share
 
-def accepted_stream(log: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Accepted, labelled records of a log stream (copies not yet removed)."""
-    from murmur.operators.sentiment import enrich
-
-    parsed = msg.parse_records(log).where(F.col("reason").isNull())
-    rows = parsed.select("log_partition", "log_offset", F.col("_env.source").alias("source"),
-                         F.col("_env.topic").alias("topic"), F.col("_env.comment").alias("comment"),
-                         "event_time")
-    return enrich(rows, lexicon, method="map")
-
-
-def positive_share_counts(log: DataFrame, lexicon: DataFrame, delay: str) -> DataFrame:
-    """Hourly label counts per source, watermarked on event time.
+def accepted_stream(log: DataFrame, delay: str) -> DataFrame:
+    """Accepted records of a log stream that name a source, each once.
 
     De-duplication keys include the event time, so a copy that arrives after
     its key left the state is older than the watermark and dropped as late
     rather than counted twice.
     """
-    rows = (accepted_stream(log, lexicon).where(F.col("source").isNotNull())
-            .withWatermark("event_time", delay)
-            .dropDuplicates(KEY + ["event_time"]))
-    return (rows.groupBy(F.window("event_time", "1 hour"), "source")
-            .agg(*[F.count_if(F.col("sentiment") == F.lit(lab)).alias(lab.lower())
-                   for lab in report.LABELS]))
+    parsed = msg.parse_records(log).where(F.col("reason").isNull() & F.col("_env.source").isNotNull())
+    rows = parsed.select(*KEY, F.col("_env.source").alias("source"), F.col("_env.comment").alias("comment"), "event_time")
+    return rows.withWatermark("event_time", delay).dropDuplicates(KEY + ["event_time"])
 
 
-SHARE_COLUMNS = ["window_start", "source", "positive", "neutral", "negative", "total",
-                 "positive_percentage"]
+def _shares(root: str) -> BatchLog:
+    return BatchLog(posixpath.join(root, "shares"), summed_by("window_start", "source"))
 
 
 def start_positive_share(log: DataFrame, lexicon: DataFrame, root: str, checkpoint: str,
                          delay: str = "10 minutes", available_now: bool = False) -> StreamingQuery:
-    """Keep hourly positive shares per source current in ``<root>/shares``."""
+    """Keep hourly label counts per source in ``<root>/shares``: each batch adds what it counted."""
     bind_checkpoint(log.sparkSession, root, checkpoint)
-    path = posixpath.join(root, "shares")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.select(
-            F.col("window.start").alias("window_start"), "source", "positive", "neutral",
-            "negative")
-        counts = counts.withColumn("total", F.col("positive") + F.col("neutral")
-                                   + F.col("negative"))
-        counts = report.with_positive_share(counts).withColumn(
-            "window_date", dates.utc_date("window_start"))
-        counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            upsert(counts, path, ["window_start", "source"], "window_date")
-        finally:
-            counts.unpersist()
+        counts = (enrich(batch, lexicon).groupBy(F.window("event_time", "1 hour").start.alias("window_start"), "source")
+                  .agg(*[F.count_if(F.col("sentiment") == lab).alias(lab.lower()) for lab in report.LABELS]))
+        _shares(root).write(counts, batch_id)
 
-    q = positive_share_counts(log, lexicon, delay)
-    writer = (q.writeStream.outputMode("update").foreachBatch(handle)
-              .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _start(accepted_stream(log, delay), handle, checkpoint, available_now)
 
 
 def read_positive_share(spark: SparkSession, root: str) -> DataFrame:
-    table = read_or_none(spark, posixpath.join(root, "shares"))
-    if table is None:
-        return spark.createDataFrame([], "window_start timestamp, source string, positive bigint, "
-                                     "neutral bigint, negative bigint, total bigint, "
-                                     "positive_percentage double")
-    return table.select(*SHARE_COLUMNS)
+    """Label counts and positive share per hour and source."""
+    counts = _shares(root).read(spark)
+    if counts is None:
+        counts = spark.createDataFrame([], "window_start timestamp, source string, positive bigint, "
+                                           "neutral bigint, negative bigint")
+    counts = counts.withColumn("total", F.col("positive") + F.col("neutral") + F.col("negative"))
+    return report.with_positive_share(counts).select(
+        "window_start", "source", "positive", "neutral", "negative", "total", "positive_percentage")
 
 
 # ----------------------------------------------------------------- word counts
 
+def _increments(root: str) -> BatchLog:
+    return BatchLog(posixpath.join(root, "increments"), summed_by("topic", "word"))
+
+
 def start_word_counts(log: DataFrame, root: str, checkpoint: str,
                       available_now: bool = False) -> StreamingQuery:
     """Running counts of cleaned words per topic over distinct accepted records.
@@ -246,10 +216,10 @@ def start_word_counts(log: DataFrame, root: str, checkpoint: str,
     """
     bind_checkpoint(log.sparkSession, root, checkpoint)
     seen = KeyedTable(posixpath.join(root, "records"), KEY, "event_date")
-    increments = BatchLog(posixpath.join(root, "increments"))
+    increments = _increments(root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = msg.parse_records(_spread(batch)).where(F.col("reason").isNull())
+        parsed = msg.parse_records(batch).where(F.col("reason").isNull())
         rows = msg.distinct_records(parsed.select(
             "log_partition", "log_offset", F.col("_env.topic").alias("topic"),
             F.col("_env.comment").alias("comment"),
@@ -265,10 +235,8 @@ def start_word_counts(log: DataFrame, root: str, checkpoint: str,
 
 
 def read_word_counts(spark: SparkSession, root: str) -> DataFrame:
-    inc = BatchLog(posixpath.join(root, "increments")).read(spark)
-    if inc is None:
-        return spark.createDataFrame([], "topic string, word string, count bigint")
-    return inc.groupBy("topic", "word").agg(F.sum("count").cast("bigint").alias("count"))
+    counts = _increments(root).read(spark)
+    return counts if counts is not None else spark.createDataFrame([], "topic string, word string, count bigint")
 
 
 # ----------------------------------------------------------------- model scoring
@@ -286,7 +254,7 @@ def start_model_scoring(log: DataFrame, model_path: str, root: str, checkpoint:
     table = KeyedTable(posixpath.join(root, "scores"), KEY, "log_date")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = msg.parse_records(_spread(batch)).where(F.col("reason").isNull())
+        parsed = msg.parse_records(batch).where(F.col("reason").isNull())
         rows = msg.distinct_records(parsed.select(
             "log_partition", "log_offset", F.col("_env.comment").alias("comment"),
             dates.utc_date("log_time").alias("log_date")))

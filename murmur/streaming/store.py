@@ -4,15 +4,12 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from murmur.functions import dates
 from murmur.operators import store as store_ops
-from murmur.sources.sinks import read_or_none, upsert
-from murmur.streaming.tables import bind_checkpoint
+from murmur.streaming.tables import BatchLog, bind_checkpoint, latest_by
 
 REPORT_KEY = ["window_start", "source", "topic", "sentiment"]
 REPORT_COLUMNS = ["window_start", "window_end", "source", "topic", "sentiment", "count"]
@@ -25,22 +22,20 @@ def hourly_counts(store_stream: DataFrame, delay: str = "1 hour") -> DataFrame:
     return rows.groupBy(F.window("event_time", "1 hour"), "source", "topic", "sentiment").count()
 
 
+def _counts(root: str) -> BatchLog:
+    return BatchLog(posixpath.join(root, "counts"), latest_by(*REPORT_KEY))
+
+
 def start_report(store_stream: DataFrame, root: str, checkpoint: str, delay: str = "1 hour",
                  available_now: bool = False) -> StreamingQuery:
-    """Upsert hourly counts into ``<root>/counts`` as the store grows."""
+    """Keep hourly counts in ``<root>/counts`` current as the store grows. Each
+    batch writes the counts that it changed."""
     bind_checkpoint(store_stream.sparkSession, root, checkpoint)
-    path = posixpath.join(root, "counts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.select(F.col("window.start").alias("window_start"),
-                              F.col("window.end").alias("window_end"), "source", "topic",
-                              "sentiment", F.col("count").cast("bigint").alias("count"))
-        counts = counts.withColumn("window_date", dates.utc_date("window_start"))
-        counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            upsert(counts, path, REPORT_KEY, "window_date")
-        finally:
-            counts.unpersist()
+        _counts(root).write(batch.select(
+            F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "source",
+            "topic", "sentiment", F.col("count").cast("bigint").alias("count")), batch_id)
 
     writer = (hourly_counts(store_stream, delay).writeStream.outputMode("update")
               .foreachBatch(handle).option("checkpointLocation", checkpoint))
@@ -49,8 +44,13 @@ def start_report(store_stream: DataFrame, root: str, checkpoint: str, delay: str
     return writer.start()
 
 
+def compact_report(spark: SparkSession, root: str) -> None:
+    """Fold the counts written so far into one row per key."""
+    _counts(root).compact(spark)
+
+
 def read_report(spark: SparkSession, root: str) -> DataFrame:
-    table = read_or_none(spark, posixpath.join(root, "counts"))
+    table = _counts(root).read(spark)
     if table is None:
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, "
                                      "source string, topic string, sentiment string, "

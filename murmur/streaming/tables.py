@@ -9,16 +9,15 @@ here is keyed by the batch id and replaces exactly what that batch wrote:
   value that copies of a record share (its event date, say), so the check
   reads only the key columns of the few partitions a batch touches, probing
   them with the batch's broadcast keys.
-* :func:`murmur.sources.sinks.upsert` replaces rows by key inside the partitions an update
-  touches; applying the same update twice gives the same table.
-* :class:`BatchLog` keeps one partition per batch (for additive increments);
-  readers combine the partitions.
+* :class:`BatchLog` keeps one partition per batch, for increments or changed
+  values; readers combine them by key, and compaction does so for good.
 """
 
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -88,23 +87,69 @@ class KeyedTable:
 
 
 class BatchLog:
-    """One partition per micro-batch; a replayed batch replaces its partition."""
+    """Rows per micro-batch; a replayed batch replaces its own partition and no other.
 
-    def __init__(self, path: str):
+    ``fold`` combines rows of the same key; it must not matter whether it is
+    applied once or in steps. :meth:`compact` folds all batches so far into a
+    new folder and only then records that readers start from there, so an
+    interrupted compaction or write loses nothing.
+    """
+
+    def __init__(self, path: str, fold: Callable[[DataFrame], DataFrame] | None = None):
         self.path = path
+        self.fold = fold
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         (rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH).parquet(self.path))
+         .partitionBy(BATCH).parquet(posixpath.join(self.path, "batches")))
+
+    def _folded(self, spark: SparkSession) -> tuple[int, str] | None:
+        """The last batch that was folded, and the folder it was folded into."""
+        marks = read_or_none(spark, posixpath.join(self.path, "folded"))
+        return marks and marks.orderBy(F.desc("upto")).first()
 
     def read(self, spark: SparkSession) -> DataFrame | None:
-        return read_or_none(spark, self.path)
+        """All rows, folded; None before the first write."""
+        rows, folded = read_or_none(spark, posixpath.join(self.path, "batches")), self._folded(spark)
+        if rows is not None and folded:
+            rows = rows.where(F.col(BATCH) > folded[0]).unionByName(spark.read.parquet(folded[1]))
+        return self.fold(rows) if rows is not None and self.fold else rows
+
+    def compact(self, spark: SparkSession) -> None:
+        """Fold the batches so far into one row per key."""
+        rows = read_or_none(spark, posixpath.join(self.path, "batches"))
+        upto = rows and rows.agg(F.max(BATCH)).first()[0]
+        if upto is None or not self.fold:
+            return
+        folder = posixpath.join(self.path, f"base-{uuid.uuid4().hex}")
+        whole = self.read(spark)
+        whole = whole if BATCH in whole.columns else whole.withColumn(BATCH, F.lit(upto).cast("bigint"))
+        whole.write.parquet(folder)
+        spark.createDataFrame([(upto, folder)], "upto bigint, folder string").write.mode("append").parquet(
+            posixpath.join(self.path, "folded"))
 
     def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         """What one batch wrote (None when it wrote no rows), listing only its
         own folder."""
-        return read_or_none(spark, posixpath.join(self.path, f"{BATCH}={batch_id}"))
+        return read_or_none(spark, posixpath.join(self.path, "batches", f"{BATCH}={batch_id}"))
+
+
+def latest_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """A fold that keeps each key's row of the last batch."""
+    def fold(rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in keys and c != BATCH]
+        last = rows.groupBy(*keys).agg(F.max(F.struct(BATCH, *values)).alias("last"))
+        return last.select(*keys, "last.*")
+    return fold
+
+
+def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """A fold that adds up all other columns."""
+    def fold(rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in keys and c != BATCH]
+        return rows.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in values])
+    return fold
 
 
 def bind_checkpoint(spark: SparkSession, root: str, checkpoint: str) -> None:

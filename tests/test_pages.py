@@ -96,7 +96,7 @@ def test_page_operators(spark):
             ("https://n.example/search?q=x", "x", T, BARE)]
     df = spark.createDataFrame(rows, "page_url string, keyword string, fetched_at timestamp, "
                                      "html string")
-    parsed = pages.parse_pages(df).cache()
+    parsed = pages.parse_pages(df, search=True).union(pages.parse_pages(df, search=False)).cache()
     cards = pages.search_cards(parsed)
     assert [r["card_position"] for r in cards.orderBy("card_position").collect()] == [1, 2, 3]
     arts = pages.extract_articles(parsed)

@@ -52,7 +52,7 @@ def test_merge_in_batches_equals_one_merge(spark, sf_dir, con):
 
     from pyspark.sql import functions as F
 
-    from murmur.operators.store import MERGE_KEY, MERGE_VALUES, merge_into
+    from murmur.operators.store import MERGE_KEY, MERGE_VALUES, merge_into, read_merged
     from murmur.sources.tables import read_table
 
     rows = read_table(spark, sf_dir, "comment_store")
@@ -63,5 +63,7 @@ def test_merge_in_batches_equals_one_merge(spark, sf_dir, con):
     merge_into(early, path)
     merge_into(late, path)
     merge_into(late, path)
-    merged = spark.read.parquet(path).select(*MERGE_KEY, *MERGE_VALUES)
+    merged = read_merged(spark, path).select(*MERGE_KEY, *MERGE_VALUES)
     assert_same(merged, con, store.MERGED_STORE_SQL)
+    merge_into(read_merged(spark, path), path + "-compact")
+    assert spark.read.parquet(path + "-compact").count() == merged.count()

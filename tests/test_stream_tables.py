@@ -5,8 +5,7 @@ import datetime as dt
 import os
 import tempfile
 
-from murmur.sources.sinks import upsert
-from murmur.streaming.tables import BatchLog, KeyedTable
+from murmur.streaming.tables import BatchLog, KeyedTable, latest_by, summed_by
 
 D1, D2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
 
@@ -25,24 +24,27 @@ def test_keyed_table_across_batches(spark):
     assert got == [(1, "a", D1), (2, "b", None), (3, "c", D2)]
 
 
-def test_upsert_and_batch_log(spark):
-    root = tempfile.mkdtemp(prefix="murmur-upsert-")
-    path = os.path.join(root, "counts")
-    schema = "w string, s string, n bigint, d date"
-    upsert(spark.createDataFrame([("h1", "x", 1, D1), ("h1", None, 2, D1)], schema), path,
-           ["w", "s"], "d")
-    upsert(spark.createDataFrame([("h1", None, 5, D1), ("h2", "x", 1, D2)], schema), path,
-           ["w", "s"], "d")
-    upsert(spark.createDataFrame([("h1", None, 5, D1), ("h2", "x", 1, D2)], schema), path,
-           ["w", "s"], "d")
-    got = sorted(((r["w"], r["s"] or "", r["n"]) for r in spark.read.parquet(path).collect()))
-    assert got == [("h1", "", 5), ("h1", "x", 1), ("h2", "x", 1)]
-
-    log = BatchLog(os.path.join(root, "inc"))
+def test_batch_log_adds_increments_once(spark):
+    log = BatchLog(os.path.join(tempfile.mkdtemp(prefix="murmur-log-"), "inc"), summed_by("w"))
     log.write(spark.createDataFrame([("a", 1)], "w string, n bigint"), 0)
-    log.write(spark.createDataFrame([("a", 2)], "w string, n bigint"), 1)
-    log.write(spark.createDataFrame([("a", 2)], "w string, n bigint"), 1)
-    assert sum(r["n"] for r in log.read(spark).collect()) == 3
+    for _ in range(2):  # the second write is a replay
+        log.write(spark.createDataFrame([("a", 2), ("b", 1)], "w string, n bigint"), 1)
+    assert sorted(map(tuple, log.read(spark).collect())) == [("a", 3), ("b", 1)]
+    log.compact(spark)
+    assert sorted(map(tuple, log.read(spark).select("w", "n").collect())) == [("a", 3), ("b", 1)]
+    log.write(spark.createDataFrame([("b", 4)], "w string, n bigint"), 2)
+    log.compact(spark)
+    log.compact(spark)
+    assert sorted(map(tuple, log.read(spark).select("w", "n").collect())) == [("a", 3), ("b", 5)]
+
+
+def test_batch_log_keeps_latest_values(spark):
+    log = BatchLog(os.path.join(tempfile.mkdtemp(prefix="murmur-log-"), "counts"), latest_by("w", "s"))
+    log.write(spark.createDataFrame([("h1", "x", 1), ("h1", None, 2)], "w string, s string, n bigint"), 0)
+    log.compact(spark)
+    log.write(spark.createDataFrame([("h1", None, 5), ("h2", "x", 1)], "w string, s string, n bigint"), 1)
+    got = sorted((r["w"], r["s"] or "", r["n"]) for r in log.read(spark).collect())
+    assert got == [("h1", "", 5), ("h1", "x", 1), ("h2", "x", 1)]
 
 
 def test_batch_log_empty_batch(spark):

@@ -36,11 +36,13 @@ def lexicon(spark):
     return spark.createDataFrame(LEXICON, "word string, score int")
 
 
-@pytest.mark.parametrize("method", ["map", "join"])
-def test_clean_score_label(spark, lexicon, method):
+@pytest.mark.parametrize("extra", [0, 50_000])
+def test_clean_score_label(spark, lexicon, extra):
+    """Also with many more words than the comments use."""
+    lexicon = lexicon.union(spark.range(extra).selectExpr("concat('zz', id)", "cast(id % 9 as int)"))
     rows = [(i, c) for i, (c, _, _) in enumerate(CLEAN_CASES)]
     df = spark.createDataFrame(rows, "id int, comment string")
-    out = {r["id"]: r for r in score_text(df, lexicon, key="id", method=method).collect()}
+    out = {r["id"]: r for r in score_text(df, lexicon).collect()}
     for i, (_, cleaned, label) in enumerate(CLEAN_CASES):
         assert out[i]["cleaned_comment"] == cleaned, CLEAN_CASES[i]
         assert out[i]["sentiment"] == label, CLEAN_CASES[i]
