@@ -56,14 +56,15 @@ def mark_copies(docs: DataFrame, digit: int = 64) -> DataFrame:
         *rows, F.col(doc_id).alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"))
     # Rows that repeat the id that stays are told apart by their order; the others spread by their id.
     stays = F.col(doc_id).eqNullSafe(F.col("keep"))
-    order = Window.partitionBy("level", "next", F.when(~stays, F.col(doc_id))).orderBy(doc_id)
+    order = Window.partitionBy("level", "next", F.when(~stays, F.col(doc_id))).orderBy(stays.desc())
     copies = reduce(DataFrame.union, shared).select("*", (F.row_number().over(order) == 1).alias("first"))
     return single.union(copies.select(*rows, "keep", "size", stays & F.col("first")))
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """One row of each text, the one with the largest doc_id; columns stay as they are."""
-    return mark_copies(docs).where("kept").select(*docs.columns)
+    names = [c if c.lower() in ("doc_id", "text") else f"column{i}" for i, c in enumerate(docs.columns)]
+    return mark_copies(docs.toDF(*names)).where("kept").select(*names).toDF(*docs.columns)
 
 
 def documents_copies(spark, base: str) -> DataFrame:
