@@ -31,9 +31,13 @@ def labelled_sample(labels: DataFrame, label: str, docs: DataFrame, per_label: i
     are ranked; the list of picked ids is small by construction and goes to
     every task that scans the texts. An id that repeats counts once.
     """
-    ids = labels.select("doc_id", F.col(label).alias("label")).where("doc_id is not null and label is not null")
-    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64(F.col("doc_id").cast("string")), "doc_id"))
-    picked = ids.distinct().withColumn("rank", rank).where(F.col("rank") <= per_label).select("doc_id", "label")
+    picked = labels.select("doc_id", F.col(label).alias("label")).where("doc_id is not null and label is not null").distinct()
+    picked = picked.withColumn("pick", F.xxhash64(F.col("doc_id").cast("string")))
+    # First within 64 shares of a label, so that a frequent one is no single task's work.
+    for group in (["label", F.pmod("pick", F.lit(64))], ["label"]):
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy("pick", "doc_id"))
+        picked = picked.withColumn("rank", rank).where(F.col("rank") <= per_label).drop("rank")
+    picked = picked.select("doc_id", "label")
     found = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(picked), "doc_id")
     return found.dropDuplicates(["doc_id", "label"]).select("label", "text")
 
