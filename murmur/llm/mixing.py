@@ -70,6 +70,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     digest = F.xxhash64(F.col("doc_id").cast("string"), "text")
     sized = docs.select("doc_id", digest.alias("digest"), "source",
                         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    # Counting words costs the most by far, and range-sorting reads its input twice.
+    sized = written(sized, folder, "sizes")
     placed = running_total(sized, "source", ["digest", "doc_id", "size"], "size", folder, "documents")
     # The prefix sums have been written with the sizes: the sources are counted from that table, not from the texts.
     placed = written(placed, folder, "placed")
