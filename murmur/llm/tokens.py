@@ -25,7 +25,7 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\
          r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+")
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Texts and words handled at once, and encoded words a Python worker remembers.
-TEXTS_AT_ONCE, WORDS_KEPT = 500, 400_000
+TEXTS_AT_ONCE, WORDS_KEPT = 300, 200_000
 LONG_WORD = 100
 
 
