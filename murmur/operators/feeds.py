@@ -194,7 +194,7 @@ def video_feed_messages(polls: DataFrame, subs: DataFrame, n: int = 5,
     poll; then every matching subscription gets it once.
     """
     top = latest_comments(polls, n).where(F.col("comment_id").isNotNull())
-    first = first_sightings(top, ["fetched_at", "poll_id"], ["video_id", "comment_id"],
+    first = first_sightings(top, ["fetched_at", "poll_id", "rank"], ["video_id", "comment_id"],
                             ["text", "published_time"])
     fresh = filter_recent(first, limit)
     subscribers = _feed_subscribers(subs, "videos", "video_id")
@@ -205,6 +205,36 @@ def video_feed_messages(polls: DataFrame, subs: DataFrame, n: int = 5,
         F.col("video_id").alias("videoId"), F.col("text").alias("comment"), "topic")
 
 
+def video_feed_losses(polls: DataFrame, n: int = 5, limit: str = "5 minutes") -> DataFrame:
+    """Per video, how many of its comments the feed sends, and why it loses the others.
+
+    The rules are those of :func:`video_feed_messages` without subscriptions:
+    ``sent`` or ``stale`` is decided at the first poll that has the comment
+    among its ``n`` newest, ``cut`` comments never are, ``undated`` ones have no
+    publish time in any poll. The polls are read once; each comment's
+    sightings are combined before the shuffle.
+    """
+    stale_before = F.col("fetched_at") - F.expr(f"INTERVAL {limit}")
+    seen = F.transform("items", lambda item: F.struct(
+        _comment_struct(item).getField("comment_id").alias("comment_id"),
+        _comment_struct(item).getField("published_time").isNotNull().alias("dated"),
+        F.lit(None).cast("boolean").alias("stale")))
+    kept = F.transform("newest", lambda c: F.struct(
+        c.getField("comment_id").alias("comment_id"), F.lit(True).alias("dated"),
+        (c.getField("published_time") < stale_before).alias("stale")))
+    sightings = newest_per_poll(polls, n).select(
+        "video_id", "fetched_at", "poll_id", F.inline(F.concat(seen, kept)))
+    first = F.min(F.when(F.col("stale").isNotNull(), F.struct("fetched_at", "poll_id", "stale")))
+    comments = (sightings.where(F.col("comment_id").isNotNull()).groupBy("video_id", "comment_id")
+                .agg(F.max("dated").alias("dated"), first.getField("stale").alias("stale")))
+    return comments.groupBy("video_id").agg(
+        F.count("*").alias("comments"),
+        F.count_if(~F.col("stale")).alias("sent"),
+        F.count_if("stale").alias("stale"),
+        F.count_if(F.col("dated") & F.col("stale").isNull()).alias("cut"),
+        F.count_if(~F.col("dated")).alias("undated"))
+
+
 def tweet_feed_messages(tweets: DataFrame, subs: DataFrame, limit: int = 20) -> DataFrame:
     """Tweets as messages for each subscription with tweets on; positions
     1..``limit`` of each search, topic set to the keyword, no de-duplication."""
@@ -245,6 +275,30 @@ def envelope_rows(df: DataFrame) -> DataFrame:
     return df.select("subscription_id", *MESSAGE_COLUMNS)
 
 
+FEED_SOURCES = {"videos": "youtube", "tweets": "Twitter", "news": "newsportal"}
+
+
+def subscription_digest(feeds: DataFrame, scored: DataFrame) -> DataFrame:
+    """What each subscription feed brought: messages, labels and the last message's time.
+
+    ``feeds`` are :func:`subscription_feeds` rows, ``scored`` messages with
+    ``subscription_id``, ``source``, ``event_time`` and ``sentiment``. Messages
+    are counted before the join, so only one row a feed is joined.
+    """
+    found = scored.groupBy("subscription_id", "source").agg(
+        F.count("*").alias("messages"), F.countDistinct("message_id").alias("distinct_messages"),
+        *[F.count_if(F.col("sentiment") == name).alias(name.lower())
+          for name in ("POSITIVE", "NEUTRAL", "NEGATIVE")],
+        F.max("event_time").alias("last_time"))
+    source = F.create_map(*[F.lit(x) for pair in FEED_SOURCES.items() for x in pair])[F.col("feed")]
+    counts = ["messages", "distinct_messages", "positive", "neutral", "negative"]
+    return (feeds.withColumn("source", source).join(found, ["subscription_id", "source"], "left")
+            .select("subscription_id", "feed", "topic",
+                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts],
+                    (F.col("positive") / F.col("messages") * 100).alias("positive_percentage"),
+                    "last_time"))
+
+
 def with_json_value(df: DataFrame) -> DataFrame:
     """Adds ``value``: the UTF-8 JSON envelope with every field (and the
     subscription id when present), nulls written as JSON null."""

@@ -19,6 +19,8 @@ from pyspark.ml.feature import (HashingTF, IDF, IndexToString, RegexTokenizer,
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from murmur.operators.sentiment import score_text
+
 TOKEN_PATTERN = r"[\p{L}\p{N}_]+"
 
 
@@ -67,6 +69,28 @@ def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     return out.drop(*helpers)
 
 
+def label_any_language(comments: DataFrame, lexicon: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add ``method`` and ``sentiment`` to comments: the lexicon's label where it knows
+    a word (``lexicon``), else what the model reads from the raw text (``model``).
+
+    Both are null for a null comment. The model sees an empty text where the
+    lexicon decides, so it does no work there.
+    """
+    scored = score_text(comments.drop("sentiment", "method"), lexicon)
+    by_lexicon = F.col("matched") > 0
+    asked = scored.select(*[c for c in comments.columns if c not in ("comment", "sentiment", "method")],
+                          F.col("comment").alias("_original"), by_lexicon.alias("_known"),
+                          F.col("sentiment").alias("_label"),
+                          F.when(~by_lexicon, F.col("comment")).alias("comment"))
+    given = F.col("_original").isNotNull()
+    return (predict(model, asked)
+            .withColumn("method", F.when(given, F.when(F.col("_known"), "lexicon").otherwise("model")))
+            .withColumn("sentiment", F.when(given, F.when(F.col("_known"), F.col("_label"))
+                                            .otherwise(F.col("prediction"))))
+            .withColumn("comment", F.col("_original"))
+            .drop("_original", "_known", "_label", "prediction"))
+
+
 def save(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 

@@ -77,6 +77,23 @@ def resolve_links(cards: DataFrame, articles: DataFrame) -> DataFrame:
         "card_title", "link", "title", "date_text")
 
 
+def fetch_backlog(cards: DataFrame, pages: DataFrame) -> DataFrame:
+    """Links shown by search cards whose article was never fetched successfully.
+
+    Cards and pages are each reduced to one row a link before they are joined,
+    so a link found by very many searches is no hot key.
+    """
+    found = (cards.where("link <> ''").groupBy("link")
+             .agg(F.count("*").alias("cards"), F.min("fetched_at").alias("first_seen"),
+                  F.max("fetched_at").alias("last_seen")))
+    tried = (pages.where(F.col("keyword").isNull()).groupBy(F.col("page_url").alias("link"))
+             .agg(F.count("html").alias("fetched"),
+                  F.count_if(F.col("html").isNull()).alias("failed")))
+    return (found.join(tried, "link", "left").where(F.coalesce("fetched", F.lit(0)) == 0)
+            .select("link", "cards", "first_seen", "last_seen",
+                    F.coalesce("failed", F.lit(0)).cast("bigint").alias("failed_fetches")))
+
+
 def drop_invalid_dates(articles: DataFrame, zone: str = "UTC") -> DataFrame:
     """Articles whose date text parses (long form usually), with the parsed time;
     ``zone`` is the site's clock for dates written without one."""

@@ -301,3 +301,38 @@ def multi_topic_messages(store: DataFrame) -> DataFrame:
     pairs = store.where(F.col("message_id").isNotNull() & F.col("topic").isNotNull())
     return (pairs.select("message_id", "topic").distinct().groupBy("message_id")
             .agg(F.count("*").alias("topics")).where("topics >= 2"))
+
+
+def complaint_words(df: DataFrame, lexicon: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` words of each topic that set its negative comments apart.
+
+    Words are ranked by the log-likelihood ratio of "holds the word" against
+    "is negative" over the topic's comments; lexicon words are left out, since
+    they only restate the mood. Comments are reduced to counts per topic and
+    word before anything is joined.
+    """
+    rows = df.where("topic IS NOT NULL AND comment IS NOT NULL AND sentiment IS NOT NULL").select(
+        "topic", (F.col("sentiment") == "NEGATIVE").alias("bad"), "comment")
+    topics = rows.groupBy("topic").agg(F.count("*").alias("n"), F.count_if("bad").alias("m"))
+    words = (rows.select("topic", "bad", F.explode(F.array_distinct(text.clean_tokens("comment"))).alias("word"))
+             .groupBy("topic", "word")
+             .agg(F.count("*").alias("comments"), F.count_if("bad").alias("negative")))
+    known = lexicon.where(F.col("word").isNotNull()).select("word").distinct()
+    wide = "decimal(19,0)"
+    # Compared as products of whole numbers: a quotient could round two unequal shares to one.
+    more_often = (F.col("negative").cast(wide) * F.col("n").cast(wide)
+                  > F.col("m").cast(wide) * F.col("comments").cast(wide))
+    counts = words.join(known, "word", "left_anti").join(topics, "topic").where(more_often)
+
+    def cell(observed: Column, row: Column, column: Column) -> Column:
+        expected = row.cast("double") * column / F.col("n")
+        return F.when(observed > 0, observed * F.ln(observed / expected)).otherwise(0.0)
+
+    held, bad, held_bad = F.col("comments"), F.col("m"), F.col("negative")
+    rest, good = F.col("n") - held, F.col("n") - bad
+    score = 2 * (cell(held_bad, held, bad) + cell(held - held_bad, held, good)
+                 + cell(bad - held_bad, rest, bad) + cell(good - held + held_bad, rest, good))
+    w = Window.partitionBy("topic").orderBy(F.round("score", 6).desc(), "word")
+    return (counts.withColumn("score", score).withColumn("rank", F.row_number().over(w))
+            .where(F.col("rank") <= int(n))
+            .select("topic", "rank", "word", "comments", "negative", "score"))

@@ -39,3 +39,19 @@ def score_text(df: DataFrame, lexicon: DataFrame, comment: str = "comment",
 def enrich(df: DataFrame, lexicon: DataFrame, comment: str = "comment") -> DataFrame:
     """:func:`score_text` without the intermediate sum columns."""
     return score_text(df, lexicon, comment).drop("matched", "score_sum")
+
+
+def learn_lexicon(labelled: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Score each cleaned word by the labels of the comments that hold it, in -100..100.
+
+    A word counts once a comment. ``lexicon_score`` is its score in ``lexicon``
+    (the smallest, if repeated), null where it has none.
+    """
+    words = labelled.select("label", F.explode(F.array_distinct(text.clean_tokens("comment"))).alias("word"))
+    counts = words.groupBy("word").agg(
+        F.count("*").alias("comments"), F.count_if(F.col("label") == "POSITIVE").alias("positive"),
+        F.count_if(F.col("label") == "NEGATIVE").alias("negative"))
+    score = F.round((F.col("positive") - F.col("negative")) * 100 / F.col("comments")).cast("int")
+    current = lexicon.groupBy("word").agg(F.min("score").alias("lexicon_score"))
+    return (counts.join(current, "word", "left")
+            .select("word", "comments", "positive", "negative", score.alias("score"), "lexicon_score"))

@@ -1,13 +1,12 @@
 """The sentiment dashboard: every panel, refreshed on a fixed period.
 
-:func:`refresh` scans the store once: the filtered rows are persisted, each
-panel is a small aggregation over them, and the panels are written together as
-one snapshot (partitioned by panel) so a front end reads a consistent set.
-
-On a large store, :func:`refresh_with_counts` builds the metric panels from
-the hourly counts table that the streaming report keeps current (one row per
-hour, source, topic and label) and scans raw text only for the word and
-search panels.
+:func:`refresh` reduces the filtered store to counts per period, source, topic
+and label, from which all metric panels are built; only the word and search
+panels read comment text. The panels are written together as one snapshot
+(partitioned by panel), so a front end reads a consistent set.
+
+On a large store, :func:`refresh_with_counts` takes those counts from the
+table that the streaming report keeps current instead.
 """
 
 from __future__ import annotations
@@ -15,19 +14,22 @@ from __future__ import annotations
 import posixpath
 import time
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.functions import dates
 from murmur.operators import report as ops
 from murmur.plans.report import DEFAULT_PATTERN, report_rows
-from murmur.session import run_dir
+from murmur.session import checkpointed, run_dir
 from murmur.sources import sinks
 
+PANEL_COLUMNS = ["panel", "grp", "item", "period", "rank", "value", "text"]
+
+
 def _panel(name: str, df: DataFrame, grp=None, item=None, period=None, rank=None,
-           value=None) -> DataFrame:
+           value=None, text=None) -> DataFrame:
     def col(c, t):
         if c is None:
             return F.lit(None).cast(t)
@@ -35,56 +37,52 @@ def _panel(name: str, df: DataFrame, grp=None, item=None, period=None, rank=None
 
     return df.select(F.lit(name).alias("panel"), col(grp, "string").alias("grp"),
                      col(item, "string").alias("item"), col(period, "timestamp").alias("period"),
-                     col(rank, "int").alias("rank"), col(value, "double").alias("value"))
+                     col(rank, "int").alias("rank"), col(value, "double").alias("value"),
+                     col(text, "string").alias("text"))
 
 
-def panels(rows: DataFrame, grain: str = "hour", term: str = DEFAULT_PATTERN,
-           top_n: int = 10, topic_n: int = 5) -> list[DataFrame]:
-    """Every panel of the report over already filtered rows, in one long schema."""
-    summary = ops.summary_metrics(rows)
-    out = [
-        _panel("summary", summary, item=F.lit("comments"), value="comments"),
-        _panel("summary", summary, item=F.lit("topics"), value="topics"),
-        _panel("summary", summary, item=F.lit("sources"), value="sources"),
-        _panel("sentiment_distribution", ops.sentiment_distribution(rows), item="sentiment",
-               value="count"),
-        _panel("source_distribution", ops.source_distribution(rows), item="source",
-               value="count"),
-        _panel("positive_share", ops.positive_share(rows, grain), grp="source", period="period",
-               value="positive_percentage"),
-        _panel("sentiment_by_topic", ops.sentiment_by_topic(rows), grp="topic",
-               value="positive_percentage"),
+def choice_panels(rows: DataFrame) -> list[DataFrame]:
+    """What the filters offer: values of each facet and the date range of all rows."""
+    return [
+        _panel("filter_choices", ops.facet_values(rows), grp="facet", item="value"),
+        _panel("date_bounds", ops.date_bounds(rows).unpivot(
+            [], ["first_time", "last_time"], "bound", "time"), item="bound", period="time"),
+    ]
+
+
+def text_panels(rows: DataFrame, term: str = DEFAULT_PATTERN, top_n: int = 10,
+                topic_n: int = 5) -> list[DataFrame]:
+    """The panels that read comment text: top words and the comments a search finds."""
+    return [
         _panel("top_words", ops.top_words(rows, top_n), item="word", rank="rank", value="count"),
         _panel("top_words_by_topic", ops.top_words_by_topic(rows, topic_n), grp="topic",
                item="word", rank="rank", value="count"),
         _panel("search", ops.search_comments(rows, term), grp="topic", item="doc_id",
-               period="event_time", value=F.lit(1.0)),
+               period="event_time", text="comment"),
     ]
-    return out
 
 
-# ----------------------------------------------------------------- panels from hourly counts
+# ----------------------------------------------------------------- panels from counts
 
 COUNT_COLUMNS = ["window_start", "source", "topic", "sentiment", "count"]
 
 
-def hourly_counts(rows: DataFrame) -> DataFrame:
-    """Batch form of the streaming hourly counts: rows per (hour, source, topic,
-    sentiment). Use it to back-fill the counts table the stream keeps current."""
-    return (rows.groupBy(F.window("event_time", "1 hour").start.alias("window_start"),
+def period_counts(rows: DataFrame, grain: str = "hour") -> DataFrame:
+    """Rows per (period, source, topic, sentiment), periods cut in UTC. With grain
+    ``hour`` these are the counts the streaming report keeps: use it to back-fill them."""
+    return (rows.groupBy(dates.utc_trunc(grain, "event_time").alias("window_start"),
                          "source", "topic", "sentiment")
-            .agg(F.count(F.lit(1)).alias("count")))
+            .agg(F.count("*").alias("count")))
 
 
 def count_panels(counts: DataFrame, grain: str = "hour") -> list[DataFrame]:
-    """The metric panels from hourly counts instead of raw rows.
+    """The metric panels from counts per period instead of raw rows.
 
-    The counts table holds one row per (hour, source, topic, label), so on a
-    large store these panels read megabytes, not the store. ``grain`` is
-    ``hour`` or ``day``. Distinct topics and sources are exact.
+    ``grain`` must not be finer than the counts' periods. Distinct topics and
+    sources are exact.
     """
-    if grain not in ("hour", "day"):
-        raise ValueError("panels from hourly counts need grain 'hour' or 'day'")
+    if grain not in ops.GRAINS:
+        raise ValueError(f"grain must be one of {ops.GRAINS}")
     n = F.sum("count")
 
     def by_label(lab: str):
@@ -111,33 +109,29 @@ def count_panels(counts: DataFrame, grain: str = "hour") -> list[DataFrame]:
     ]
 
 
+def _write_snapshot(spark: SparkSession, parts: list[DataFrame], out_dir: str) -> DataFrame:
+    sinks.overwrite_partitions(reduce(DataFrame.unionByName, parts), out_dir, ["panel"])
+    return spark.read.parquet(out_dir).select(*PANEL_COLUMNS)
+
+
 def refresh(spark: SparkSession, base_dir: str, out_dir: str, grain: str = "hour",
             term: str = DEFAULT_PATTERN, **filters) -> DataFrame:
-    """One refresh: scan and filter once, build every panel, write the snapshot."""
-    rows = report_rows(spark, base_dir, **filters).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        parts = panels(rows, grain, term)
-        snapshot = parts[0]
-        for p in parts[1:]:
-            snapshot = snapshot.unionByName(p)
-        sinks.overwrite_partitions(snapshot, out_dir, ["panel"])
-    finally:
-        rows.unpersist()
-    return spark.read.parquet(out_dir).select("panel", "grp", "item", "period", "rank", "value")
+    """One refresh: count the filtered store once, build every panel, write the snapshot."""
+    rows = report_rows(spark, base_dir, **filters)
+    counts = checkpointed(period_counts(rows, grain))
+    return _write_snapshot(spark, choice_panels(report_rows(spark, base_dir))
+                           + count_panels(counts, grain) + text_panels(rows, term), out_dir)
 
 
 def refresh_with_counts(spark: SparkSession, counts_path: str, base_dir: str, out_dir: str,
                         grain: str = "hour", term: str = DEFAULT_PATTERN) -> DataFrame:
     """One refresh with metric panels from the hourly counts at ``counts_path``
-    and text panels (top words, search) from the store."""
-    counts = spark.read.parquet(counts_path).select(*COUNT_COLUMNS)
-    rows = report_rows(spark, base_dir)
-    parts = count_panels(counts, grain) + panels(rows, grain, term)[7:]
-    snapshot = parts[0]
-    for p in parts[1:]:
-        snapshot = snapshot.unionByName(p)
-    sinks.overwrite_partitions(snapshot, out_dir, ["panel"])
-    return spark.read.parquet(out_dir).select("panel", "grp", "item", "period", "rank", "value")
+    and the others from the store; ``grain`` is ``hour`` or ``day``."""
+    if grain not in ("hour", "day"):
+        raise ValueError("panels from hourly counts need grain 'hour' or 'day'")
+    counts, rows = spark.read.parquet(counts_path).select(*COUNT_COLUMNS), report_rows(spark, base_dir)
+    return _write_snapshot(spark, choice_panels(rows) + count_panels(counts, grain)
+                           + text_panels(rows, term), out_dir)
 
 
 def dashboard_report(spark: SparkSession, base_dir: str, out_dir: str | None = None,

@@ -7,10 +7,10 @@ Each job takes ``(spark, base_dir)`` and reads the landed tables it needs
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from murmur.functions import dates
 from murmur.operators import feeds as ops
 from murmur.operators import pages as page_ops
 from murmur.operators.sentiment import enrich
@@ -48,6 +48,11 @@ def filter_recent(spark: SparkSession, base_dir: str, limit: str = "5 minutes")
     return ops.filter_recent(comments, limit).drop("published_at")
 
 
+def video_feed_losses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per video, how many comments the feed sends and how many it loses, by cause."""
+    return ops.video_feed_losses(_t(spark, base_dir, "video_polls"))
+
+
 # ----------------------------------------------------------------- tweets
 
 def tweet_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -77,8 +82,12 @@ def route_subscriptions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- messages per feed
 
-def _publish(rows: DataFrame, out_dir: str) -> None:
-    sinks.write_json_lines(ops.with_json_value(rows), out_dir)
+def _publish(rows: DataFrame, out_dir: str, kafka: tuple[str, str] | None) -> None:
+    messages = ops.with_json_value(rows)
+    if kafka:
+        sinks.publish_to_kafka(messages, *kafka)
+    else:
+        sinks.write_json_lines(messages, out_dir)
 
 
 def video_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,27 +110,33 @@ def news_messages(spark: SparkSession, base_dir: str) -> DataFrame:
                                   _t(spark, base_dir, "subscriptions"))
 
 
-def _ingest(spark: SparkSession, rows: DataFrame, job: str, out_dir: str | None) -> DataFrame:
+def _ingest(spark: SparkSession, rows: DataFrame, job: str, out_dir: str | None,
+            kafka: tuple[str, str] | None) -> DataFrame:
+    """Write ``rows`` and publish them to a JSON-lines folder, or to the log where
+    ``kafka`` names (servers, topic)."""
     path = out_dir or run_dir(spark, job)
     sinks.write_table(rows, path + "/rows")
     written = spark.read.parquet(path + "/rows")
-    _publish(written, path + "/messages")
+    _publish(written, path + "/messages", kafka)
     return written
 
 
-def video_feed_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Video comment messages for subscribed videos, published as JSON lines."""
-    return _ingest(spark, video_messages(spark, base_dir), "video_feed", out_dir)
+def video_feed_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                      kafka: tuple[str, str] | None = None) -> DataFrame:
+    """Video comment messages for subscribed videos, published as JSON."""
+    return _ingest(spark, video_messages(spark, base_dir), "video_feed", out_dir, kafka)
 
 
-def tweet_feed_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Tweet messages per subscription, published as JSON lines."""
-    return _ingest(spark, tweet_messages(spark, base_dir), "tweet_feed", out_dir)
+def tweet_feed_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                      kafka: tuple[str, str] | None = None) -> DataFrame:
+    """Tweet messages per subscription, published as JSON."""
+    return _ingest(spark, tweet_messages(spark, base_dir), "tweet_feed", out_dir, kafka)
 
 
-def news_feed_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Article messages per subscription, published as JSON lines."""
-    return _ingest(spark, news_messages(spark, base_dir), "news_feed", out_dir)
+def news_feed_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                     kafka: tuple[str, str] | None = None) -> DataFrame:
+    """Article messages per subscription, published as JSON."""
+    return _ingest(spark, news_messages(spark, base_dir), "news_feed", out_dir, kafka)
 
 
 def all_feed_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -131,40 +146,44 @@ def all_feed_messages(spark: SparkSession, base_dir: str) -> DataFrame:
             .unionByName(ops.envelope_rows(news_messages(spark, base_dir))))
 
 
-def ingest_all_feeds(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge every feed into one message set and publish it to the log folder."""
-    return _ingest(spark, all_feed_messages(spark, base_dir), "all_feeds", out_dir)
+def ingest_all_feeds(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                     kafka: tuple[str, str] | None = None) -> DataFrame:
+    """Merge every feed into one message set and publish it to the log."""
+    return _ingest(spark, all_feed_messages(spark, base_dir), "all_feeds", out_dir, kafka)
 
 
-def feeds_to_store(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """From landed feeds straight to the scored comment table.
+def _scored_messages(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
+    """The feeds' messages that have a comment and a date, cleaned, scored and labelled.
 
-    Messages with a comment and a canonical date are cleaned, scored and
-    labelled and written partitioned by event date; the others go to a reject
-    folder with reason ``no_comment`` or ``bad_date``.
+    All messages are written under ``path`` first, so that pages are parsed once
+    and nothing is held in memory; those left out go to ``path``/rejects with
+    reason ``no_comment`` or ``bad_date``.
     """
-    from murmur.functions import dates
+    reason = (F.when(F.col("comment").isNull(), F.lit("no_comment"))
+              .when(F.col("event_time").isNull(), F.lit("bad_date")))
+    dated = all_feed_messages(spark, base_dir).withColumn("event_time", dates.parse_canonical("date"))
+    sinks.write_table(dated.withColumn("reason", reason), path + "/messages")
+    messages = spark.read.parquet(path + "/messages")
+    sinks.write_table(messages.where(F.col("reason").isNotNull()), path + "/rejects")
+    return enrich(messages.where(F.col("reason").isNull()), _t(spark, base_dir, "lexicon"))
 
+
+def feeds_to_store(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """From landed feeds straight to the scored comment table, partitioned by event date."""
     path = out_dir or run_dir(spark, "feeds_to_store")
-    msgs = all_feed_messages(spark, base_dir).withColumn(
-        "event_time", dates.parse_canonical("date"))
-    msgs = msgs.withColumn("reason", F.when(F.col("comment").isNull(), F.lit("no_comment"))
-                           .when(F.col("event_time").isNull(), F.lit("bad_date")))
-    msgs = msgs.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sinks.write_table(msgs.where(F.col("reason").isNotNull()), path + "/rejects")
-        accepted = msgs.where(F.col("reason").isNull()).withColumn(
-            "event_date", dates.utc_date("event_time"))
-        scored = enrich(accepted, _t(spark, base_dir, "lexicon")).select(
-            "subscription_id", "source", "event_time", "event_date",
-            F.col("videoId").alias("item_id"), "message_id", "comment", "topic",
-            "cleaned_comment", "polarity", "sentiment")
-        sinks.overwrite_partitions(scored, path + "/comments", ["event_date"])
-    finally:
-        msgs.unpersist()
-    return spark.read.parquet(path + "/comments").select(
-        "subscription_id", "source", "event_time", "event_date", "item_id", "message_id",
-        "comment", "topic", "cleaned_comment", "polarity", "sentiment")
+    columns = ["subscription_id", "source", "event_time", "event_date", "item_id", "message_id",
+               "comment", "topic", "cleaned_comment", "polarity", "sentiment"]
+    scored = (_scored_messages(spark, base_dir, path)
+              .withColumn("event_date", dates.utc_date("event_time"))
+              .withColumnRenamed("videoId", "item_id").select(*columns))
+    sinks.overwrite_partitions(scored, path + "/comments", ["event_date"])
+    return spark.read.parquet(path + "/comments").select(*columns)
+
+
+def subscription_digest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each subscription got from each of its feeds, also from those that brought nothing."""
+    scored = _scored_messages(spark, base_dir, run_dir(spark, "subscription_digest"))
+    return ops.subscription_digest(subscription_feeds(spark, base_dir), scored)
 
 
 # ----------------------------------------------------------------- social posts
@@ -287,3 +306,17 @@ SELECT post_url, fetched_at, any_value(post_id) AS post_id, CAST(count(*) AS BIG
        CAST(count(*) FILTER (WHERE label = 'NEGATIVE') AS BIGINT) AS negative
 FROM lab GROUP BY post_url, fetched_at
 """
+
+VIDEO_FEED_LOSSES_SQL = f"""
+WITH c AS (SELECT video_id, comment_id, bool_or(published_time IS NOT NULL) AS dated
+           FROM ({_VIDEO_ROWS}) WHERE comment_id IS NOT NULL GROUP BY video_id, comment_id),
+k AS (SELECT video_id, comment_id, published_time >= fetched_at - INTERVAL 5 MINUTE AS fresh
+      FROM ({_LATEST}) WHERE comment_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY video_id, comment_id
+                                 ORDER BY fetched_at, poll_id, published_time DESC) = 1)
+SELECT video_id, count(*) AS comments, count(*) FILTER (WHERE fresh) AS sent,
+       count(*) FILTER (WHERE NOT fresh) AS stale,
+       count(*) FILTER (WHERE dated AND fresh IS NULL) AS cut,
+       count(*) FILTER (WHERE NOT dated) AS undated
+FROM c LEFT JOIN k USING (video_id, comment_id) GROUP BY video_id
+"""

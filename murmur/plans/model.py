@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.operators import model as ops
+from murmur.operators import sentiment
+from murmur.plans import sql
 from murmur.session import run_dir
-from murmur.sources.tables import read_table
+from murmur.sources import sinks
+from murmur.sources.tables import read_table, table_path
 
 
 def _labelled(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -46,3 +49,39 @@ def model_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
 def evaluate_sentiment_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out accuracy next to the majority-label rate."""
     return ops.evaluate(model_sentiment(spark, base_dir))
+
+
+def multilingual_labels(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Label every stored comment in any language: by the lexicon where it knows a
+    word, else by the saved model; writes the relabelled comments as a table."""
+    model = ops.load(train_and_save(spark, base_dir))
+    labelled = ops.label_any_language(read_table(spark, base_dir, "comment_store"),
+                                      read_table(spark, base_dir, "lexicon"), model)
+    path = out_dir or run_dir(spark, "multilingual_labels")
+    sinks.write_table(labelled, path)
+    return spark.read.parquet(path).select("doc_id", "method", "sentiment")
+
+
+def learn_lexicon(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Word scores derived from the labelled comments, beside the current scores.
+
+    The new scores are also written as table ``lexicon`` under ``out_dir``, in
+    the form the scoring jobs read.
+    """
+    learned = sentiment.learn_lexicon(_labelled(spark, base_dir), read_table(spark, base_dir, "lexicon"))
+    folder = out_dir or run_dir(spark, "learned_lexicon")
+    sinks.write_table(learned.select("word", "score"), table_path(folder, "lexicon"))
+    return learned
+
+
+# ----------------------------------------------------------------- reference SQL
+
+LEARNED_LEXICON_SQL = f"""
+WITH w AS (SELECT label, unnest(list_distinct({sql.tokens('comment')})) AS word FROM labelled_texts),
+c AS (SELECT word, count(*) AS comments, count(*) FILTER (WHERE label = 'POSITIVE') AS positive,
+             count(*) FILTER (WHERE label = 'NEGATIVE') AS negative FROM w GROUP BY word)
+SELECT word, comments, positive, negative,
+       CAST(round(100.0 * (positive - negative) / comments) AS INTEGER) AS score,
+       (SELECT min(l.score) FROM lexicon l WHERE l.word = c.word) AS lexicon_score
+FROM c
+"""

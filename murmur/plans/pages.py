@@ -39,6 +39,11 @@ def resolve_links(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.resolve_links(search_cards(spark, base_dir), extract_articles(spark, base_dir))
 
 
+def news_fetch_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Articles that searches found but that were never fetched, or only without success."""
+    return ops.fetch_backlog(search_cards(spark, base_dir), read_table(spark, base_dir, "web_pages"))
+
+
 def drop_invalid_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Articles whose date text is a real date and time, with the parsed time."""
     return ops.drop_invalid_dates(extract_articles(spark, base_dir))

@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from murmur.operators import report as ops
+from murmur.operators import themes as theme_ops
+from murmur.plans import sql
 from murmur.plans.store import STORE_SCAN_SQL, scanned
+from murmur.session import checkpointed
 from murmur.sources.tables import read_table
 
 
@@ -93,6 +96,18 @@ def top_words_by_topic(spark: SparkSession, base_dir: str, n: int = 5, **filters
     return ops.top_words_by_topic(report_rows(spark, base_dir, **filters), n)
 
 
+def complaint_words(spark: SparkSession, base_dir: str, n: int = 10, **filters) -> DataFrame:
+    """The words that set each topic's negative comments apart from its others."""
+    return ops.complaint_words(report_rows(spark, base_dir, **filters),
+                               read_table(spark, base_dir, "lexicon"), n)
+
+
+def comment_themes(spark: SparkSession, base_dir: str, themes: int = 12, **filters) -> DataFrame:
+    """What people talk about: each topic's comments grouped by their wording."""
+    rows = report_rows(spark, base_dir, **filters)
+    return theme_ops.describe(checkpointed(theme_ops.assign(rows, themes)))
+
+
 # Search terms used when a job is run without one.
 DEFAULT_PATTERN = "g..d"
 DEFAULT_TEXT = "love it"
@@ -197,7 +212,6 @@ WHERE contains(lower(comment), lower('{DEFAULT_TEXT}'))
 
 
 def _top_words_by_topic_sql() -> str:
-    from murmur.plans import sql
     counts = _TOPIC_WORDS_SQL.replace("TOKENS", sql.tokens("comment"))
     return f"""
 SELECT topic, CAST(row_number() OVER (PARTITION BY topic ORDER BY count DESC, word) AS INTEGER)
@@ -293,3 +307,24 @@ SELECT message_id, CAST(count(DISTINCT topic) AS BIGINT) AS topics
 FROM comment_store WHERE message_id IS NOT NULL
 GROUP BY message_id HAVING count(DISTINCT topic) >= 2
 """
+
+COMPLAINT_WORDS_SQL = f"""
+WITH r AS (SELECT topic, sentiment = 'NEGATIVE' AS bad, list_distinct({sql.tokens('comment')}) AS words
+           FROM {_SCAN} WHERE topic IS NOT NULL AND comment IS NOT NULL AND sentiment IS NOT NULL),
+t AS (SELECT topic, count(*) AS n, count(*) FILTER (WHERE bad) AS m FROM r GROUP BY topic),
+w AS (SELECT topic, word, count(*) AS comments, count(*) FILTER (WHERE bad) AS negative
+      FROM (SELECT topic, bad, unnest(words) AS word FROM r)
+      WHERE word NOT IN (SELECT word FROM lexicon WHERE word IS NOT NULL) GROUP BY topic, word),
+cells AS (SELECT topic, word, comments, negative, unnest([
+            {{'o': negative, 'e': comments * m / n}},
+            {{'o': comments - negative, 'e': comments * (n - m) / n}},
+            {{'o': m - negative, 'e': (n - comments) * m / n}},
+            {{'o': n - m - comments + negative, 'e': (n - comments) * (n - m) / n}}]) AS c
+          FROM w JOIN t USING (topic) WHERE negative * n > m * comments),
+s AS (SELECT topic, word, comments, negative,
+             2 * sum(CASE WHEN c.o > 0 THEN c.o * ln(c.o / c.e) ELSE 0 END) AS score
+      FROM cells GROUP BY topic, word, comments, negative)
+SELECT topic, CAST(rank AS INTEGER) AS rank, word, comments, negative, score
+FROM (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY round(score, 6) DESC, word) AS rank FROM s)
+WHERE rank <= 10
+"""

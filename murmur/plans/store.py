@@ -15,7 +15,7 @@ from murmur.operators import sentiment
 from murmur.operators import store as ops
 from murmur.plans import sql
 from murmur.session import run_dir
-from murmur.sources import sinks
+from murmur.sources import formats, sinks
 from murmur.sources.tables import read_table
 
 
@@ -102,6 +102,14 @@ def rescore_store(spark: SparkSession, base_dir: str, out_dir: str | None = None
         (~F.col("stored_sentiment").eqNullSafe(F.col("new_label"))).alias("changed"))
 
 
+def export_store(spark: SparkSession, base_dir: str, format: str = "json",
+                 out_dir: str | None = None) -> DataFrame:
+    """Copy the store to JSON lines, CSV, ORC or Parquet; returns the copy as read back."""
+    store, path = _store(spark, base_dir), out_dir or run_dir(spark, "exported_store")
+    formats.write_as(store, path, format)
+    return formats.read_as(spark, path, format, store.schema)
+
+
 def label_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per source, stored label and current lexicon label."""
     from murmur.operators.report import label_agreement as agreement

@@ -40,14 +40,19 @@ def write_json_lines(df: DataFrame, path: str, value: str = "value",
     df.select(value).write.mode(mode).text(path)
 
 
+def kafka_rows(df: DataFrame, value: str = "value", key: str | None = None) -> DataFrame:
+    """The columns a Kafka sink takes: binary ``value``, and ``key`` where one is named."""
+    cols = [df[value].cast("binary").alias("value")]
+    if key is not None:
+        cols.append(df[key].cast("binary").alias("key"))
+    return df.select(*cols)
+
+
 def publish_to_kafka(df: DataFrame, servers: str, topic: str, value: str = "value",
                      key: str | None = None) -> None:
     """Publish messages to a Kafka topic (needs the Spark Kafka connector on the
     classpath). Messages are unkeyed unless ``key`` names a column."""
-    cols = [df[value].cast("binary").alias("value")]
-    if key is not None:
-        cols.append(df[key].cast("binary").alias("key"))
-    (df.select(*cols).write.format("kafka")
+    (kafka_rows(df, value, key).write.format("kafka")
        .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
 
 
@@ -72,11 +77,19 @@ def profile_partitions(rows: DataFrame, col: str) -> tuple[list | None, int | No
     return [g[0] for g in groups], sum(g[1] for g in groups)
 
 
-def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _parquet_or_none(spark: SparkSession, base: str, path: str) -> DataFrame | None:
     try:
-        return spark.read.option("basePath", path).parquet(path)
-    except AnalysisException:
-        return None
+        return spark.read.option("basePath", base).parquet(path)
+    except AnalysisException as error:
+        # A folder without data files has no schema to infer: nothing was stored yet.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None when there is none; an unreadable table is an error."""
+    return _parquet_or_none(spark, path, path)
 
 
 def read_partitions(spark: SparkSession, path: str, col: str,
@@ -93,10 +106,7 @@ def read_partitions(spark: SparkSession, path: str, col: str,
         return None
     names = sorted({"__HIVE_DEFAULT_PARTITION__" if v is None else str(v) for v in values})
     pattern = posixpath.join(path, f"{col}={{{','.join(names)}}}")
-    try:
-        return spark.read.option("basePath", path).parquet(pattern)
-    except AnalysisException:
-        return None
+    return _parquet_or_none(spark, path, pattern)
 
 
 def in_values(col: str, values: list | None) -> F.Column:

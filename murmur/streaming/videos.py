@@ -93,7 +93,7 @@ def start_fresh_comments(polls: DataFrame, subs: DataFrame, root: str, checkpoin
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         top = feeds.latest_comments(batch, n).where(F.col("comment_id").isNotNull())
-        first = feeds.first_sightings(top, ["fetched_at", "poll_id"], ["video_id", "comment_id"],
+        first = feeds.first_sightings(top, ["fetched_at", "poll_id", "rank"], ["video_id", "comment_id"],
                                       ["text", "published_time"])
         first = first.withColumn("published_date", dates.utc_date("published_time"))
         new = seen.new_rows(first, batch_id).persist(StorageLevel.MEMORY_AND_DISK)

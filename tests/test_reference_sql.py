@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from murmur.plans import feeds, messages, report, store
+from murmur.plans import feeds, messages, model, report, store
 from tests.compare import assert_same
 from tests.conftest import data_root, duck
 
@@ -51,6 +51,9 @@ CASES = [
     (report.sentiment_by_item, report.SENTIMENT_BY_ITEM_SQL),
     (report.topic_trend, report.TOPIC_TREND_SQL),
     (store.label_agreement, store.LABEL_AGREEMENT_SQL),
+    (feeds.video_feed_losses, feeds.VIDEO_FEED_LOSSES_SQL),
+    (report.complaint_words, report.COMPLAINT_WORDS_SQL),
+    (model.learn_lexicon, model.LEARNED_LEXICON_SQL),
 ]
 
 
