@@ -7,7 +7,6 @@ the session's checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,21 +58,19 @@ def write_comment_table(log: DataFrame, lexicon: DataFrame, table: str, rejects:
     """Decode, validate and enrich ``log``; replace the touched date partitions of
     ``table`` and append the quarantined records to ``rejects``.
 
-    The records are parsed once and persisted for the two writes. A rerun
-    over the same log rewrites the same partitions with the same rows.
+    Each write parses the log anew: that costs less than holding a whole log in
+    memory or on the executors' disks, and loses nothing with an executor. A
+    rerun over the same log rewrites the same partitions with the same rows.
     """
-    parsed = msg.split_records(log, dedup=False).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        enriched = enrich_records(parsed, lexicon)
-        sinks.overwrite_partitions(msg.distinct_records(enriched) if dedup else enriched,
-                                   table, ["event_date"])
-        rejected = (parsed.where(F.col("reason").isNotNull())
-                    .select("log_partition", "log_offset", "value", "reason"))
-        rejected = msg.distinct_records(rejected) if dedup else rejected
-        sinks.overwrite_partitions(rejected.withColumn("reason_part", F.col("reason")),
-                                   rejects, ["reason_part"])
-    finally:
-        parsed.unpersist()
+    parsed = msg.split_records(log, dedup=False)
+    enriched = enrich_records(parsed, lexicon)
+    sinks.overwrite_partitions(msg.distinct_records(enriched) if dedup else enriched,
+                               table, ["event_date"])
+    rejected = (parsed.where(F.col("reason").isNotNull())
+                .select("log_partition", "log_offset", "value", "reason"))
+    rejected = msg.distinct_records(rejected) if dedup else rejected
+    sinks.overwrite_partitions(rejected.withColumn("reason_part", F.col("reason")),
+                               rejects, ["reason_part"])
 
 
 def read_comment_table(spark: SparkSession, table: str) -> DataFrame:
