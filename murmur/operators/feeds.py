@@ -236,10 +236,11 @@ def video_feed_losses(polls: DataFrame, n: int = 5, limit: str = "5 minutes") ->
 
 
 def tweet_feed_messages(tweets: DataFrame, subs: DataFrame, limit: int = 20) -> DataFrame:
-    """Tweets as messages for each subscription with tweets on; positions
-    1..``limit`` of each search, topic set to the keyword, no de-duplication."""
+    """Tweets as messages for each complete subscription (keyword and video id
+    present) with tweets on; positions 1..``limit`` of each search, topic set to
+    the keyword, no de-duplication."""
     kept = tweets.where(F.col("position").between(1, int(limit)))
-    subscribers = _feed_subscribers(subs, "tweets", "keyword")
+    subscribers = _feed_subscribers(subs.where(_non_empty("video_id")), "tweets", "keyword")
     routed = kept.join(subscribers, kept["search_query"] == subscribers["_key"])
     tid = F.col("tweet_id").cast("string")
     return routed.select(

@@ -278,7 +278,7 @@ SELECT s.subscription_id, {sql.utc('t.fetched_at')} AS fetched_at, t.position,
        CAST(t.tweet_id AS VARCHAR) AS videoId, t.raw_content AS comment, s.keyword AS topic,
        CAST(t.tweet_id AS VARCHAR) AS message_id
 FROM tweets t JOIN subscriptions s ON s.keyword = t.search_query
-WHERE s.tweets AND s.keyword <> '' AND t.position BETWEEN 1 AND 20
+WHERE s.tweets AND s.keyword <> '' AND s.video_id <> '' AND t.position BETWEEN 1 AND 20
 """
 
 POST_FEED_INGEST_SQL = f"""

@@ -1,7 +1,8 @@
 """Where jobs keep what they write: under the shared folder the cluster names
 in ``spark.checkpoint.dir``.
 
-The library only reads that setting; it never invents a machine-local folder.
+On a cluster the setting is required; only a local session without it gets a
+temporary folder.
 """
 
 from __future__ import annotations

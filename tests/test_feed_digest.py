@@ -59,3 +59,10 @@ def test_kafka_rows(spark):
     df = spark.createDataFrame([("é", "k", 1)], "value string, id string, other int")
     assert [(bytes(r[0]), bytes(r[1])) for r in sinks.kafka_rows(df, key="id").collect()] == [("é".encode(), b"k")]
     assert sinks.kafka_rows(df).columns == ["value"]
+
+
+def test_tweets_need_a_complete_subscription(spark):
+    subs = spark.createDataFrame([(1, "bus", "v", False, True, False, T0), (2, "bus", "", False, True, False, T0),
+                                  (3, "bus", None, False, True, False, T0)], SCHEMAS["subscriptions"])
+    tweets = spark.createDataFrame([(1, "bus", 1, ("ann",), "late", T0, T0)], SCHEMAS["tweets"])
+    assert [r["subscription_id"] for r in feeds.tweet_feed_messages(tweets, subs).collect()] == [1]
