@@ -6,9 +6,10 @@ here is keyed by the batch id and replaces exactly what that batch wrote:
 * :class:`KeyedTable` stores each key once, ever. A batch's rows are checked
   against the keys of *earlier* batches, then written to the partitions
   ``(<prune column>, batch_id)`` with dynamic overwrite. The prune column is a
-  value that copies of a record share (its event date, say), so the check
-  reads only the key columns of the few partitions a batch touches, probing
-  them with the batch's broadcast keys.
+  value that copies of a record share where they have it (its event date,
+  say), so the check reads only the key columns of the few partitions a batch
+  touches, probing them with the batch's broadcast keys. A batch with a row
+  that lacks the value is checked against all partitions.
 * :class:`BatchLog` keeps one partition per batch, for increments or changed
   values; readers combine them by key, and compaction does so for good.
 """
@@ -57,6 +58,9 @@ class KeyedTable:
         """
         spark = rows.sparkSession
         values, count = profile_partitions(rows, self.prune)
+        if values:
+            # Copies may lack the prune value: such a new row can repeat any stored one, and any new row such a stored one.
+            values = None if None in values else [*values, None]
         earlier = self.earlier_keys(spark, values, batch_id)
         if earlier is None:
             return rows

@@ -3,7 +3,8 @@
 Polls arrive in ``fetched_at`` order; subscriptions are a static dimension.
 A comment re-appears in several overlapping polls, so each job remembers what
 it has seen in a :class:`~murmur.streaming.tables.KeyedTable` partitioned by
-the comment's publish date, which every sighting of a comment shares.
+the comment's publish date, which every sighting of a comment shares unless
+the date is missing or unreadable there.
 """
 
 from __future__ import annotations

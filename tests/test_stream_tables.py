@@ -24,6 +24,15 @@ def test_keyed_table_across_batches(spark):
     assert got == [(1, "a", D1), (2, "b", None), (3, "c", D2)]
 
 
+def test_keyed_table_finds_copies_without_a_partition_value(spark):
+    table = KeyedTable(os.path.join(tempfile.mkdtemp(prefix="murmur-keyed-"), "t"), ["k"], "d")
+    schema = "k int, d date"
+    table.append_new(spark.createDataFrame([(1, None)], schema), 0)
+    table.append_new(spark.createDataFrame([(1, D1), (2, D1)], schema), 1)
+    table.append_new(spark.createDataFrame([(2, None), (3, D2)], schema), 2)
+    assert sorted(map(tuple, table.read(spark).select("k", "d").collect())) == [(1, None), (2, D1), (3, D2)]
+
+
 def test_batch_log_adds_increments_once(spark):
     log = BatchLog(os.path.join(tempfile.mkdtemp(prefix="murmur-log-"), "inc"), summed_by("w"))
     log.write(spark.createDataFrame([("a", 1)], "w string, n bigint"), 0)

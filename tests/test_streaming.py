@@ -1,6 +1,8 @@
 """Streams over landing folders that the tests fill file by file: restart from
 the checkpoint, redelivered copies far apart, and a replayed micro-batch."""
 
+import datetime as dt
+import json
 import os
 import tempfile
 
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from murmur.operators import feeds
 from murmur.plans import messages as batch_jobs
-from murmur.sources.tables import read_folder_stream, read_table
+from murmur.sources.tables import SCHEMAS, read_folder_stream, read_table
 from murmur.streaming import log as log_jobs
 from murmur.streaming import store as store_jobs
 from murmur.streaming import videos as video_jobs
@@ -124,6 +126,30 @@ def test_positive_share_within_bounds(spark, sf_dir, work):
         assert abs(r["positive_percentage"] - 100.0 * r["positive"] / r["total"]) < 1e-9
 
 
+def test_positive_share_counts_each_record_once(spark, work):
+    """Made-up records; a copy arrives after a restart, and the last batch is replayed."""
+    def record(offset, minute, comment):
+        value = json.dumps({"source": "youtube", "date": f"2024-03-01 12:{minute:02d}:00", "videoId": "v", "comment": comment,
+                            "topic": "t", "message_id": str(offset)})
+        return offset, 0, dt.datetime(2024, 3, 1, 12, minute), bytearray(value, "utf-8")
+
+    landing, root, ckpt = (os.path.join(work, x) for x in ("landing", "shares", "ckpt"))
+    lexicon = spark.createDataFrame([("good", 50), ("bad", -70)], SCHEMAS["lexicon"])
+
+    def run(*records):
+        if records:
+            spark.createDataFrame(records, SCHEMAS["msg_log"]).coalesce(1).write.mode("append").parquet(landing)
+        log_jobs.start_positive_share(read_folder_stream(spark, landing, "msg_log"), lexicon, root, ckpt,
+                                      available_now=True).awaitTermination()
+        return [(r["source"], r["positive"], r["neutral"], r["negative"], r["positive_percentage"])
+                for r in log_jobs.read_positive_share(spark, root).collect()]
+
+    assert run(record(1, 1, "good"), record(2, 2, "bad"), record(3, 3, "bus")) == [("youtube", 1, 1, 1, pytest.approx(100 / 3))]
+    assert run(record(1, 1, "good"), record(4, 4, "very good")) == [("youtube", 2, 1, 1, 50.0)]
+    undo_last_commit(ckpt)
+    assert run() == [("youtube", 2, 1, 1, 50.0)]
+
+
 def test_fresh_comments_and_dedup_match_batch(spark, sf_dir, work):
     t = pq.read_table(os.path.join(sf_dir, "video_polls.parquet")).sort_by("fetched_at")
     n = 3
