@@ -6,7 +6,7 @@ panels read comment text. The panels are written together as one snapshot
 (partitioned by panel), so a front end reads a consistent set.
 
 On a large store, :func:`refresh_with_counts` takes those counts from the
-table that the streaming report keeps current instead.
+streaming report (:func:`murmur.streaming.store.read_report`) instead.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from murmur.functions import dates
 from murmur.operators import report as ops
 from murmur.plans.report import DEFAULT_PATTERN, report_rows
 from murmur.session import checkpointed, run_dir
-from murmur.sources import sinks
 
 PANEL_COLUMNS = ["panel", "grp", "item", "period", "rank", "value", "text"]
 
@@ -110,7 +109,8 @@ def count_panels(counts: DataFrame, grain: str = "hour") -> list[DataFrame]:
 
 
 def _write_snapshot(spark: SparkSession, parts: list[DataFrame], out_dir: str) -> DataFrame:
-    sinks.overwrite_partitions(reduce(DataFrame.unionByName, parts), out_dir, ["panel"])
+    """Write the panels into a new folder: in an old one, panels that are empty now would keep their rows."""
+    reduce(DataFrame.unionByName, parts).hint("rebalance", "panel").write.partitionBy("panel").parquet(out_dir)
     return spark.read.parquet(out_dir).select(*PANEL_COLUMNS)
 
 
@@ -123,14 +123,14 @@ def refresh(spark: SparkSession, base_dir: str, out_dir: str, grain: str = "hour
                            + count_panels(counts, grain) + text_panels(rows, term), out_dir)
 
 
-def refresh_with_counts(spark: SparkSession, counts_path: str, base_dir: str, out_dir: str,
+def refresh_with_counts(spark: SparkSession, counts: DataFrame, base_dir: str, out_dir: str,
                         grain: str = "hour", term: str = DEFAULT_PATTERN) -> DataFrame:
-    """One refresh with metric panels from the hourly counts at ``counts_path``
-    and the others from the store; ``grain`` is ``hour`` or ``day``."""
+    """One refresh with metric panels from hourly ``counts`` and the others from
+    the store; ``grain`` is ``hour`` or ``day``."""
     if grain not in ("hour", "day"):
         raise ValueError("panels from hourly counts need grain 'hour' or 'day'")
-    counts, rows = spark.read.parquet(counts_path).select(*COUNT_COLUMNS), report_rows(spark, base_dir)
-    return _write_snapshot(spark, choice_panels(rows) + count_panels(counts, grain)
+    rows = report_rows(spark, base_dir)
+    return _write_snapshot(spark, choice_panels(rows) + count_panels(checkpointed(counts.select(*COUNT_COLUMNS)), grain)
                            + text_panels(rows, term), out_dir)
 
 
@@ -143,12 +143,15 @@ def dashboard_report(spark: SparkSession, base_dir: str, out_dir: str | None = N
 def refresh_forever(spark: SparkSession, base_dir: str, out_root: str,
                     period_seconds: float = 20.0, refreshes: int | None = None,
                     on_refresh: Callable[[DataFrame], None] | None = None, **filters) -> None:
-    """Rebuild the report every ``period_seconds`` (the original refresh rate),
-    each snapshot in its own folder ``<out_root>/refresh=<n>``."""
+    """Rebuild the report every ``period_seconds``.
+
+    Each snapshot gets its own folder ``<out_root>/refresh=<start in nanoseconds>``,
+    so that a restarted job goes on beside the earlier ones.
+    """
     n = 0
     while refreshes is None or n < refreshes:
         started = time.monotonic()
-        snap = refresh(spark, base_dir, posixpath.join(out_root, f"refresh={n}"), **filters)
+        snap = refresh(spark, base_dir, posixpath.join(out_root, f"refresh={time.time_ns()}"), **filters)
         if on_refresh is not None:
             on_refresh(snap)
         n += 1

@@ -35,11 +35,14 @@ def kafka_log(spark: SparkSession, servers: str, topic: str,
               starting_offsets: str = "earliest") -> DataFrame:
     """The log topic as a stream with the landed-table columns (needs the Spark
     Kafka connector on the classpath)."""
-    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-           .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
-    return raw.select(F.col("offset").alias("log_offset"),
-                      F.col("partition").alias("log_partition"),
-                      F.col("timestamp").alias("log_time"), "value")
+    return log_rows(spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+                    .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
+
+
+def log_rows(records: DataFrame) -> DataFrame:
+    """Kafka records under the column names of the landed log table."""
+    return records.select(F.col("offset").alias("log_offset"), F.col("partition").alias("log_partition"),
+                          F.col("timestamp").alias("log_time"), "value")
 
 
 def _start(df: DataFrame, handler, checkpoint: str, available_now: bool,

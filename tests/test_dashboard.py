@@ -5,8 +5,8 @@ import datetime as dt
 import pytest
 
 from murmur.plans import dashboard
-from murmur.plans.store import scanned
-from murmur.sources.tables import SCHEMAS
+from murmur.sources.tables import SCHEMAS, read_folder_stream
+from murmur.streaming import store
 
 WRITTEN = dt.datetime(2024, 3, 2)
 STORE = [
@@ -71,10 +71,20 @@ def test_day_panel_is_cut_in_utc(spark, base, tmp_path):
     assert days == {int(dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc).timestamp())}
 
 
-def test_panels_from_stored_counts(spark, base, tmp_path):
-    counts = str(tmp_path / "counts")
-    dashboard.period_counts(scanned(spark, base)).write.parquet(counts)
-    assert panels(dashboard.refresh_with_counts(spark, counts, base, str(tmp_path / "out"))) == METRICS | OTHERS
+def test_panels_from_streamed_counts(spark, base, tmp_path):
+    root, landed = str(tmp_path / "report"), read_folder_stream(spark, base + "/comment_store.parquet", "comment_store")
+    store.start_report(landed, root, str(tmp_path / "checkpoint"), available_now=True).awaitTermination()
+    for folder in ("batches", "folded"):
+        counts = store.read_report(spark, root)
+        assert panels(dashboard.refresh_with_counts(spark, counts, base, str(tmp_path / folder))) == METRICS | OTHERS
+        store.compact_report(spark, root)
+
+
+def test_refreshes_keep_their_own_folders(spark, base, tmp_path):
+    found = []
+    for term in ("good", "no such comment"):  # the second call stands for a restarted job
+        dashboard.refresh_forever(spark, base, str(tmp_path), 0, refreshes=1, on_refresh=lambda s: found.append(panels(s)), term=term)
+    assert "search" in found[0] and "search" not in found[1] and len(list(tmp_path.glob("refresh=*"))) == 2
 
 
 def test_metrics_agree_with_the_report(spark, sf_dir):

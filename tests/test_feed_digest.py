@@ -5,6 +5,7 @@ import datetime as dt
 from murmur.operators import feeds, pages
 from murmur.sources import sinks
 from murmur.sources.tables import SCHEMAS
+from murmur.streaming import log
 from tests.test_feeds_small import T0, iso, item, polls
 
 MINUTE = dt.timedelta(minutes=1)
@@ -61,6 +62,14 @@ def test_kafka_rows(spark):
     assert sinks.kafka_rows(df).columns == ["value"]
 
 
+def test_kafka_records_become_log_rows(spark):
+    records = spark.createDataFrame([(b"k", bytearray(b"{}"), "topic", 3, 77, T0, 0)],
+                                    "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    rows = log.log_rows(records)
+    assert {c: rows.schema[c].dataType for c in rows.columns} == {f.name: f.dataType for f in SCHEMAS["msg_log"]}
+    assert rows.first().asDict() == {"log_offset": 77, "log_partition": 3, "log_time": T0, "value": b"{}"}
+
+
 def test_tweets_need_a_complete_subscription(spark):
     subs = spark.createDataFrame([(1, "bus", "v", False, True, False, T0), (2, "bus", "", False, True, False, T0),
                                   (3, "bus", None, False, True, False, T0)], SCHEMAS["subscriptions"])
