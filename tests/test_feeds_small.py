@@ -86,7 +86,7 @@ def test_tweet_cap_and_exact_ids(spark):
     assert capped.count() == 21
     rec = feeds.tweet_records(df).where("content = 'other request'").first()
     assert rec["tweet_id"] == big and rec["username"] is None
-    subs = spark.createDataFrame([(1, "q", None, False, True, False, T0),
+    subs = spark.createDataFrame([(1, "q", "v", False, True, False, T0),
                                   (2, "Q", "v", False, True, False, T0)], SCHEMAS["subscriptions"])
     msgs = feeds.tweet_feed_messages(df, subs).collect()
     assert len(msgs) == 21 and {m["subscription_id"] for m in msgs} == {1}
