@@ -33,10 +33,14 @@ class LanguageModel:
 
 
 def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hash buckets of the text's four-byte grams, lower-cased letters only, and their counts."""
-    letters = b" %b " % b" ".join(text.lower().encode("utf-8", "replace").translate(_LETTERS).split())
-    if len(letters) < 4:
+    """Hash buckets of the text's four-byte grams, lower-cased letters only, and their counts.
+
+    A text with a letter has at least one gram: a single short letter is filled up with a space.
+    """
+    words = text.lower().encode("utf-8", "replace").translate(_LETTERS).split()
+    if not words:
         return np.zeros(0, np.int64), np.zeros(0)
+    letters = (b" %b " % b" ".join(words)).ljust(4)
     b = np.frombuffer(letters, np.uint8).astype(np.uint32)
     code = b[:-3] | b[1:-2] << np.uint32(8) | b[2:-1] << np.uint32(16) | b[3:] << np.uint32(24)
     counts = np.bincount((code * np.uint32(2654435761)) >> np.uint32(16), minlength=BUCKETS)
