@@ -15,8 +15,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Candidates: at least 16 characters that keys and tokens are made of.
-CANDIDATE = r"[A-Za-z0-9+/_=\-]{16,}"
+#: Candidates: at least 16 characters that keys and tokens are made of. An equals sign is part of one only as
+#: padding at its end; elsewhere it parts a setting's name from its value.
+CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=\-]))?"
 #: Characters of context kept on either side of a candidate.
 AROUND = 40
 #: Words that names and file names are made of and credentials are not.
@@ -39,18 +40,27 @@ def candidates(docs: DataFrame) -> DataFrame:
     surroundings). A candidate has a digit; runs without one are words or
     paths. Null and empty texts have none; repeated rows repeat theirs.
     """
-    text = F.coalesce("text", F.lit(""))
-    cut = docs.where(F.col("text").rlike(CANDIDATE)).select(
-        "doc_id", F.regexp_extract_all(text, F.lit(CANDIDATE), 0).alias("found"), F.split(text, CANDIDATE).alias("gaps"))
-    lengths = F.zip_with("gaps", "found", lambda gap, value: F.struct(
-        F.char_length(gap).alias("gap"), F.coalesce(F.char_length(value), F.lit(0)).alias("value")))
-    none = F.struct(F.lit(0).alias("end"), F.array().cast("array<int>").alias("starts"))
-    placed = F.aggregate(lengths, none, lambda done, x: F.struct(
-        (done.end + x.gap + x.value).alias("end"), F.array_append(done.starts, done.end + x.gap).alias("starts")))
-    rows = cut.withColumn("starts", placed["starts"]).select("doc_id", "gaps", "starts", F.posexplode("found").alias("n", "value"))
-    return rows.where(F.col("value").rlike("[0-9]")).select(
-        "doc_id", F.get("starts", F.col("n")).alias("start"), "value",
-        F.right(F.get("gaps", F.col("n")), F.lit(AROUND)).alias("before"), F.left(F.get("gaps", F.col("n") + 1), F.lit(AROUND)).alias("after"))
+    cut = docs.where(F.col("text").rlike(CANDIDATE)).select("doc_id", F.explode(_placed(F.col("text"), CANDIDATE)).alias("found"))
+    return cut.select("doc_id", "found.*").where(F.col("value").rlike("[0-9]"))
+
+
+def _placed(text: Column, pattern: str) -> Column:
+    """All matches of a pattern in a text, as structs of start, value, before and after.
+
+    What stands before a match includes earlier matches: a long name is a match itself.
+    """
+    gaps = F.split(text, pattern)
+    parts = F.zip_with(F.zip_with(gaps, F.regexp_extract_all(text, F.lit(pattern), 0), lambda gap, value: F.struct(
+        gap.alias("gap"), value.alias("value"))), F.slice(gaps, 2, F.greatest(F.size(gaps), F.lit(1))), lambda part, after: F.struct(
+        part.gap.alias("gap"), part.value.alias("value"), F.left(after, F.lit(AROUND)).alias("after")))
+    last = lambda *parts: F.right(F.concat(*parts), F.lit(AROUND))
+    row = lambda done, x: F.struct((done.end + F.char_length(x.gap)).alias("start"), x.value.alias("value"),
+                                   last(done.tail, x.gap).alias("before"), x.after.alias("after"))
+    none = F.struct(F.lit(0).alias("end"), F.lit("").alias("tail"),
+                    F.array().cast("array<struct<start:int,value:string,before:string,after:string>>").alias("rows"))
+    return F.aggregate(F.filter(parts, lambda x: x.value.isNotNull()), none, lambda done, x: F.struct(
+        (done.end + F.char_length(x.gap) + F.char_length(x.value)).alias("end"), last(done.tail, x.gap, x.value).alias("tail"),
+        F.array_append(done.rows, row(done, x)).alias("rows")), lambda done: done.rows)
 
 
 def with_inputs(found: DataFrame) -> DataFrame:
@@ -70,7 +80,8 @@ def with_inputs(found: DataFrame) -> DataFrame:
 
 
 def made_up_findings(spark: SparkSession, each: int = 300) -> DataFrame:
-    """Labelled findings to start from: made-up credentials and look-alikes. Columns: before, value, after, label."""
+    """Labelled findings to start from: made-up credentials and look-alikes, cut out of their text as in a scan.
+    Columns: start, value, before, after, label."""
     letters = lambda salt: F.regexp_replace(F.base64(F.unhex(F.sha2(F.concat(F.lit(salt), F.col("id").cast("string")), 512))), "=", "")
     digest = lambda salt, bits=256: F.sha2(F.concat(F.lit(salt), F.col("id").cast("string")), bits)
     number = lambda salt, size: F.left(F.regexp_replace(digest(salt, 512), "[a-f]", ""), F.lit(size))
@@ -81,7 +92,7 @@ def made_up_findings(spark: SparkSession, each: int = 300) -> DataFrame:
     kinds = [
         (['token = "', "api_key: ", "secret='", "Authorization: Bearer ", "password=", "private key ", 'auth_token": "'], digest("a", 256), 1),
         (['token = "', "apikey=", "SECRET_KEY = '", "bearer ", "credentials: "], F.left(digest("b"), F.lit(40)), 1),
-        (['key = "', "client_secret=", "password: ", "export ", "connect with "], F.left(letters("c"), size), 1),
+        (['key = "', "client_secret=", "AWS_SECRET_ACCESS_KEY=", "password: ", "export ", "connect with "], F.left(letters("c"), size), 1),
         (["", "use ", "const x = '", "login "], F.concat(F.lit("AKIA"), F.upper(F.left(digest("d"), F.lit(16)))), 1),
         (["", "curl -u ", "push to "], F.concat(F.lit("ghp_"), F.left(F.regexp_replace(letters("e"), "[+/]", "x"), F.lit(36))), 1),
         (["commit ", "sha1: ", "checksum ", "digest=", "revision "], F.left(digest("f"), F.lit(40)), 0),
@@ -95,11 +106,13 @@ def made_up_findings(spark: SparkSession, each: int = 300) -> DataFrame:
     for before, value, label in kinds:
         context = F.get(F.array(*map(F.lit, before)), (F.col("id") % len(before)).cast("int"))
         after = F.get(F.array(F.lit('"'), F.lit(" "), F.lit("\n"), F.lit("")), (F.col("id") % 4).cast("int"))
-        parts.append(spark.range(each).select(context.alias("before"), value.alias("value"), after.alias("after"), F.lit(label).alias("label")))
+        made = F.struct(F.char_length(context).alias("start"), value.alias("value"), F.lit(label).alias("label"))
+        parts.append(spark.range(each).select(made.alias("doc_id"), F.concat(context, value, after).alias("text")))
     whole = parts[0]
     for part in parts[1:]:
         whole = whole.union(part)
-    return whole
+    found = candidates(whole).where("start = doc_id.start and value = doc_id.value")
+    return found.select("start", "value", "before", "after", "doc_id.label")
 
 
 def train(findings: DataFrame, trees: int = 30, depth: int = 7) -> PipelineModel:
