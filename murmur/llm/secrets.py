@@ -1,8 +1,9 @@
 """Secret scanning: candidate strings, sorted out by a random forest.
 
 Everything runs as DataFrame operations. Long runs of letters, digits and signs
-are candidates; a forest trained on labelled findings tells credentials from
-hashes, identifiers, numbers and file names.
+are candidates, and so is whatever follows a word such as "password". A forest
+trained on labelled findings tells credentials from hashes, identifiers,
+numbers, file names and plain words.
 """
 
 from __future__ import annotations
@@ -15,9 +16,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Candidates: at least 16 characters that keys and tokens are made of. An equals sign is part of one only as
+#: Candidates anywhere: at least 16 characters that keys and tokens are made of. An equals sign is part of one only as
 #: padding at its end; elsewhere it parts a setting's name from its value.
 CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=\-]))?"
+#: Candidates of any length and with any signs but quotes and white space: what follows a credential word.
+#: The first look-behinds only spare most characters the last one.
+NAMED = (r"(?<=[\s\p{Punct}&&[^+/_\-]])(?=[^\s\"'`=:>,;(\[{])"
+         r"(?<=(?i:key|token|secret|passw(?:or)?d|pwd|auth\w{0,12}|bearer|credentials?|private)[\s\p{Punct}&&[^_]]{1,12})"
+         r"[^\s\"'`]+?(?=[\s\"'`]|</|$)")
+#: Beginnings that issuers give to their keys.
+ISSUED = r"^(AKIA|ASIA|AIza|gh[opsu]_|github_pat_|glpat-|xox[abprs]-|sk[-_]|eyJ)"
 #: Characters of context kept on either side of a candidate.
 AROUND = 40
 #: Words that names and file names are made of and credentials are not.
@@ -29,19 +37,23 @@ DICTIONARY = ("access account admin api application archive article asset backup
               "version video web widget").split()
 #: Neighbouring words that speak for and against a credential.
 CREDENTIAL = r"(?i)(key|token|secret|passw(or)?d|pwd|auth\w*|bearer|credentials?|private)\W{0,12}$"
+CREDENTIAL_WORD = r"(?i)key|token|secret|passw|pwd|auth|bearer|credential|private"
 OTHER = r"(?i)(sha\d*|md5|commit|checksum|digest|hash|integrity|uuid|guid|etag|revision|order|card|phone|isbn|serial|id|version)\W{0,12}$"
-INPUTS = ["length", "changes", "digits", "upper", "hexadecimal", "words", "path", "credential", "other", "quoted"]
+INPUTS = ["length", "changes", "digits", "upper", "hexadecimal", "words", "path", "credential", "other", "quoted",
+          "assigned", "issued", "signs", "joints"]
 
 
 def candidates(docs: DataFrame) -> DataFrame:
     """Every candidate of every whole text, in a row of its own.
 
     Columns: doc_id, start (characters before it), value, before and after (its
-    surroundings). A candidate has a digit; runs without one are words or
-    paths. Null and empty texts have none; repeated rows repeat theirs.
+    surroundings). A long run inside a value with other signs is returned as
+    well as the value. Null and empty texts have none; repeated rows repeat theirs.
     """
-    cut = docs.where(F.col("text").rlike(CANDIDATE)).select("doc_id", F.explode(_placed(F.col("text"), CANDIDATE)).alias("found"))
-    return cut.select("doc_id", "found.*").where(F.col("value").rlike("[0-9]"))
+    text = F.col("text")
+    named = F.filter(_placed(text, NAMED), lambda x: ~x.value.rlike(f"^(?:{CANDIDATE})$"))
+    found = F.concat(_placed(text, CANDIDATE), F.when(text.rlike(CREDENTIAL_WORD), named).otherwise(F.array()))
+    return docs.where("text is not null").select("doc_id", F.explode(found).alias("found")).select("doc_id", "found.*")
 
 
 def _placed(text: Column, pattern: str) -> Column:
@@ -75,7 +87,9 @@ def with_inputs(found: DataFrame) -> DataFrame:
         "hexadecimal": flag(value.rlike("^([0-9a-f]+|[0-9A-F]+)$")), "words": 1 - uncovered / size,
         "path": flag(F.col("before").rlike(r"[/\\.]$") | value.contains("/") | F.col("after").rlike(r"^\.[a-z0-9]{2,4}\b")),
         "credential": flag(F.col("before").rlike(CREDENTIAL)), "other": flag(F.col("before").rlike(OTHER)),
-        "quoted": flag(F.col("before").rlike("[\"'`]$"))}
+        "quoted": flag(F.col("before").rlike("[\"'`]$")), "assigned": flag(F.col("before").rlike("[=:>]\\s*[\"'`]?$")),
+        "issued": flag(value.rlike(ISSUED)), "signs": share(r"[^\p{L}\p{N}_/.,;:\-]"),
+        "joints": share(r"[_/.\-]")}
     return found.withColumns(columns)
 
 
@@ -89,12 +103,35 @@ def made_up_findings(spark: SparkSession, each: int = 300) -> DataFrame:
     uuid = F.regexp_replace(F.left(digest("u"), F.lit(32)), "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
     word = lambda k: F.get(F.array(*map(F.lit, DICTIONARY)), (F.abs(F.hash("id", F.lit(k))) % len(DICTIONARY)))
     name = F.concat_ws("-", word(1), word(2), word(3), F.col("id").cast("string"))
+    plain = lambda salt, size: F.left(F.translate(digest(salt, 512), "0123456789", "ghilmnorst"), size)
+    short = (F.col("id") % 11 + 2).cast("int")
+    sign = F.get(F.array(*map(F.lit, "&!$#%@*?")), (F.col("id") % 8).cast("int"))
+    chosen = F.concat(F.initcap(plain("i", short)), number("j", 2), sign, number("k", 1))
+    capitals = F.upper(F.translate(digest("l", 512), "0123456789", "GHIJKLMNOP"))
+    undigited = F.left(F.regexp_replace(letters("m"), "[0-9]", ""), size)
+    joined = lambda sign: F.concat_ws(sign, plain("n", short), word(4), plain("o", short), word(5))
+    loose = ["private ", "the key ", "secret ", "token, ", "password is ", "Key: ", "authors "]
     kinds = [
         (['token = "', "api_key: ", "secret='", "Authorization: Bearer ", "password=", "private key ", 'auth_token": "'], digest("a", 256), 1),
         (['token = "', "apikey=", "SECRET_KEY = '", "bearer ", "credentials: "], F.left(digest("b"), F.lit(40)), 1),
         (['key = "', "client_secret=", "AWS_SECRET_ACCESS_KEY=", "password: ", "export ", "connect with "], F.left(letters("c"), size), 1),
         (["", "use ", "const x = '", "login "], F.concat(F.lit("AKIA"), F.upper(F.left(digest("d"), F.lit(16)))), 1),
         (["", "curl -u ", "push to "], F.concat(F.lit("ghp_"), F.left(F.regexp_replace(letters("e"), "[+/]", "x"), F.lit(36))), 1),
+        (['password = "', "pwd: ", "passwd=", "DB_PASSWORD='", 'secret": "', "<password>"], chosen, 1),
+        (["password: ", "pwd=", 'passwd = "', "<password>"], F.concat(plain("u", short), number("v", 2)), 1),
+        (["", "use ", "aws "], F.concat(F.lit("AKIA"), F.left(capitals, F.lit(16))), 1),
+        (['key = "', "client_secret=", "", "connect with ", "token: "], undigited, 1),
+        (loose, plain("p", short), 0),
+        (loose, F.concat(plain("q", short), F.get(F.array(*map(F.lit, ".,;)!?")), (F.col("id") % 6).cast("int"))), 0),
+        (loose + ["key = ", 'token": "', "password: "], word(6), 0),
+        (["", "the ", "see "], plain("r", size), 0),
+        (["", "the ", "\n"], F.upper(plain("t", size)), 0),
+        (["", "export ", "call ", "/"], F.upper(joined("_")), 0),
+        (["", "set ", "use "], F.upper(F.concat_ws("_", word(7), plain("s", short), word(8))), 0),
+        (["", "const ", "call "], F.regexp_replace(F.initcap(joined(" ")), " ", ""), 0),
+        (["", "/", "see ", "https://"], joined("/"), 0),
+        (["", "the ", "\n"], joined("-"), 0),
+        (["", "\n"], F.repeat(F.get(F.array(F.lit("-"), F.lit("_"), F.lit("/")), (F.col("id") % 3).cast("int")), size), 0),
         (["commit ", "sha1: ", "checksum ", "digest=", "revision "], F.left(digest("f"), F.lit(40)), 0),
         (["sha256:", "integrity ", "hash ", 'etag: "'], digest("g"), 0),
         (["id=", "uuid: ", "", "request "], uuid, 0),
@@ -107,7 +144,7 @@ def made_up_findings(spark: SparkSession, each: int = 300) -> DataFrame:
         context = F.get(F.array(*map(F.lit, before)), (F.col("id") % len(before)).cast("int"))
         after = F.get(F.array(F.lit('"'), F.lit(" "), F.lit("\n"), F.lit("")), (F.col("id") % 4).cast("int"))
         made = F.struct(F.char_length(context).alias("start"), value.alias("value"), F.lit(label).alias("label"))
-        parts.append(spark.range(each).select(made.alias("doc_id"), F.concat(context, value, after).alias("text")))
+        parts.append(spark.range(0, each, 1, 1).select(made.alias("doc_id"), F.concat(context, value, after).alias("text")))
     whole = parts[0]
     for part in parts[1:]:
         whole = whole.union(part)
