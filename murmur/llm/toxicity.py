@@ -22,8 +22,9 @@ from murmur.llm.common import fold, labelled_sample
 BUCKETS = 1 << 18
 GRAM = 5
 HIDDEN = 4
-#: Words in a window, and words from one window's start to the next.
-WINDOW, STEP = 64, 56
+#: Words in a window. A window starts at every word, so that each stretch of up to 64 words is seen whole.
+WINDOW = 64
+WINDOWS_AT_ONCE = 1 << 14
 #: A document counts as toxic from this score on.
 TOXIC = 0.7
 TEXTS_AT_ONCE = 2000
@@ -171,21 +172,20 @@ class Network:
 
 
 def window_rows(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Overlapping windows over texts of these many words: each window's text, its first word
+    """All windows over texts of these many words: each window's text, its first word
     (counted over all texts) and its number of words. A text without words has one empty window."""
-    count = 1 + np.maximum(0, -(-(sizes - WINDOW) // STEP))
+    count = 1 + np.maximum(0, sizes - WINDOW)
     text = np.repeat(np.arange(len(sizes)), count)
-    first = (np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)) * STEP
+    first = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
     return text, first + (np.cumsum(sizes) - sizes)[text], np.minimum(WINDOW, sizes[text] - first)
 
 
-def windowed(word_at: np.ndarray, sizes: np.ndarray, padding: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each window's text and its words' numbers, filled up with ``padding``."""
-    text, start, length = window_rows(sizes)
+def windowed(word_at: np.ndarray, start: np.ndarray, length: np.ndarray, padding: int) -> np.ndarray:
+    """The numbers of each window's words, filled up with ``padding``."""
     steps = np.arange(WINDOW)
     at = np.minimum(start[:, None] + steps, max(len(word_at) - 1, 0))
     words = word_at[at] if len(word_at) else np.full(at.shape, padding)
-    return text, np.where(steps < length[:, None], words, padding)
+    return np.where(steps < length[:, None], words, padding)
 
 
 def _words(text: Column) -> Column:
@@ -212,8 +212,15 @@ def train(labels: DataFrame, docs: DataFrame, per_label: int = 1500) -> tuple[Ev
     chosen = np.zeros((len(texts), WINDOW, 3), np.float32)
     for i, (label, words) in enumerate(texts):
         x = np.concatenate([inputs(words.dictionary, evidence, label), np.zeros((1, 3), np.float32)])
-        _, windows = windowed(words.indices.to_numpy(), np.array([len(words)]), len(x) - 1)
-        chosen[i] = x[windows[x[:, :2].sum(1)[windows].max(1).argmax()]]
+        _, start, length = window_rows(np.array([len(words)]))
+        word_at, best = words.indices.to_numpy(), -np.inf
+        for at in range(0, len(start), WINDOWS_AT_ONCE):
+            part = slice(at, at + WINDOWS_AT_ONCE)
+            windows = windowed(word_at, start[part], length[part], len(x) - 1)
+            strength = x[:, :2].sum(1)[windows]
+            strength = strength.max(1) + strength.mean(1)
+            if strength.max() > best:
+                best, chosen[i] = strength.max(), x[windows[strength.argmax()]]
     network = Network()
     network.fit(chosen, np.array([label for label, _ in texts]))
     return evidence, network
@@ -225,8 +232,11 @@ def scorer(evidence: Evidence, network: Network):
     def score(lists: pa.ListArray) -> np.ndarray:
         words = lists.flatten().dictionary_encode()
         x = np.concatenate([inputs(words.dictionary, evidence), np.zeros((1, 3), np.float32)])
-        text, windows = windowed(words.indices.to_numpy(), np.diff(lists.offsets.to_numpy()).astype(np.int64), len(x) - 1)
-        return np.maximum.reduceat(network.scores(x, windows), np.flatnonzero(np.diff(text, prepend=-1)))
+        text, start, length = window_rows(np.diff(lists.offsets.to_numpy()).astype(np.int64))
+        word_at = words.indices.to_numpy()
+        parts = [slice(at, at + WINDOWS_AT_ONCE) for at in range(0, len(text), WINDOWS_AT_ONCE)]
+        scores = np.concatenate([network.scores(x, windowed(word_at, start[p], length[p], len(x) - 1)) for p in parts])
+        return np.maximum.reduceat(scores, np.flatnonzero(np.diff(text, prepend=-1)))
 
     @F.arrow_udf("double")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

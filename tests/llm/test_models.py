@@ -33,6 +33,12 @@ def test_toxicity_held_out(spark):
     assert toxicity.score_toxicity(frame.limit(0), untrained).count() == 0
 
 
+def test_every_stretch_of_words_is_scored_whole():
+    text, start, length = toxicity.window_rows(np.array([200, 0, 10]))
+    seen = list(zip(text.tolist(), start.tolist(), length.tolist()))
+    assert seen == [(0, i, 64) for i in range(200 - 64 + 1)] + [(1, 200, 0), (2, 200, 10)]
+
+
 def test_network_gradients():
     """Back-propagation agrees with finite differences."""
     network, draw = toxicity.Network(), np.random.default_rng(0)
