@@ -23,9 +23,10 @@ PARAGRAPH = r"\n|(?<=[.!?] )"
 
 
 def sums(text: Column) -> Column:
-    """The fingerprint of a whole text, null counting as empty: packed counters, then the number of pieces.
+    """The fingerprint of a whole text, null counting as empty: packed counters, sums over whole paragraphs, then the number of pieces.
 
-    Each counter holds how many pieces have a 1 in one bit of their hash.
+    Each counter holds how many pieces have a 1 in one bit of their hash. The sums of the
+    paragraphs' hashes tell texts apart that have the same sentences in different paragraphs.
     """
     pieces = F.split(F.coalesce(text, F.lit("")), PARAGRAPH)
     hashes = F.transform(pieces, lambda p: F.struct(*[F.xxhash64(p, F.lit(seed)).alias(f"h{seed}") for seed in SEEDS]))
@@ -34,9 +35,13 @@ def sums(text: Column) -> Column:
         return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: (
             total + F.shiftright(h[f"h{seed}"], bit).bitwiseAND(ONES)).bitwiseAND(COUNTERS))
 
+    def whole(seed: int) -> Column:
+        return F.aggregate(F.split(F.coalesce(text, F.lit("")), "\n"), F.lit(0).cast("long"), lambda total, p: (
+            total + F.xxhash64(p, F.lit(seed)).bitwiseAND(COUNTERS)).bitwiseAND(COUNTERS))
+
     # The one-element array makes Spark hash the pieces once for all counters.
     return F.flatten(F.transform(F.array(hashes), lambda h: F.array(
-        *[count(h, seed, bit) for seed in SEEDS for bit in range(WIDTH)], F.size(h).cast("long"))))
+        *[count(h, seed, bit) for seed in SEEDS for bit in range(WIDTH)], *map(whole, SEEDS), F.size(h).cast("long"))))
 
 
 def plus(a: Column, b: Column) -> Column:
