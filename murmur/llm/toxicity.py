@@ -8,7 +8,7 @@ and a document scores as its worst window.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -22,9 +22,9 @@ from murmur.llm.common import fold, labelled_sample
 BUCKETS = 1 << 18
 GRAM = 5
 HIDDEN = 4
-#: Words in a window. A window starts at every word, so that each stretch of up to 64 words is seen whole.
-WINDOW = 64
-WINDOWS_AT_ONCE = 1 << 14
+#: Words in a window. A window starts at every word, so that each stretch of up to 12 words is seen whole.
+WINDOW = 12
+WINDOWS_AT_ONCE = 1 << 16
 #: A document counts as toxic from this score on.
 TOXIC = 0.7
 TEXTS_AT_ONCE = 2000
@@ -97,17 +97,22 @@ class Network:
             "state": rng.normal(0, 0.3, (2, h, 3 * h)), "attend": rng.normal(0, 0.3, (2, h, 1)),
             "out": rng.normal(0, 0.3, (2, h, 1)), "shift": np.zeros(1)}.items()}
 
-    def forward(self, gates: list[np.ndarray]) -> tuple[np.ndarray, tuple]:
-        """Logits of windows. gates: for each step, the input's share of the gates (2, windows, 3 * HIDDEN)."""
+    def forward(self, gates: Iterable[np.ndarray], learning: bool = True) -> tuple[np.ndarray, tuple]:
+        """Logits of windows, and what :meth:`gradients` needs if ``learning``.
+
+        gates: for each step, the input's share of the gates (2, windows, 3 * HIDDEN).
+        """
         w, h = self.weights, HIDDEN
-        state = np.zeros((*gates[0].shape[:2], h), np.float32)
-        states, steps = [], []
+        state, states, steps = np.float32(0), [], []
         for gate in gates:
+            if not states:
+                state = np.zeros((*gate.shape[:2], h), np.float32)
             mixed = state @ w["state"]
             keep_reset = _sigmoid(gate[..., :2 * h] + mixed[..., :2 * h])
             keep, reset = keep_reset[..., :h], keep_reset[..., h:]
             new = np.tanh(gate[..., 2 * h:] + reset * mixed[..., 2 * h:])
-            steps.append((state, keep, reset, new, mixed[..., 2 * h:]))
+            if learning:
+                steps.append((state, keep, reset, new, mixed[..., 2 * h:]))
             state = new + keep * (state - new)
             states.append(state)
         states = np.stack(states)  # step, direction, window, unit
@@ -166,7 +171,7 @@ class Network:
         out = []
         for at in range(0, len(windows), 2048):
             steps = windows[at:at + 2048].T
-            logits, _ = self.forward([np.stack([table[0][a], table[1][b]]) for a, b in zip(steps, steps[::-1])])
+            logits, _ = self.forward((np.stack([table[0][a], table[1][b]]) for a, b in zip(steps, steps[::-1])), learning=False)
             out.append(_sigmoid(logits))
         return np.concatenate(out)
 

@@ -36,7 +36,8 @@ def test_toxicity_held_out(spark):
 def test_every_stretch_of_words_is_scored_whole():
     text, start, length = toxicity.window_rows(np.array([200, 0, 10]))
     seen = list(zip(text.tolist(), start.tolist(), length.tolist()))
-    assert seen == [(0, i, 64) for i in range(200 - 64 + 1)] + [(1, 200, 0), (2, 200, 10)]
+    size = toxicity.WINDOW
+    assert seen == [(0, i, size) for i in range(200 - size + 1)] + [(1, 200, 0), (2, 200, 10)]
 
 
 def test_network_gradients():
