@@ -22,12 +22,12 @@ from murmur.llm.common import fold, labelled_sample
 BUCKETS = 1 << 18
 GRAM = 5
 HIDDEN = 4
-#: Words in a window. A window starts at every word, so that each stretch of up to 12 words is seen whole.
-WINDOW = 12
-WINDOWS_AT_ONCE = 1 << 16
+#: Words in a window. A window starts at every word, so that each stretch of up to 9 words is seen whole.
+WINDOW = 9
+WINDOWS_AT_ONCE = 1 << 11
 #: A document counts as toxic from this score on.
 TOXIC = 0.7
-TEXTS_AT_ONCE = 2000
+TEXTS_AT_ONCE = 1000
 
 
 @dataclass
@@ -80,7 +80,11 @@ def inputs(words: pa.Array, evidence: Evidence, own: int | None = None) -> np.nd
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
+    x = 0.5 * x
+    np.tanh(x, out=x)
+    x *= 0.5
+    x += 0.5
+    return x
 
 
 class Network:
@@ -97,41 +101,48 @@ class Network:
             "state": rng.normal(0, 0.3, (2, h, 3 * h)), "attend": rng.normal(0, 0.3, (2, h, 1)),
             "out": rng.normal(0, 0.3, (2, h, 1)), "shift": np.zeros(1)}.items()}
 
-    def forward(self, gates: Iterable[np.ndarray], learning: bool = True) -> tuple[np.ndarray, tuple]:
-        """Logits of windows, and what :meth:`gradients` needs if ``learning``.
+    def gates(self, x: np.ndarray) -> np.ndarray:
+        """The input's share of the gates. x: (..., 2, words, 3); returned: (..., 2, 3 * HIDDEN, words)."""
+        return np.ascontiguousarray((x @ self.weights["input"] + self.weights["bias"]).swapaxes(-1, -2))
 
-        gates: for each step, the input's share of the gates (2, windows, 3 * HIDDEN).
-        """
+    def forward(self, gates: Iterable[np.ndarray], learning: bool = True) -> tuple[np.ndarray, tuple]:
+        """Logits of windows, and what :meth:`gradients` needs if ``learning``. gates: (2, 3 * HIDDEN, windows) for each step."""
         w, h = self.weights, HIDDEN
-        state, states, steps = np.float32(0), [], []
+        to_gates, attend = w["state"].swapaxes(1, 2), w["attend"].swapaxes(1, 2)
+        state, states, shares, steps = None, [], [], []
         for gate in gates:
-            if not states:
-                state = np.zeros((*gate.shape[:2], h), np.float32)
-            mixed = state @ w["state"]
-            keep_reset = _sigmoid(gate[..., :2 * h] + mixed[..., :2 * h])
-            keep, reset = keep_reset[..., :h], keep_reset[..., h:]
-            new = np.tanh(gate[..., 2 * h:] + reset * mixed[..., 2 * h:])
+            if state is None:
+                state = np.zeros((2, h, gate.shape[2]), gate.dtype)
+                pooled, mass = state, 0
+            mixed = to_gates @ state
+            keep_reset = _sigmoid(gate[:, :2 * h] + mixed[:, :2 * h])
+            keep, reset = keep_reset[:, :h], keep_reset[:, h:]
+            new = reset * mixed[:, 2 * h:]
+            new += gate[:, 2 * h:]
+            np.tanh(new, out=new)
+            if learning:
+                steps.append((state, keep, reset, new, mixed[:, 2 * h:]))
+            state = keep * (state - new)
+            state += new
+            share = np.exp(attend @ state)
+            pooled, mass = pooled + share * state, mass + share
             if learning:
-                steps.append((state, keep, reset, new, mixed[..., 2 * h:]))
-            state = new + keep * (state - new)
-            states.append(state)
-        states = np.stack(states)  # step, direction, window, unit
-        score = (states @ w["attend"])[..., 0]
-        share = np.exp(score - score.max(0))
-        share /= share.sum(0)
-        pooled = (states * share[..., None]).sum(0)
-        return (pooled @ w["out"])[..., 0].sum(0) + w["shift"], (states, share, pooled, steps)
+                states.append(state)
+                shares.append(share)
+        pooled /= mass
+        kept = (np.stack(states), (np.stack(shares) / mass)[:, :, 0], pooled, steps) if learning else ()  # step, direction, unit, window
+        return (w["out"] * pooled).sum((0, 1)) + w["shift"], kept
 
     def gradients(self, x: np.ndarray, error: np.ndarray, kept: tuple) -> dict[str, np.ndarray]:
         """Back-propagation through time. x: inputs (step, 2, windows, 3); error: of each logit."""
-        w, h, (states, share, pooled, steps) = self.weights, HIDDEN, kept
+        w, (states, share, pooled, steps) = self.weights, kept
         grads = {k: np.zeros_like(v) for k, v in w.items()}
         grads["shift"][:] = error.sum()
-        grads["out"] = pooled.transpose(0, 2, 1) @ np.broadcast_to(error[:, None], (2, len(error), 1))
-        to_pooled = error[:, None] * w["out"][:, None, :, 0]
-        score = share * ((states - pooled) * to_pooled).sum(-1)
-        grads["attend"] = (states * score[..., None]).sum((0, 2))[..., None]
-        to_states = share[..., None] * to_pooled + score[..., None] * w["attend"][:, None, :, 0]
+        grads["out"] = (pooled * error).sum(-1, keepdims=True)
+        to_pooled = w["out"] * error
+        score = share * ((states - pooled) * to_pooled).sum(2)
+        grads["attend"] = (states * score[:, :, None]).sum((0, 3))[..., None]
+        to_states = share[:, :, None] * to_pooled + score[:, :, None] * w["attend"]
         back = np.zeros_like(pooled)
         for t in range(len(steps) - 1, -1, -1):
             state, keep, reset, new, mixed = steps[t]
@@ -139,12 +150,12 @@ class Network:
             to_new = back * (1 - keep) * (1 - new * new)
             to_keep = back * (state - new) * keep * (1 - keep)
             to_reset = to_new * mixed * reset * (1 - reset)
-            gate = np.concatenate([to_keep, to_reset, to_new], -1)
-            inner = np.concatenate([to_keep, to_reset, to_new * reset], -1)
-            grads["input"] += x[t].transpose(0, 2, 1) @ gate
-            grads["bias"] += gate.sum(1, keepdims=True)
-            grads["state"] += state.transpose(0, 2, 1) @ inner
-            back = back * keep + inner @ w["state"].transpose(0, 2, 1)
+            gate = np.concatenate([to_keep, to_reset, to_new], 1)
+            inner = np.concatenate([to_keep, to_reset, to_new * reset], 1)
+            grads["input"] += x[t].swapaxes(1, 2) @ gate.swapaxes(1, 2)
+            grads["bias"] += gate.sum(2)[:, None]
+            grads["state"] += state @ inner.swapaxes(1, 2)
+            back = back * keep + w["state"] @ inner
         return grads
 
     def fit(self, x: np.ndarray, labels: np.ndarray, rounds: int = 300, batch: int = 128, rate: float = 0.02) -> None:
@@ -158,39 +169,36 @@ class Network:
         for n in range(1, rounds + 1):
             chosen = np.concatenate([rng.choice(groups[0], batch * 3 // 4), rng.choice(groups[1], batch // 4)])
             both = np.stack([x[chosen], x[chosen, ::-1]]).transpose(2, 0, 1, 3)
-            logits, kept = self.forward(list(both @ self.weights["input"] + self.weights["bias"]))
+            logits, kept = self.forward(self.gates(both))
             for k, g in self.gradients(both, (_sigmoid(logits) - labels[chosen]) / len(chosen), kept).items():
                 mean[k] += 0.1 * (g - mean[k])
                 square[k] += 0.01 * (g * g - square[k])
                 step = rate / (1 + 3 * n / rounds) * mean[k] / (1 - 0.9 ** n)
                 self.weights[k] -= (step / (np.sqrt(square[k] / (1 - 0.99 ** n)) + 1e-6)).astype(np.float32)
 
-    def scores(self, x: np.ndarray, windows: np.ndarray) -> np.ndarray:
-        """Score of each window. x: inputs of the distinct words; windows: their numbers (windows, steps)."""
-        table = x @ self.weights["input"] + self.weights["bias"]
-        out = []
-        for at in range(0, len(windows), 2048):
-            steps = windows[at:at + 2048].T
-            logits, _ = self.forward((np.stack([table[0][a], table[1][b]]) for a, b in zip(steps, steps[::-1])), learning=False)
-            out.append(_sigmoid(logits))
-        return np.concatenate(out)
-
+    def scores(self, x: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Score of the window that starts at each word, but for the last WINDOW - 1 ones.
 
-def window_rows(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All windows over texts of these many words: each window's text, its first word
-    (counted over all texts) and its number of words. A text without words has one empty window."""
-    count = 1 + np.maximum(0, sizes - WINDOW)
-    text = np.repeat(np.arange(len(sizes)), count)
-    first = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
-    return text, first + (np.cumsum(sizes) - sizes)[text], np.minimum(WINDOW, sizes[text] - first)
+        x: inputs of the distinct words; words: their numbers in order. Neighbouring windows read
+        the same words one step apart, so that each step is a slice of the words' gates.
+        """
+        table, count, out = np.concatenate(self.gates(np.stack([x, x]))).T.copy(), len(words) - WINDOW + 1, []
+        for at in range(0, count, WINDOWS_AT_ONCE):
+            size = min(WINDOWS_AT_ONCE, count - at)
+            gates = np.ascontiguousarray(table[words[at:at + size + WINDOW - 1]].T).reshape(2, 3 * HIDDEN, -1)
+            steps = (np.stack([gates[0, :, t:t + size], gates[1, :, WINDOW - 1 - t:WINDOW - 1 - t + size]]) for t in range(WINDOW))
+            out.append(_sigmoid(self.forward(steps, learning=False)[0]))
+        return np.concatenate(out)
 
 
-def windowed(word_at: np.ndarray, start: np.ndarray, length: np.ndarray, padding: int) -> np.ndarray:
-    """The numbers of each window's words, filled up with ``padding``."""
-    steps = np.arange(WINDOW)
-    at = np.minimum(start[:, None] + steps, max(len(word_at) - 1, 0))
-    words = word_at[at] if len(word_at) else np.full(at.shape, padding)
-    return np.where(steps < length[:, None], words, padding)
+def filled_up(words: np.ndarray, sizes: np.ndarray, padding: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word numbers of several texts, each text filled up to a whole window at least, with the first
+    and the end of the places where a window of each text can start."""
+    room = np.maximum(sizes, WINDOW)
+    first = np.cumsum(room) - room
+    filled = np.full(room.sum(), padding)
+    filled[np.arange(len(words)) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)] = words
+    return filled, first, first + room - WINDOW + 1
 
 
 def _words(text: Column) -> Column:
@@ -217,15 +225,10 @@ def train(labels: DataFrame, docs: DataFrame, per_label: int = 1500) -> tuple[Ev
     chosen = np.zeros((len(texts), WINDOW, 3), np.float32)
     for i, (label, words) in enumerate(texts):
         x = np.concatenate([inputs(words.dictionary, evidence, label), np.zeros((1, 3), np.float32)])
-        _, start, length = window_rows(np.array([len(words)]))
-        word_at, best = words.indices.to_numpy(), -np.inf
-        for at in range(0, len(start), WINDOWS_AT_ONCE):
-            part = slice(at, at + WINDOWS_AT_ONCE)
-            windows = windowed(word_at, start[part], length[part], len(x) - 1)
-            strength = x[:, :2].sum(1)[windows]
-            strength = strength.max(1) + strength.mean(1)
-            if strength.max() > best:
-                best, chosen[i] = strength.max(), x[windows[strength.argmax()]]
+        numbers, _, _ = filled_up(words.indices.to_numpy(), np.array([len(words)]), len(x) - 1)
+        strength = np.lib.stride_tricks.sliding_window_view(x[:, :2].sum(1)[numbers], WINDOW)
+        best = (strength.max(1) + strength.mean(1)).argmax()
+        chosen[i] = x[numbers[best:best + WINDOW]]
     network = Network()
     network.fit(chosen, np.array([label for label, _ in texts]))
     return evidence, network
@@ -237,11 +240,10 @@ def scorer(evidence: Evidence, network: Network):
     def score(lists: pa.ListArray) -> np.ndarray:
         words = lists.flatten().dictionary_encode()
         x = np.concatenate([inputs(words.dictionary, evidence), np.zeros((1, 3), np.float32)])
-        text, start, length = window_rows(np.diff(lists.offsets.to_numpy()).astype(np.int64))
-        word_at = words.indices.to_numpy()
-        parts = [slice(at, at + WINDOWS_AT_ONCE) for at in range(0, len(text), WINDOWS_AT_ONCE)]
-        scores = np.concatenate([network.scores(x, windowed(word_at, start[p], length[p], len(x) - 1)) for p in parts])
-        return np.maximum.reduceat(scores, np.flatnonzero(np.diff(text, prepend=-1)))
+        numbers, first, end = filled_up(words.indices.to_numpy(), np.diff(lists.offsets.to_numpy()).astype(np.int64), len(x) - 1)
+        scores = np.append(network.scores(x, numbers), 0)
+        # Between the last window of a text and the first of the next one lie windows that hold words of both.
+        return np.maximum.reduceat(scores, np.stack([first, end], 1).ravel())[::2]
 
     @F.arrow_udf("double")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -30,7 +30,7 @@ SPACE = regex.compile(r"\p{White_Space}+")
 #: Words of up to this many bytes merge side by side, so many at once.
 LONG_WORD, WORDS_AT_ONCE = 64, 1 << 13
 #: Texts encoded at once, and runs of text a task remembers.
-TEXTS_AT_ONCE, RUNS_KEPT = 300, 300_000
+TEXTS_AT_ONCE, RUNS_KEPT = 200, 150_000
 #: The weight of a pair that cannot merge, above all others, and the part of a weight that holds the pair's place.
 NEVER, PLACE = 1 << 62, (1 << 32) - 1
 

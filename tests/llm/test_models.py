@@ -33,11 +33,19 @@ def test_toxicity_held_out(spark):
     assert toxicity.score_toxicity(frame.limit(0), untrained).count() == 0
 
 
-def test_every_stretch_of_words_is_scored_whole():
-    text, start, length = toxicity.window_rows(np.array([200, 0, 10]))
-    seen = list(zip(text.tolist(), start.tolist(), length.tolist()))
-    size = toxicity.WINDOW
-    assert seen == [(0, i, size) for i in range(200 - size + 1)] + [(1, 200, 0), (2, 200, 10)]
+def test_every_window_is_scored():
+    """The score of texts with one window from every word, against running the network window by window."""
+    network, draw, size = toxicity.Network(), np.random.default_rng(1), toxicity.WINDOW
+    x = np.concatenate([draw.normal(size=(20, 3)), np.zeros((1, 3))]).astype(np.float32)
+    sizes = np.array([0, 3, size, 40, 0, 100, size + 1])
+    words = draw.integers(0, 20, sizes.sum())
+    numbers, first, end = toxicity.filled_up(words, sizes, 20)
+    scores = network.scores(x, numbers)
+    for text, a, b in zip(np.split(words, np.cumsum(sizes)[:-1]), first, end):
+        text = np.append(text, [20] * (size - len(text))).astype(int)
+        windows = np.stack([x[text[i:i + size]] for i in range(len(text) - size + 1)])
+        logits, _ = network.forward(network.gates(np.stack([windows, windows[:, ::-1]]).transpose(2, 0, 1, 3)))
+        assert b - a == len(windows) and np.allclose(scores[a:b], 1 / (1 + np.exp(-logits)), atol=1e-5)
 
 
 def test_network_gradients():
@@ -47,7 +55,7 @@ def test_network_gradients():
     x, target = draw.normal(size=(5, 2, 3, 3)), np.array([1.0, 0.0, 1.0])
 
     def loss():
-        logits, kept = network.forward(list(x @ network.weights["input"] + network.weights["bias"]))
+        logits, kept = network.forward(network.gates(x))
         return np.logaddexp(0, logits).sum() - (target * logits).sum(), logits, kept
 
     _, logits, kept = loss()
