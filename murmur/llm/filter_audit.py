@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from murmur.llm.common import WORD
+from murmur.llm.common import written
 from murmur.session import run_dir
 from murmur.sources.tables import stream_glob
 from murmur.streaming.tables import BatchLog, bind_checkpoint, summed_by
@@ -33,17 +33,23 @@ def failures(text: Column) -> Column:
     A: under 100 words. B: distinct words are under 80 % of all. C: over 10 %
     of the characters are capitals A to Z. D: holds one of # $ % & * |.
     """
-    # The one-element array makes Spark split the text once for both counts.
-    words = F.transform(F.array(F.regexp_extract_all(text, F.lit(WORD), 0)), lambda w: F.struct(
-        F.size(w).alias("all"), F.size(F.array_distinct(w)).alias("distinct")))[0]
+    # Splitting at single spaces is faster than matching words. The one-element array makes Spark split once for both counts.
+    split = F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+    words = F.transform(F.array(split), lambda w: F.struct(F.size(w).alias("all"), F.size(F.array_distinct(w)).alias("distinct")))[0]
     failed = F.transform(F.array(words), lambda w: F.concat(
         F.when(w["all"] < 100, "A").otherwise(""), F.when(100 * w["distinct"] < 80 * w["all"], "B").otherwise("")))[0]
     return F.concat(failed, F.when(100 * F.regexp_count(text, F.lit("[A-Z]")) > 10 * F.char_length(text), "C").otherwise(""),
                     F.when(text.rlike("[#$%&*|]"), "D").otherwise(""))
 
 
-def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents as the counters see them. Columns: key (digest of the text), id, rows, and those of GROUP.
+def label_flags(labels: DataFrame) -> DataFrame:
+    """One row for each labelled document: id, good, toxic. Of several rows for a document, one that says so is enough."""
+    says = lambda label: F.max(F.coalesce(F.col(label) == 1, F.lit(False)))
+    return labels.groupBy(F.col("doc_id").alias("id")).agg(says("quality").alias("good"), says("toxic").alias("toxic"))
+
+
+def judged(docs: DataFrame, flags: DataFrame) -> DataFrame:
+    """Documents as the counters see them. Columns: key (digest of the text), those of GROUP, id, first and rows.
 
     Copies in one batch come down to one row for each key and group: the
     smallest id, how many rows have it (``first``), and all rows (``rows``).
@@ -52,18 +58,16 @@ def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
     # Documents without an id are no copies and have none.
     key = F.when(F.col("doc_id").isNotNull(), F.unhex(F.sha2(text, 256)))
     rows = docs.select(F.col("doc_id").alias("id"), key.alias("key"), F.coalesce("lang", F.lit("")).alias("part"), failures(text).alias("fails"))
-    known = labels.groupBy(F.col("doc_id").alias("id")).agg(
-        F.max(F.coalesce(F.col("quality") == 1, F.lit(False))).alias("good"), F.max(F.coalesce(F.col("toxic") == 1, F.lit(False))).alias("toxic"))
-    rows = rows.groupBy("key", "id", "part", "fails").agg(F.count("*").alias("n")).join(known, "id", "left")
+    rows = rows.groupBy("key", "id", "part", "fails").agg(F.count("*").alias("n")).join(flags, "id", "left")
     rows = rows.withColumns({c: F.coalesce(c, F.lit(False)) for c in ("good", "toxic")})
     return rows.groupBy("key", *GROUP).agg(F.min(F.struct("id", "n")).alias("least"), F.sum("n").alias("rows")).select(
         "key", *GROUP, "least.id", F.col("least.n").alias("first"), "rows")
 
 
-def start_counting(docs: DataFrame, labels: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+def start_counting(docs: DataFrame, flags: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
     """Count a stream of documents (doc_id, text, lang) into the tables under ``root``, until all files are read.
 
-    labels: doc_id, quality, toxic. Every write belongs to a batch, so that a
+    flags: as :func:`label_flags` returns them. Every write belongs to a batch, so that a
     batch that is repeated after a failure replaces what it wrote before.
     """
     bind_checkpoint(docs.sparkSession, root, checkpoint)
@@ -71,7 +75,7 @@ def start_counting(docs: DataFrame, labels: DataFrame, root: str, checkpoint: st
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = judged(batch, labels).withColumn("held", F.lit(False))
+        rows = judged(batch, flags).withColumn("held", F.lit(False))
         if batch_id:
             earlier = spark.read.parquet(state(batch_id - 1))
             rows = rows.unionByName(earlier.withColumn("rows", F.col("first")).withColumn("held", F.lit(True)))
@@ -126,15 +130,15 @@ def filter_orders(counts: DataFrame, filters: str = "ABCDE") -> DataFrame:
     return found.withColumn("shapley", F.sum("removed").over(Window.partitionBy("part", own)))
 
 
-def documents_filter_orders(spark: SparkSession, base: str, batches: int = 8) -> DataFrame:
+def documents_filter_orders(spark: SparkSession, base: str, batches: int = 4) -> DataFrame:
     """The effect of five filters on all documents, in all 120 orders.
 
     The files of the table are read in at most about ``batches`` micro-batches.
-    A document with several label rows has a label if one of them says so.
     """
     path, root = f"{base}/documents.parquet", run_dir(spark, "filter-audit")
     table = spark.read.parquet(path)
     files = -(-len(table.inputFiles()) // batches)
     stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(files, 1)).parquet(stream_glob(path))
-    start_counting(stream, spark.read.parquet(f"{base}/labels.parquet"), root, posixpath.join(root, "checkpoint")).awaitTermination()
+    flags = written(label_flags(spark.read.parquet(f"{base}/labels.parquet")), root, "labels")
+    start_counting(stream, flags, root, posixpath.join(root, "checkpoint")).awaitTermination()
     return filter_orders(read_counts(spark, root))
