@@ -110,10 +110,19 @@ def date_bounds(df: DataFrame) -> DataFrame:
 
 
 def summary_metrics(df: DataFrame) -> DataFrame:
-    """Row count and exact numbers of distinct non-null topics and sources."""
-    return df.agg(F.count(F.lit(1)).alias("comments"),
-                  F.countDistinct("topic").alias("topics"),
-                  F.countDistinct("source").alias("sources"))
+    """Row count and exact numbers of distinct non-null topics and sources.
+
+    Rows are first counted by topic and source, so that only these few counts
+    are looked at once for each number.
+    """
+    pairs = df.groupBy("topic", "source").agg(F.count(F.lit(1)).alias("n"))
+    value = lambda name: F.struct(F.lit(name).alias("facet"), F.col(name).alias("value"))
+    values = (pairs.select("n", F.explode(F.array(value("topic"), value("source"))).alias("v"))
+              .groupBy("v.facet", "v.value").agg(F.sum("n").alias("n")))
+    of = lambda name: F.col("facet") == name
+    return values.agg(F.coalesce(F.sum(F.when(of("topic"), F.col("n"))), F.lit(0)).alias("comments"),
+                      F.count(F.when(of("topic"), F.col("value"))).alias("topics"),
+                      F.count(F.when(of("source"), F.col("value"))).alias("sources"))
 
 
 def sentiment_distribution(df: DataFrame) -> DataFrame:

@@ -1,14 +1,15 @@
 """Cleaning, lexicon scoring and labelling of comment text.
 
-All of it is built-in Spark expressions and joins. Scoring joins to the
-lexicon, so streams score inside ``foreachBatch``.
+All of it is built-in Spark expressions. A lexicon is a table, or the constant
+that :func:`murmur.functions.lexicon.in_row` makes of it; large ones are joined,
+so streams score inside ``foreachBatch``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from murmur.functions import lexicon as lx
@@ -27,7 +28,7 @@ def clean_comments(df: DataFrame, comment: str = "comment", out: str = "cleaned_
     return df.withColumn(out, text.clean_text(comment, stop_words))
 
 
-def score_text(df: DataFrame, lexicon: DataFrame, comment: str = "comment",
+def score_text(df: DataFrame, lexicon: DataFrame | Column, comment: str = "comment",
                stop_words: Iterable[str] | None = None) -> DataFrame:
     """Add ``cleaned_comment``, ``matched``, ``score_sum``, ``polarity`` and ``sentiment``."""
     cleaned = clean_comments(df, comment, stop_words=stop_words)
@@ -36,7 +37,7 @@ def score_text(df: DataFrame, lexicon: DataFrame, comment: str = "comment",
             .withColumn("sentiment", lx.label(F.col("score_sum"))))
 
 
-def enrich(df: DataFrame, lexicon: DataFrame, comment: str = "comment") -> DataFrame:
+def enrich(df: DataFrame, lexicon: DataFrame | Column, comment: str = "comment") -> DataFrame:
     """:func:`score_text` without the intermediate sum columns."""
     return score_text(df, lexicon, comment).drop("matched", "score_sum")
 

@@ -7,7 +7,7 @@ the session's checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.operators import messages as msg
@@ -47,7 +47,7 @@ def enriched_messages(log: DataFrame, lexicon: DataFrame, dedup: bool = True) ->
     return msg.distinct_records(rows) if dedup else rows
 
 
-def enrich_records(parsed: DataFrame, lexicon: DataFrame) -> DataFrame:
+def enrich_records(parsed: DataFrame, lexicon: DataFrame | Column) -> DataFrame:
     """Enrich rows of :func:`murmur.operators.messages.split_records` that were accepted."""
     accepted = parsed.where(F.col("reason").isNull())
     return enrich(accepted, lexicon).select(*ENRICHED_COLUMNS)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from murmur.functions import dates, envelope, text
+from murmur.functions.lexicon import in_row
 from murmur.operators import messages as msg
 from murmur.operators import report
 from murmur.operators.sentiment import enrich
@@ -76,12 +77,14 @@ def start_enrich(log: DataFrame, lexicon: DataFrame, root: str, checkpoint: str,
     """
     bind_checkpoint(log.sparkSession, root, checkpoint)
     comments, rejects = enrich_tables(root)
+    table = in_row(lexicon)
+    words = lexicon if table is None else table
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = msg.split_records(batch, dedup=True)
         parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            comments.append_new(enrich_records(parsed, lexicon), batch_id)
+            comments.append_new(enrich_records(parsed, words), batch_id)
             bad = (parsed.where(F.col("reason").isNotNull())
                    .select("log_partition", "log_offset", "value", "reason",
                            F.trunc(dates.utc_date("log_time"), "month").alias("log_month")))
@@ -184,9 +187,11 @@ def start_positive_share(log: DataFrame, lexicon: DataFrame, root: str, checkpoi
                          delay: str = "10 minutes", available_now: bool = False) -> StreamingQuery:
     """Keep hourly label counts per source in ``<root>/shares``: each batch adds what it counted."""
     bind_checkpoint(log.sparkSession, root, checkpoint)
+    table = in_row(lexicon)
+    words = lexicon if table is None else table
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = (enrich(batch, lexicon).groupBy(F.window("event_time", "1 hour").start.alias("window_start"), "source")
+        counts = (enrich(batch, words).groupBy(F.window("event_time", "1 hour").start.alias("window_start"), "source")
                   .agg(*[F.count_if(F.col("sentiment") == lab).alias(lab.lower()) for lab in report.LABELS]))
         _shares(root).write(counts, batch_id)
 

@@ -8,8 +8,9 @@ here is keyed by the batch id and replaces exactly what that batch wrote:
   ``(<prune column>, batch_id)`` with dynamic overwrite. The prune column is a
   value that copies of a record share where they have it (its event date,
   say), so the check reads only the key columns of the few partitions a batch
-  touches, probing them with the batch's broadcast keys. A batch with a row
-  that lacks the value is checked against all partitions.
+  touches, probing them with the batch's broadcast keys. Where rows may lack
+  the value, the keys are stored a second time by hash bucket, and such a row
+  is checked against its bucket only.
 * :class:`BatchLog` keeps one partition per batch, for increments or changed
   values; readers combine them by key, and compaction does so for good.
 """
@@ -20,14 +21,16 @@ import posixpath
 import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.operators.joins import broadcast_if_small
 from murmur.sources.sinks import in_values, profile_partitions, read_or_none, read_partitions
 
 BATCH = "batch_id"
+BUCKET = "key_bucket"
 # Largest micro-batch (rows) whose keys are broadcast to find repeats.
 BATCH_KEY_LIMIT = 5_000_000
 
@@ -35,18 +38,31 @@ BATCH_KEY_LIMIT = 5_000_000
 class KeyedTable:
     """A table that holds each key once, written micro-batch by micro-batch."""
 
-    def __init__(self, path: str, keys: Sequence[str], prune: str):
+    def __init__(self, path: str, keys: Sequence[str], prune: str, buckets: int = 0):
+        """buckets: into how many hash buckets the keys go for rows without a prune value; 0 if every row has one."""
         self.path = path
         self.keys = list(keys)
         self.prune = prune
+        self.buckets = buckets
+        self.index = path.rstrip("/") + "-keys"
 
-    def earlier_keys(self, spark: SparkSession, prune_values: list | None, batch_id: int):
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.keys), F.lit(self.buckets))
+
+    def earlier_keys(self, spark: SparkSession, prune_values: list | None, batch_id: int) -> DataFrame | None:
+        """Keys that earlier batches stored in the partitions of these values; None if there are none."""
         table = read_partitions(spark, self.path, self.prune, prune_values)
         if table is None:
             return None
         return (table.where(in_values(self.prune, prune_values) & (F.col(BATCH) < batch_id))
                 .select(*self.keys))
 
+    def earlier_keys_like(self, rows: DataFrame, batch_id: int) -> DataFrame | None:
+        """Keys that earlier batches stored in the hash buckets of these rows; None if there are none."""
+        buckets = sorted(r[0] for r in rows.select(self._bucket()).distinct().collect())
+        table = read_partitions(rows.sparkSession, self.index, BUCKET, buckets)
+        return None if table is None else table.where(F.col(BATCH) < batch_id).select(*self.keys)
+
     def new_rows(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Rows whose key no earlier batch stored (``rows`` hold one row per key).
 
@@ -58,10 +74,19 @@ class KeyedTable:
         """
         spark = rows.sparkSession
         values, count = profile_partitions(rows, self.prune)
-        if values:
-            # Copies may lack the prune value: such a new row can repeat any stored one, and any new row such a stored one.
-            values = None if None in values else [*values, None]
+        alike = None
+        if values and None in values:
+            if self.buckets:
+                alike = self.earlier_keys_like(rows.where(F.col(self.prune).isNull()), batch_id)
+            else:
+                values = None
+        elif values:
+            values = [*values, None]  # an earlier copy may lack the value
         earlier = self.earlier_keys(spark, values, batch_id)
+        if earlier is None or alike is None:
+            earlier = alike if earlier is None else earlier
+        else:
+            earlier = earlier.union(alike)
         if earlier is None:
             return rows
         keys = rows.select(*self.keys)
@@ -77,12 +102,24 @@ class KeyedTable:
          .hint("rebalance", self.prune)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.prune, BATCH).parquet(self.path))
+        if self.buckets:
+            (rows.select(*self.keys, self._bucket().alias(BUCKET), F.lit(batch_id).cast("bigint").alias(BATCH))
+             .hint("rebalance", BUCKET)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(BUCKET, BATCH).parquet(self.index))
 
     def append_new(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the new rows of a batch and return them (persisted by the caller
         if it reads them again)."""
         fresh = self.new_rows(rows, batch_id)
-        self.write(fresh, batch_id)
+        if not self.buckets:
+            self.write(fresh, batch_id)
+            return fresh
+        fresh.persist(StorageLevel.MEMORY_AND_DISK)  # written twice
+        try:
+            self.write(fresh, batch_id)
+        finally:
+            fresh.unpersist()
         return fresh
 
     def read(self, spark: SparkSession) -> DataFrame | None:

@@ -3,8 +3,8 @@
 Polls arrive in ``fetched_at`` order; subscriptions are a static dimension.
 A comment re-appears in several overlapping polls, so each job remembers what
 it has seen in a :class:`~murmur.streaming.tables.KeyedTable` partitioned by
-the comment's publish date, which every sighting of a comment shares unless
-the date is missing or unreadable there.
+the comment's publish date, which every sighting of a comment shares. Where the
+date is missing or unreadable, the comment is looked up by a hash of its key.
 """
 
 from __future__ import annotations
@@ -30,6 +30,9 @@ def _start(df: DataFrame, handler, checkpoint: str, available_now: bool) -> Stre
     return writer.start()
 
 
+#: Hash buckets in which copies of a comment without a readable date are looked up.
+KEY_BUCKETS = 32
+
 # ----------------------------------------------------------------- once per subscription
 
 DEDUP_COLUMNS = ["subscription_id", "comment_id", "video_id", "poll_id", "fetched_at", "text"]
@@ -41,7 +44,7 @@ def start_comment_dedup(polls: DataFrame, subs: DataFrame, root: str, checkpoint
     earliest poll, however far apart the polls that list it."""
     bind_checkpoint(polls.sparkSession, root, checkpoint)
     table = KeyedTable(posixpath.join(root, "comments"), ["subscription_id", "comment_id"],
-                       "published_date")
+                       "published_date", KEY_BUCKETS)
     video_subs = broadcast_if_small(
         feeds.subscription_feeds(subs).where(F.col("feed") == "videos")
         .select("subscription_id", F.col("match_key").alias("video_id")))
@@ -84,7 +87,7 @@ def start_fresh_comments(polls: DataFrame, subs: DataFrame, root: str, checkpoin
     dropped silently and never emitted by a later poll.
     """
     bind_checkpoint(polls.sparkSession, root, checkpoint)
-    seen = KeyedTable(posixpath.join(root, "seen"), ["video_id", "comment_id"], "published_date")
+    seen = KeyedTable(posixpath.join(root, "seen"), ["video_id", "comment_id"], "published_date", KEY_BUCKETS)
     messages = BatchLog(posixpath.join(root, "messages"))
     published = posixpath.join(root, "published")
     subscribers = broadcast_if_small(

@@ -33,6 +33,24 @@ def test_keyed_table_finds_copies_without_a_partition_value(spark):
     assert sorted(map(tuple, table.read(spark).select("k", "d").collect())) == [(1, None), (2, D1), (3, D2)]
 
 
+def test_rows_without_a_partition_value_read_only_their_buckets(spark):
+    """Copies are found whichever of them lacks the value, also when a batch runs again."""
+    path = os.path.join(tempfile.mkdtemp(prefix="murmur-keyed-"), "t")
+    table, schema = KeyedTable(path, ["k"], "d", buckets=16), "k int, d date"
+    days = [dt.date(2024, 1, 1 + k % 20) for k in range(200)]
+    table.append_new(spark.createDataFrame([(k, day) for k, day in enumerate(days)] + [(500, None)], schema), 0)
+    batch = spark.createDataFrame([(7, None), (300, None), (500, D1), (301, D2)], schema)
+    for _ in range(2):
+        assert sorted(r.k for r in table.append_new(batch, 1).collect()) == [300, 301]
+    stored = [r.k for r in table.read(spark).collect()]
+    assert sorted(stored) == [*range(200), 300, 301, 500]
+    undated = spark.createDataFrame([(7, None)], schema)
+    read = table.earlier_keys_like(undated, 2)
+    folders = {part for file in read.inputFiles() for part in file.split("/") if part.startswith("key_bucket=")}
+    assert len(folders) == 1 and 7 in {r.k for r in read.collect()} and read.count() < 50
+    assert table.new_rows(undated, 2).count() == 0
+
+
 def test_batch_log_adds_increments_once(spark):
     log = BatchLog(os.path.join(tempfile.mkdtemp(prefix="murmur-log-"), "inc"), summed_by("w"))
     log.write(spark.createDataFrame([("a", 1)], "w string, n bigint"), 0)
