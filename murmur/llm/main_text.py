@@ -30,18 +30,21 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 #: Elements without content.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not text for readers.
-HIDDEN = "script|style|template|svg|noscript"
-_MARKUP = re.compile(rf"<!--.*?(?:-->|$)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-z][^\s/>]*)((?>[^>\"']|\"[^\"]*\"|'[^']*')*|[^>]*)>|<[!?/][^>]*>",
-                     re.S | re.I)
+HIDDEN = frozenset("script style template svg noscript".split())
+_TAG = re.compile(r"<(/?)([a-z][^\s/>]*)", re.I)
+_HIDDEN_TAG = re.compile(rf"<({'|'.join(sorted(HIDDEN))})\b", re.I)
+_HIDDEN_END = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in HIDDEN}
+_STOP = re.compile("[>\"']")
 _NAME = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 
 @dataclass
 class Block:
-    """Text of a leaf block, the marks of its ancestors, and how many of its characters are link text."""
+    """Text of a leaf block, the distinct marks of its ancestors, the innermost one's tag, and how many characters are link text."""
 
     text: str
     path: tuple[str, ...]
+    nearest: str
     linked: int
 
 
@@ -52,9 +55,41 @@ def _marks(tag: str, attributes: str) -> tuple[str, ...]:
     return (f"<{tag}", *(f".{w}" for w in re.findall(r"[^\W_]+", names)))
 
 
+def _markup(page: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Comments, tags and elements without readable text: start, end, whether a closing tag, tag, attributes.
+
+    The page is read forward once. A tag ends at the first > outside quotes;
+    once a quote is left open to the end of the page, quotes no longer count.
+    """
+    at, last, quotes = 0, page.rfind(">"), True
+    while (start := page.find("<", at)) >= 0:
+        at = start + 1
+        if page.startswith("<!--", start):
+            at = (page.find("-->", start + 4) + 3) if page.find("-->", start + 4) >= 0 else len(page)
+            yield start, at, False, "", ""
+        elif start > last:
+            continue  # no tag ends from here on
+        elif hidden := _HIDDEN_TAG.match(page, start):
+            end = _HIDDEN_END[hidden[1].lower()].search(page, page.find(">", start) + 1)
+            at = end.end() if end else len(page)
+            yield start, at, False, "", ""
+        elif tag := _TAG.match(page, start):
+            end = tag.end()
+            while quotes and (stop := _STOP.search(page, end)) and stop[0] != ">":
+                end = page.find(stop[0], stop.end()) + 1
+                quotes = end > 0
+            quotes = quotes and stop is not None
+            at = stop.end() if quotes else page.find(">", tag.end()) + 1
+            yield start, at, bool(tag[1]), tag[2].lower(), page[tag.end():at - 1]
+        elif page[start + 1] in "!?/":
+            at = page.find(">", start) + 1
+            yield start, at, False, "", ""
+
+
 def leaf_blocks(page: str) -> list[Block]:
     """The blocks of a page in order. Broken markup is read as far as it goes; no text is lost."""
     blocks, pieces, linked, links = [], [], 0, 0
+    # For each open element its tag, and the distinct marks down to it: equal nested elements share them.
     stack: list[tuple[str, tuple[str, ...]]] = []
 
     def close() -> None:
@@ -62,29 +97,37 @@ def leaf_blocks(page: str) -> list[Block]:
         if pieces:
             text = " ".join(html.unescape("".join(pieces)).split())
             if text:
-                blocks.append(Block(text, tuple(m for _, marks in stack for m in marks), linked))
+                tag, path = stack[-1] if stack else ("", ())
+                blocks.append(Block(text, path, tag and f"<{tag}", linked))
             pieces.clear()
         linked = 0
 
-    at = 0
-    for found in _MARKUP.finditer(page):
-        if found.start() > at:
-            pieces.append(page[at:found.start()])
-            linked += links and found.start() - at
-        at, tag = found.end(), (found[3] or "").lower()
+    at, open_tags = 0, Counter()
+    for start, end, closing, tag, attributes in _markup(page):
+        if start > at:
+            pieces.append(page[at:start])
+            linked += links and start - at
+        at = end
         if tag in INLINE:
-            links = (not found[2]) if tag == "a" else links
+            links = (not closing) if tag == "a" else links
             if tag == "br":
                 pieces.append(" ")
         elif tag:
             close()
-            if found[2]:
-                depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), len(stack))
-                del stack[depth:]
+            if closing:
+                while open_tags[tag]:
+                    last = stack.pop()[0]
+                    open_tags[last] -= 1
+                    if last == tag:
+                        break
             elif tag not in EMPTY:
                 if stack and stack[-1][0] == tag and tag in ("p", "li", "td", "tr", "dd", "dt", "option"):
                     stack.pop()  # these end where the next one begins
-                stack.append((tag, _marks(tag, found[4])))
+                    open_tags[tag] -= 1
+                path = stack[-1][1] if stack else ()
+                new = [mark for mark in _marks(tag, attributes) if mark not in path]
+                stack.append((tag, (*path, *new) if new else path))
+                open_tags[tag] += 1
     pieces.append(page[at:])
     close()
     return blocks
@@ -101,10 +144,9 @@ def features(blocks: Sequence[Block]) -> list[np.ndarray]:
     for k, block in enumerate(blocks):
         text = block.text
         words = text.count(" ") + 1
-        nearest = next((m for m in reversed(block.path) if m[0] == "<"), "")
         shape = (f"length {min(words.bit_length(), 7)}", f"links {min(4 * block.linked // len(text), 4)}",
-                 f"ends {text[-1] in '.!?。'}", f"sign {text[0] in '©|'}", f"near {nearest}",
-                 f"near {nearest} {words > 8}", f"place {min(k, 2)}")
+                 f"ends {text[-1] in '.!?。'}", f"sign {text[0] in '©|'}", f"near {block.nearest}",
+                 f"near {block.nearest} {words > 8}", f"place {min(k, 2)}")
         rows.append(np.array(sorted({_number(f) for f in (*block.path, *shape)})))
     return rows
 

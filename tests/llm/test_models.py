@@ -1,8 +1,11 @@
 """Toxicity and main-text models: held-out accuracy on rows built here, and odd input."""
 
 import random
+import time
+from itertools import product
 
 import numpy as np
+import pytest
 
 from murmur.llm import main_text, toxicity
 from murmur.llm.page_layouts import Page
@@ -81,3 +84,21 @@ def test_main_text(spark):
     assert sum(rows[i].text == " ".join(p.text.split(" ")) for i, p in enumerate(pages)) >= 90
     assert rows[100].text == rows[101].text == "A & B\nOne two three\nFour." and rows[100].n_chars == 25
     assert [rows[i].text for i in (102, 103, 105, 106)] == [""] * 4
+
+
+@pytest.mark.parametrize("piece", ['<a href="', "<div class='x", "<script ", "<!", "</", "<a \"'>", '<p title="a>b" '])
+def test_broken_pages_take_time_in_proportion(piece):
+    """A megabyte of tags left open; reading it anew for each tag would take minutes."""
+    start = time.process_time()
+    main_text.leaf_blocks(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 10
+
+
+def test_best_labels_against_all_sequences():
+    draw = np.random.default_rng(3)
+    for size in range(1, 8):
+        model = main_text.BlockModel(draw.normal(size=(main_text.FEATURES, 2)), draw.normal(size=(2, 2)))
+        rows = [draw.integers(0, main_text.FEATURES, 3) for _ in range(size)]
+        score = lambda labels: (sum(model.emit[r, k].sum() for r, k in zip(rows, labels))
+                                + sum(model.follow[a, b] for a, b in zip(labels, labels[1:])))
+        assert tuple(model.labels(rows)) == max(product((0, 1), repeat=size), key=score)
