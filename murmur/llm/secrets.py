@@ -24,6 +24,10 @@ CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=\-]))?"
 NAMED = (r"(?<=[\s\p{Punct}&&[^+/_\-]])(?=[^\s\"'`=:>,;(\[{])"
          r"(?<=(?i:key|token|secret|passw(?:or)?d|pwd|auth\w{0,12}|bearer|credentials?|private)[\s\p{Punct}&&[^_]]{1,12})"
          r"[^\s\"'`]+?(?=[\s\"'`]|</|$)")
+#: Signed tokens: parts joined by dots.
+SIGNED = r"eyJ[A-Za-z0-9_\-]{8,}(?:\.[A-Za-z0-9_\-]{8,}){1,2}"
+#: What stands between a user's name and the host in an address.
+IN_ADDRESS = r"(?<=://[^\s/:@]{1,40}:)[^\s/@\"'`]+(?=@)"
 #: Beginnings that issuers give to their keys.
 ISSUED = r"^(AKIA|ASIA|AIza|gh[opsu]_|github_pat_|glpat-|xox[abprs]-|sk[-_]|eyJ)"
 #: Characters of context kept on either side of a candidate.
@@ -36,9 +40,9 @@ DICTIONARY = ("access account admin api application archive article asset backup
               "service session static status style system table template test text thumb title token update upload user value "
               "version video web widget").split()
 #: Neighbouring words that speak for and against a credential.
-CREDENTIAL = r"(?i)(key|token|secret|passw(or)?d|pwd|auth\w*|bearer|credentials?|private)\W{0,12}$"
-CREDENTIAL_WORD = r"(?i)key|token|secret|passw|pwd|auth|bearer|credential|private"
-OTHER = r"(?i)(sha\d*|md5|commit|checksum|digest|hash|integrity|uuid|guid|etag|revision|order|card|phone|isbn|serial|id|version)\W{0,12}$"
+CREDENTIAL = r"(?i)((key|token|secret|passw(or)?d|pwd|auth\w*|bearer|credentials?|private)\W{0,12}|://[^\s/:@]+:)$"
+CREDENTIAL_WORD = r"(?i)://|key|token|secret|passw|pwd|auth|bearer|credential|private"
+OTHER = r"(?i)(sha\d*|md5|commit|checksum|digest|hash|integrity|uuid|guid|etag|revision|order|card|phone|isbn|serial|id|version|base64)\W{0,12}$"
 INPUTS = ["length", "changes", "digits", "upper", "hexadecimal", "words", "path", "credential", "other", "quoted",
           "assigned", "issued", "signs", "joints"]
 
@@ -47,12 +51,13 @@ def candidates(docs: DataFrame) -> DataFrame:
     """Every candidate of every whole text, in a row of its own.
 
     Columns: doc_id, start (characters before it), value, before and after (its
-    surroundings). A long run inside a value with other signs is returned as
-    well as the value. Null and empty texts have none; repeated rows repeat theirs.
+    surroundings). Candidates don't overlap: a value that follows a credential
+    word is one candidate, whatever runs it holds. Null and empty texts have
+    none; repeated rows repeat theirs.
     """
     text = F.col("text")
-    named = F.filter(_placed(text, NAMED), lambda x: ~x.value.rlike(f"^(?:{CANDIDATE})$"))
-    found = F.concat(_placed(text, CANDIDATE), F.when(text.rlike(CREDENTIAL_WORD), named).otherwise(F.array()))
+    anywhere = f"{SIGNED}|{CANDIDATE}"
+    found = F.when(text.rlike(CREDENTIAL_WORD), _placed(text, f"{IN_ADDRESS}|{NAMED}|{anywhere}")).otherwise(_placed(text, anywhere))
     return docs.where("text is not null").select("doc_id", F.explode(found).alias("found")).select("doc_id", "found.*")
 
 
@@ -121,6 +126,8 @@ def made_up_findings(spark: SparkSession, each: int = 300) -> DataFrame:
         (["password: ", "pwd=", 'passwd = "', "<password>"], F.concat(plain("u", short), number("v", 2)), 1),
         (["", "use ", "aws "], F.concat(F.lit("AKIA"), F.left(capitals, F.lit(16))), 1),
         (['key = "', "client_secret=", "", "connect with ", "token: "], undigited, 1),
+        (["postgres://admin:", "https://robot:", "amqp://app-user:", "login mysql://root:"], F.concat(chosen, F.lit("@")), 1),
+        (["data:image/png;base64,", 'src="data:image/jpeg;base64,', "font/woff2;base64,"], F.concat(*[F.left(letters(salt), F.lit(70)) for salt in "wxy"]), 0),
         (loose, plain("p", short), 0),
         (loose, F.concat(plain("q", short), F.get(F.array(*map(F.lit, ".,;)!?")), (F.col("id") % 6).cast("int"))), 0),
         (loose + ["key = ", 'token": "', "password: "], word(6), 0),
@@ -143,7 +150,7 @@ def made_up_findings(spark: SparkSession, each: int = 300) -> DataFrame:
     for before, value, label in kinds:
         context = F.get(F.array(*map(F.lit, before)), (F.col("id") % len(before)).cast("int"))
         after = F.get(F.array(F.lit('"'), F.lit(" "), F.lit("\n"), F.lit("")), (F.col("id") % 4).cast("int"))
-        made = F.struct(F.char_length(context).alias("start"), value.alias("value"), F.lit(label).alias("label"))
+        made = F.struct(F.char_length(context).alias("start"), F.rtrim(value, F.lit("@")).alias("value"), F.lit(label).alias("label"))
         parts.append(spark.range(0, each, 1, 1).select(made.alias("doc_id"), F.concat(context, value, after).alias("text")))
     whole = parts[0]
     for part in parts[1:]:
