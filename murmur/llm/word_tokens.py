@@ -30,7 +30,7 @@ SPACE = regex.compile(r"\p{White_Space}+")
 #: Words of up to this many bytes merge side by side, so many at once.
 LONG_WORD, WORDS_AT_ONCE = 64, 1 << 13
 #: Texts encoded at once, and runs of text a task remembers.
-TEXTS_AT_ONCE, RUNS_KEPT = 200, 150_000
+TEXTS_AT_ONCE, RUNS_KEPT = 200, 120_000
 #: The weight of a pair that cannot merge, above all others, and the part of a weight that holds the pair's place.
 NEVER, PLACE = 1 << 62, (1 << 32) - 1
 
@@ -204,15 +204,21 @@ def encode_texts(texts: list[str], vocabulary: Vocabulary, known: dict[str, byte
     return out
 
 
+def _parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Few texts at a time, so that a task never holds the results of a whole batch of long ones."""
+    for batch in batches:
+        for at in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.slice(at, TEXTS_AT_ONCE)
+
+
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
     """The ids of a text as binary; a null text gives no ids."""
 
     @F.arrow_udf("binary")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known: dict[str, bytes] = {}
-        for batch in batches:
-            parts = (batch.slice(at, TEXTS_AT_ONCE).to_pylist() for at in range(0, len(batch), TEXTS_AT_ONCE))
-            yield pa.array([ids for part in parts for ids in encode_texts([t or "" for t in part], vocabulary, known)], pa.binary())
+        for part in _parts(batches):
+            yield pa.array(encode_texts([text or "" for text in part.to_pylist()], vocabulary, known), pa.binary())
 
     return encoded(text)
 
@@ -223,9 +229,9 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         piece = vocabulary.pieces.__getitem__
-        for batch in batches:
+        for part in _parts(batches):
             yield pa.array([" ".join(map(piece, np.frombuffer(v.as_buffer(), "<u4").tolist())) if v.is_valid else None
-                            for v in batch], pa.string())
+                            for v in part], pa.string())
 
     return decoded(ids)
 
