@@ -27,7 +27,7 @@ from murmur.operators import messages as msg
 from murmur.operators import report
 from murmur.operators.sentiment import enrich
 from murmur.plans.messages import ENRICHED_COLUMNS, enrich_records
-from murmur.streaming.tables import BatchLog, KeyedTable, bind_checkpoint, summed_by
+from murmur.streaming.tables import MERGE_EVERY, BatchLog, KeyedTable, bind_checkpoint, summed_by
 
 KEY = ["log_partition", "log_offset"]
 
@@ -58,25 +58,27 @@ def _start(df: DataFrame, handler, checkpoint: str, available_now: bool,
 
 # ----------------------------------------------------------------- enrich
 
-def enrich_tables(root: str) -> tuple[KeyedTable, KeyedTable]:
+def enrich_tables(root: str, merge_every: int = MERGE_EVERY) -> tuple[KeyedTable, KeyedTable]:
     """The comment table (partitioned by event date) and the reject table.
 
     Rejected records are rare, so their table is partitioned by log month:
     copies share it, and a batch checks one or two small partitions.
     """
-    return (KeyedTable(posixpath.join(root, "comments"), KEY, "event_date"),
-            KeyedTable(posixpath.join(root, "rejects"), KEY, "log_month"))
+    return (KeyedTable(posixpath.join(root, "comments"), KEY, "event_date", merge_every=merge_every),
+            KeyedTable(posixpath.join(root, "rejects"), KEY, "log_month", merge_every=merge_every))
 
 
 def start_enrich(log: DataFrame, lexicon: DataFrame, root: str, checkpoint: str,
-                 available_now: bool = False) -> StreamingQuery:
+                 available_now: bool = False, merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Decode, validate, clean, score and label the log as it arrives.
 
     Accepted records go to ``<root>/comments`` partitioned by event date;
-    rejected ones to ``<root>/rejects`` with their reason.
+    rejected ones to ``<root>/rejects`` with their reason. Every ``merge_every``
+    batches their small files are merged; :func:`read_enriched` finds the rows
+    before and after.
     """
     bind_checkpoint(log.sparkSession, root, checkpoint)
-    comments, rejects = enrich_tables(root)
+    comments, rejects = enrich_tables(root, merge_every)
     table = in_row(lexicon)
     words = lexicon if table is None else table
 

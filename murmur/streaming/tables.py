@@ -10,7 +10,8 @@ here is keyed by the batch id and replaces exactly what that batch wrote:
   say), so the check reads only the key columns of the few partitions a batch
   touches, probing them with the batch's broadcast keys. Where rows may lack
   the value, the keys are stored a second time by hash bucket, and such a row
-  is checked against its bucket only.
+  is checked against its bucket only. The stream merges its small files as it
+  goes.
 * :class:`BatchLog` keeps one partition per batch, for increments or changed
   values; readers combine them by key, and compaction does so for good.
 """
@@ -27,40 +28,41 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.operators.joins import broadcast_if_small
-from murmur.sources.sinks import in_values, profile_partitions, read_or_none, read_partitions
+from murmur.sources.sinks import profile_partitions, read_or_none
+from murmur.streaming.compaction import BatchFolders
 
 BATCH = "batch_id"
 BUCKET = "key_bucket"
 # Largest micro-batch (rows) whose keys are broadcast to find repeats.
 BATCH_KEY_LIMIT = 5_000_000
+# Batches after which a stream merges the files they left.
+MERGE_EVERY = 1000
 
 
 class KeyedTable:
     """A table that holds each key once, written micro-batch by micro-batch."""
 
-    def __init__(self, path: str, keys: Sequence[str], prune: str, buckets: int = 0):
+    def __init__(self, path: str, keys: Sequence[str], prune: str, buckets: int = 0, merge_every: int = MERGE_EVERY):
         """buckets: into how many hash buckets the keys go for rows without a prune value; 0 if every row has one."""
-        self.path = path
         self.keys = list(keys)
         self.prune = prune
         self.buckets = buckets
-        self.index = path.rstrip("/") + "-keys"
+        self.merge_every = merge_every
+        self.rows = BatchFolders(path, prune)
+        self.index = BatchFolders(path.rstrip("/") + "-keys", BUCKET)
 
     def _bucket(self) -> Column:
         return F.pmod(F.hash(*self.keys), F.lit(self.buckets))
 
     def earlier_keys(self, spark: SparkSession, prune_values: list | None, batch_id: int) -> DataFrame | None:
         """Keys that earlier batches stored in the partitions of these values; None if there are none."""
-        table = read_partitions(spark, self.path, self.prune, prune_values)
-        if table is None:
-            return None
-        return (table.where(in_values(self.prune, prune_values) & (F.col(BATCH) < batch_id))
-                .select(*self.keys))
+        table = self.rows.read(spark, prune_values)
+        return None if table is None else table.where(F.col(BATCH) < batch_id).select(*self.keys)
 
     def earlier_keys_like(self, rows: DataFrame, batch_id: int) -> DataFrame | None:
         """Keys that earlier batches stored in the hash buckets of these rows; None if there are none."""
         buckets = sorted(r[0] for r in rows.select(self._bucket()).distinct().collect())
-        table = read_partitions(rows.sparkSession, self.index, BUCKET, buckets)
+        table = self.index.read(rows.sparkSession, buckets)
         return None if table is None else table.where(F.col(BATCH) < batch_id).select(*self.keys)
 
     def new_rows(self, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -73,6 +75,8 @@ class KeyedTable:
         anti-join is against that small set. Nothing large is shuffled.
         """
         spark = rows.sparkSession
+        for folders in (self.rows, self.index):
+            folders.merge(spark, batch_id, self.merge_every)
         values, count = profile_partitions(rows, self.prune)
         alike = None
         if values and None in values:
@@ -101,12 +105,12 @@ class KeyedTable:
         (rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
          .hint("rebalance", self.prune)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.prune, BATCH).parquet(self.path))
+         .partitionBy(self.prune, BATCH).parquet(self.rows.current(rows.sparkSession)))
         if self.buckets:
             (rows.select(*self.keys, self._bucket().alias(BUCKET), F.lit(batch_id).cast("bigint").alias(BATCH))
              .hint("rebalance", BUCKET)
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(BUCKET, BATCH).parquet(self.index))
+             .partitionBy(BUCKET, BATCH).parquet(self.index.current(rows.sparkSession)))
 
     def append_new(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the new rows of a batch and return them (persisted by the caller
@@ -123,7 +127,7 @@ class KeyedTable:
         return fresh
 
     def read(self, spark: SparkSession) -> DataFrame | None:
-        table = read_or_none(spark, self.path)
+        table = self.rows.read(spark)
         return None if table is None else table.drop(BATCH)
 
 

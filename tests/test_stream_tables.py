@@ -5,6 +5,9 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
+from murmur.streaming import compaction
 from murmur.streaming.tables import BatchLog, KeyedTable, latest_by, summed_by
 
 D1, D2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
@@ -51,6 +54,42 @@ def test_rows_without_a_partition_value_read_only_their_buckets(spark):
     assert table.new_rows(undated, 2).count() == 0
 
 
+def test_merged_files_keep_each_key_once(spark, monkeypatch):
+    """Merging every two batches, with a batch and a merge that were interrupted and ran again."""
+    path = os.path.join(tempfile.mkdtemp(prefix="murmur-keyed-"), "t")
+    schema = "k int, d date"
+    batches = [[(1, D1), (2, None)], [(1, D1), (3, D2)], [(2, D1), (3, D2), (4, None)], [(4, D1), (5, None)], [(5, None), (1, D1), (6, D2)],
+               [(6, None), (7, D1)]]
+
+    def run(batch_id):
+        table = KeyedTable(path, ["k"], "d", buckets=4, merge_every=2)
+        table.append_new(spark.createDataFrame(batches[batch_id], schema), batch_id)
+
+    def stored():
+        return sorted((r.k, r.d) for r in KeyedTable(path, ["k"], "d").read(spark).collect())
+
+    run(0)
+    run(1)
+    # Batch 2 got as far as storing a row, and its rerun as far as copying the files.
+    KeyedTable(path, ["k"], "d").write(spark.createDataFrame([(4, None)], schema), 2)
+    copy = compaction.compact
+
+    def interrupted(*args):
+        copy(*args)
+        raise InterruptedError
+
+    monkeypatch.setattr(compaction, "compact", interrupted)
+    with pytest.raises(InterruptedError):
+        run(2)
+    monkeypatch.setattr(compaction, "compact", copy)
+    for batch_id in (2, 2, 3, 4, 4, 5):
+        run(batch_id)
+    assert stored() == [(1, D1), (2, None), (3, D2), (4, None), (5, None), (6, D2), (7, D1)]
+    merges = spark.read.parquet(path + "-merges").orderBy("before").collect()
+    assert [m.before for m in merges] == [2, 4] and merges[0].replaced == path
+    assert spark.read.parquet(merges[0].folder).select("_metadata.file_path").distinct().count() == 3  # one file a date
+
+
 def test_batch_log_adds_increments_once(spark):
     log = BatchLog(os.path.join(tempfile.mkdtemp(prefix="murmur-log-"), "inc"), summed_by("w"))
     log.write(spark.createDataFrame([("a", 1)], "w string, n bigint"), 0)

@@ -79,6 +79,22 @@ def test_enrich_restart_and_replay(spark, sf_dir, work):
     assert rejects.count() == rejects.select("log_partition", "log_offset").distinct().count()
 
 
+def test_enrich_goes_on_while_its_files_are_merged(spark, sf_dir, work):
+    parts = split_log(sf_dir)
+    landing, root, ckpt = (os.path.join(work, x) for x in ("landing", "out", "ckpt"))
+    lexicon = read_table(spark, sf_dir, "lexicon")
+    for first, last in ((0, 3), (3, 4)):
+        land(landing, None, parts, first, last)
+        log_jobs.start_enrich(read_folder_stream(spark, landing, "msg_log", 1), lexicon, root, ckpt,
+                              available_now=True, merge_every=2).awaitTermination()
+    undo_last_commit(ckpt)
+    log_jobs.start_enrich(read_folder_stream(spark, landing, "msg_log", 1), lexicon, root, ckpt,
+                          available_now=True, merge_every=1).awaitTermination()
+    want = batch_jobs.enriched_messages(spark.read.parquet(landing), lexicon)
+    assert rows(log_jobs.read_enriched(spark, root), batch_jobs.ENRICHED_COLUMNS) == rows(want, batch_jobs.ENRICHED_COLUMNS)
+    assert spark.read.parquet(os.path.join(root, "comments-merges")).count() == 2
+
+
 def test_word_counts_and_distinct_records(spark, sf_dir, work):
     parts = split_log(sf_dir)
     landing = os.path.join(work, "landing")
