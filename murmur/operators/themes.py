@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from murmur.functions import text
 from murmur.functions.stopwords import ENGLISH_STOP_WORDS
+from murmur.session import checkpointed
 
 #: Words are hashed to this many features, which bounds the cluster centres.
 FEATURES = 1 << 14
@@ -39,6 +40,7 @@ def describe(assigned: DataFrame, n: int = 5) -> DataFrame:
     Themes are numbered from the largest of the topic. Typical words are those
     most of whose comments in the topic lie in the theme, weighed by their number.
     """
+    assigned = checkpointed(assigned)  # read twice below; finding the clusters costs the most
     sizes = assigned.groupBy("topic", "cluster").agg(
         F.count("*").alias("comments"),
         (F.count_if(F.col("sentiment") == "POSITIVE") / F.count("*") * 100).alias("positive_percentage"))
