@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NullType, StringType
+from pyspark.sql.types import NullType, StringType, StructField, StructType
 
 from murmur.session import checkpointed
 from murmur.sources.sinks import in_values, read_or_none, read_partitions
@@ -16,13 +16,15 @@ from murmur.sources.sinks import in_values, read_or_none, read_partitions
 TARGET_BYTES = 256 << 20
 
 
-def _files(table: DataFrame, partition: str) -> DataFrame:
-    """The data files of each partition value with their sizes."""
-    return table.select(partition, "_metadata.file_path", "_metadata.file_size").distinct()
+def _files(spark: SparkSession, folder: str, partition: StructField) -> DataFrame:
+    """Partition value and ``length`` of each data file; no file is opened for it."""
+    columns = (StructType().add("path", "string").add("modificationTime", "timestamp").add("length", "long")
+               .add("content", "binary").add(partition))
+    return spark.read.format("binaryFile").schema(columns).load(folder).select(partition.name, "length")
 
 
 def compact(spark: SparkSession, source: str, target: str, partition: str = "event_date",
-            batch: str = "batch_id", target_bytes: int = TARGET_BYTES) -> DataFrame:
+            batch: str = "batch_id", target_bytes: int = TARGET_BYTES, schema: StructType | None = None) -> DataFrame:
     """Rewrite the table at ``source`` into the new folder ``target`` with few files per partition.
 
     A partition gets one file, or as many as its size asks for. Rows, repeated
@@ -31,14 +33,17 @@ def compact(spark: SparkSession, source: str, target: str, partition: str = "eve
     marked it complete, so an interrupted run loses and repeats nothing: run it
     again into another folder, then let readers switch.
 
+    ``schema`` spares guessing the type of each folder's partition values,
+    which takes long where there are very many.
+
     Returns per partition value its rows, batches and files before and after.
     """
-    table = spark.read.parquet(source)
+    table = (spark.read.schema(schema) if schema else spark.read).parquet(source)
     if table.schema[partition].dataType == NullType():  # all values are null
         table = table.withColumn(partition, F.col(partition).cast("string"))
-    # One row per partition value, kept so that the many small files are listed and opened once.
-    before = checkpointed(_files(table, partition).groupBy(partition).agg(
-        F.count("*").alias("files_before"), F.sum("file_size").alias("bytes")))
+    # One row per partition value, kept so that the many small files are counted once.
+    before = checkpointed(_files(spark, source, table.schema[partition]).groupBy(partition).agg(
+        F.count("*").alias("files_before"), F.sum("length").alias("bytes")))
     wanted = F.least("files_before", F.ceil(F.col("bytes") / target_bytes)).cast("int")
     upto = Window.orderBy(partition)
     layout = (before.withColumn("files", wanted).withColumn("last", F.sum("files").over(upto).cast("int"))
@@ -46,13 +51,13 @@ def compact(spark: SparkSession, source: str, target: str, partition: str = "eve
     total = layout.agg(F.max("last")).first()[0] or 1
     columns = table.columns
     share = F.pmod(F.xxhash64(*[c for c in columns if c != partition]), F.col("files")).cast("int")
-    placed = table.join(layout, F.col(partition).eqNullSafe(F.col("_value")))
+    placed = table.join(F.broadcast(layout), F.col(partition).eqNullSafe(F.col("_value")))
     (placed.repartitionById(total, F.col("last") - 1 - share).select(*columns)
      .write.partitionBy(partition).parquet(target))
 
     written = spark.read.schema(table.schema).parquet(target)
     rows = written.groupBy(partition).agg(F.count("*").alias("comments"), F.countDistinct(batch).alias("batches"))
-    after = _files(written, partition).groupBy(partition).agg(F.count("*").alias("files_after"))
+    after = _files(spark, target, table.schema[partition]).groupBy(partition).agg(F.count("*").alias("files_after"))
     measured = (rows.unionByName(before.drop("bytes"), allowMissingColumns=True)
                 .unionByName(after, allowMissingColumns=True))
     return measured.groupBy(partition).agg(
