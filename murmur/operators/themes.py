@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from murmur.functions import text
 from murmur.functions.stopwords import ENGLISH_STOP_WORDS
+from murmur.operators.columns import computed_once
 from murmur.session import checkpointed
 
 #: Words are hashed to this many features, which bounds the cluster centres.
@@ -22,9 +23,9 @@ def assign(comments: DataFrame, themes: int = 12, seed: int = 7) -> DataFrame:
     Clusters are those of k-means over weighted words, by angle. Comments
     without a topic or without a word other than stop words are left out.
     """
-    words = F.array_except(text.report_words("comment"), F.array(*map(F.lit, ENGLISH_STOP_WORDS)))
-    rows = (comments.where(F.col("topic").isNotNull()).select("topic", "sentiment", words.alias("words"))
-            .where(F.size("words") > 0))
+    words = F.array_distinct(F.filter(text.report_words("comment"), lambda w: ~w.isin(*ENGLISH_STOP_WORDS)))
+    rows = computed_once(comments.where(F.col("topic").isNotNull()), words=words).where(F.size("words") > 0)
+    rows = checkpointed(rows.select("topic", "sentiment", "words"))  # every step of the fit reads them
     if rows.isEmpty():
         return rows.withColumn("cluster", F.lit(0))
     steps = [HashingTF(inputCol="words", outputCol="counts", numFeatures=FEATURES, binary=True),

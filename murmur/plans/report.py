@@ -13,7 +13,6 @@ from murmur.operators import report as ops
 from murmur.operators import themes as theme_ops
 from murmur.plans import sql
 from murmur.plans.store import STORE_SCAN_SQL, scanned
-from murmur.session import checkpointed
 from murmur.sources.tables import read_table
 
 
@@ -105,7 +104,7 @@ def complaint_words(spark: SparkSession, base_dir: str, n: int = 10, **filters)
 def comment_themes(spark: SparkSession, base_dir: str, themes: int = 12, **filters) -> DataFrame:
     """What people talk about: each topic's comments grouped by their wording."""
     rows = report_rows(spark, base_dir, **filters)
-    return theme_ops.describe(checkpointed(theme_ops.assign(rows, themes)))
+    return theme_ops.describe(theme_ops.assign(rows, themes))
 
 
 # Search terms used when a job is run without one.

@@ -1,5 +1,7 @@
 """Labels in any language and comment themes, on comments made up for the test."""
 
+from pyspark.sql import functions as F
+
 from murmur.operators import model, sentiment, themes
 from murmur.plans import model as jobs
 from murmur.sources.tables import read_table
@@ -43,3 +45,15 @@ def test_themes_follow_the_wording(spark):
     assert sorted((t, n, c, round(p, 3), sorted(w)) for t, n, c, p, w in got) == [
         ("city", 1, 12, 33.333, ["bus", "late"]), ("city", 2, 8, 100.0, ["park", "trees"])]
     assert themes.describe(themes.assign(rows.where("false"), 2)).count() == 0
+
+
+def test_themes_read_each_comment_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(comment):
+        reads.add(1)
+        return comment
+    rows = spark.createDataFrame([("city", t, "NEUTRAL") for t in ("late bus", "green park") * 10],
+                                 "topic string, comment string, sentiment string")
+    assert themes.assign(rows.withColumn("comment", F.udf(read)("comment")), 2).count() == 20
+    assert reads.value == 20
